@@ -16,9 +16,23 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, data_dir, name)
 
 
-def credit_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current credit rebuilt from the raw extract."""
-    return current_credit(raw(spark, data_dir, "credit_history"))
+HISTORY_CREDIT = (
+    "customer_id",
+    "account_id",
+    "schedule_id",
+    "month",
+    "expected_date",
+    "expected_amount",
+    "final_amount_paid",
+    "days_late",
+    "total_balance",
+    "country",
+)
+
+
+def credit_now(spark: SparkSession, data_dir: str, columns=HISTORY_CREDIT) -> DataFrame:
+    """Current credit rebuilt from the raw extract, limited to ``columns``."""
+    return current_credit(raw(spark, data_dir, "credit_history"), columns)
 
 
 def history_for(
@@ -27,10 +41,11 @@ def history_for(
     cutoff: dt.date | None = DEFAULT_CUTOFF,
     preset: Preset = DEFAULT,
     chosen: DataFrame | None = None,
+    credit: DataFrame | None = None,
 ) -> DataFrame:
     """Repayment history of every customer's chosen account."""
     if chosen is None:
         chosen = chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset)
-    return customer_history(
-        chosen, credit_now(spark, data_dir), raw(spark, data_dir, "monthly_payments"), cutoff, preset
-    )
+    if credit is None:
+        credit = credit_now(spark, data_dir)
+    return customer_history(chosen, credit, raw(spark, data_dir, "monthly_payments"), cutoff, preset)

@@ -44,7 +44,7 @@ def build_features(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT
 def next_due_date(spark: SparkSession, data_dir: str, month: dt.date = prediction_month(DEFAULT_CUTOFF)) -> DataFrame:
     """Earliest due date per customer within the prediction month, from uncut
     current credit over all accounts."""
-    return next_due_dates(credit_now(spark, data_dir), month)
+    return next_due_dates(credit_now(spark, data_dir, ("customer_id", "expected_date")), month)
 
 
 def features_as_of(
@@ -56,9 +56,10 @@ def features_as_of(
     """Latest feature row of every eligible customer, with the chosen account's
     status, type and phone and the next due date."""
     chosen = eligible(chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset), preset)
-    history = history_for(spark, data_dir, cutoff, preset, chosen=chosen)
+    credit = credit_now(spark, data_dir)
+    history = history_for(spark, data_dir, cutoff, preset, chosen=chosen, credit=credit)
     latest = latest_rows(feature_panel(history), preset.drop_unlabelled)
-    due = next_due_dates(credit_now(spark, data_dir), prediction_month(cutoff))
+    due = next_due_dates(credit, prediction_month(cutoff))
     return (
         latest.join(chosen.select("customer_id", "phone_number", "current_account_status", "product_type"), "customer_id")
         .join(due, "customer_id", "left")
