@@ -55,3 +55,34 @@ def data_key(*parts: object) -> str:
 
 def path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files``
+    would): zip it into the shared folder once per application and register
+    the archive with the SparkContext."""
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    out_dir = path(spark, "pyfiles", sc.applicationId)
+    if "://" in out_dir and not out_dir.startswith("file:"):
+        raise RuntimeError("ship the paylens package with --py-files on this cluster")
+    local_dir = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "paylens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
