@@ -61,11 +61,13 @@ def customer_history(
     payments: DataFrame,
     cutoff: dt.date | None,
     preset: Preset = DEFAULT,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """History rows of each customer's chosen account up to ``cutoff``.
 
     ``chosen``: one row per customer with ``customer_id`` and ``account_id``.
     ``credit``: current credit. ``payments``: raw monthly payment totals.
+    ``extra``: further current-credit columns to carry along.
     Flags are computed per instalment before anything is rolled.
     """
     cr = credit
@@ -83,6 +85,7 @@ def customer_history(
         "final_amount_paid",
         "days_late",
         "total_balance",
+        *extra,
     )
     rows = cr.join(chosen.select("customer_id", "account_id"), ["customer_id", "account_id"], "inner")
     pay = kenyan_payments(payments, preset.payments_country).withColumnRenamed("payment_month", "month")
@@ -108,6 +111,7 @@ def customer_history(
         partial_payment(include_missed=preset.missed_is_partial).alias("partial_payment"),
         payment_ratio(guard=preset.guard_ratio).alias("payment_ratio"),
         payment_gap().alias("payment_gap"),
+        *extra,
     )
 
 
@@ -174,6 +178,13 @@ def latest_rows(panel: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     return labelled.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+def latest_as_of(panel: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Last row of each customer at or before ``cutoff``, however old."""
+    w = Window.partitionBy("customer_id").orderBy(F.col("seq").desc())
+    rows = panel.where(F.col("month") <= F.lit(cutoff))
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
 def chosen_accounts(accounts: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     return latest_account(accounts, preset.region)
 

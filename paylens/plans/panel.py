@@ -12,7 +12,7 @@ from ..operators import accounts as acc
 from ..operators.history import build_features as _build_features
 from ..operators.history import chosen_accounts, eligible, feature_panel, latest_rows
 from ..operators.scoring import next_due_dates
-from .common import credit_now, history_for, raw
+from .common import HISTORY_CREDIT, credit_now, history_for, raw
 
 
 def latest_account(spark: SparkSession, data_dir: str, region: str = "kenya") -> DataFrame:
@@ -52,13 +52,19 @@ def features_as_of(
     data_dir: str,
     cutoff: dt.date = DEFAULT_CUTOFF,
     preset: Preset = DEFAULT,
+    customer_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Latest feature row of every eligible customer, with the chosen account's
-    status, type and phone and the next due date."""
-    chosen = eligible(chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset), preset)
-    credit = credit_now(spark, data_dir)
-    history = history_for(spark, data_dir, cutoff, preset, chosen=chosen, credit=credit)
-    latest = latest_rows(feature_panel(history), preset.drop_unlabelled)
+    status, type and phone, the scored row's credit account type and the next
+    due date. ``customer_ids`` limits the job to those customers, applied to
+    the account snapshot before any history is built."""
+    chosen = chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset)
+    if customer_ids is not None:
+        chosen = chosen.join(customer_ids.select("customer_id").distinct(), "customer_id", "left_semi")
+    chosen = eligible(chosen, preset)
+    credit = credit_now(spark, data_dir, (*HISTORY_CREDIT, "account_type"))
+    history = history_for(spark, data_dir, cutoff, preset, chosen=chosen, credit=credit, extra=("account_type",))
+    latest = latest_rows(feature_panel(history, keep=("account_type",)), preset.drop_unlabelled)
     due = next_due_dates(credit, prediction_month(cutoff))
     return (
         latest.join(chosen.select("customer_id", "phone_number", "current_account_status", "product_type"), "customer_id")
