@@ -43,7 +43,10 @@ HISTORY_COLUMNS = (
     "payment_gap",
 )
 
-_BY_CUSTOMER = Window.partitionBy("customer_id").orderBy("seq")
+
+def by_customer() -> Window:
+    """A customer's rows in history order."""
+    return Window.partitionBy("customer_id").orderBy("seq")
 
 
 def kenyan_payments(payments: DataFrame, country: str = "kenya") -> DataFrame:
@@ -115,14 +118,15 @@ def customer_history(
     )
 
 
-def strict_rolling(fn, c: str, n: int, w: Window = _BY_CUSTOMER) -> Column:
+def strict_rolling(fn, c: str, n: int, w: Window | None = None) -> Column:
     """``fn`` over the n rows before the current one, NULL unless all n hold a value."""
-    fr = w.rowsBetween(-n, -1)
+    fr = (w or by_customer()).rowsBetween(-n, -1)
     return F.when(F.count(c).over(fr) == n, fn(c).over(fr))
 
 
-def feature_columns(w: Window = _BY_CUSTOMER) -> list[Column]:
+def feature_columns(w: Window | None = None) -> list[Column]:
     """The 13 model features as window expressions over one customer's rows."""
+    w = w or by_customer()
     def lag(c: str) -> Column:
         return F.lag(c).over(w)
 
@@ -146,7 +150,7 @@ def feature_columns(w: Window = _BY_CUSTOMER) -> list[Column]:
 def feature_panel(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every history row with its 13 features, next-row label and a last-row
     marker, computed in one window pass."""
-    w = _BY_CUSTOMER
+    w = by_customer()
     return history.select(
         "customer_id",
         "seq",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RESEARCH_FEATURES
-from .history import _BY_CUSTOMER, feature_columns, strict_rolling
+from .history import by_customer, feature_columns, strict_rolling
 
 # Power of months_active that divides each research feature.
 TENURE_POWER = {
@@ -51,7 +51,7 @@ def with_usage(history: DataFrame, rollup: DataFrame) -> DataFrame:
 def research_panel(history_with_usage: DataFrame) -> DataFrame:
     """All rows with the 14 research features (scaled), the two usage
     features, months_active, the next-row label and a last-row marker."""
-    w = _BY_CUSTOMER
+    w = by_customer()
     raw = history_with_usage.select(
         "customer_id",
         "seq",
