@@ -17,7 +17,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
         p = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):
