@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..workspace import stage
+
 MAX_GROUPS = 1000
 
 
@@ -75,10 +77,11 @@ def cumulative_by_value(
     bucket totals are collected to the driver."""
     spark = df.sparkSession
     names = list(measures)
-    per_value = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg(*[F.sum(c).alias(m) for m, c in measures.items()])
+    # One row per distinct value, stored once: the bucket bounds, the bucket
+    # totals and the running sums all re-read it instead of the input plan.
+    per_value = stage(
+        df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(*[F.sum(c).alias(m) for m, c in measures.items()]),
+        "distinct-values",
     )
     n_buckets = n_buckets or default_buckets(df)
     bounds = quantile_bounds(per_value, value, n_buckets)
@@ -121,11 +124,11 @@ def cumulative_by_value(
     return Cumulative(table, totals, tuple(group))
 
 
-def values_at_ranks(df: DataFrame, value: str, ranks: list[int], n_buckets: int | None = None) -> dict[int, float]:
-    """Exact value at each 0-based rank of the ascending order (repeats included)."""
+def values_at_ranks(cum: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:
+    """Exact value at each 0-based rank of the ascending order (repeats
+    included), from an ascending running count ``cum_n`` per distinct value."""
     if not ranks:
         return {}
-    cum = cumulative_by_value(df, value, {"n": F.lit(1).cast("bigint")}, n_buckets=n_buckets).table
     lo = F.col("cum_n") - F.col("n")
     hit = reduce(lambda a, b: a | b, [(lo <= r) & (F.col("cum_n") > r) for r in sorted(set(ranks))])
     found = cum.where(hit).select(value, lo.alias("lo"), F.col("cum_n").alias("hi")).collect()
@@ -140,12 +143,13 @@ def values_at_ranks(df: DataFrame, value: str, ranks: list[int], n_buckets: int
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], n_buckets: int | None = None) -> list[float]:
     """Quantiles interpolated linearly between neighbouring ranks, at position
     (n - 1) * p counted from 0 (the definition of SQL ``percentile``)."""
-    n = df.where(F.col(value).isNotNull()).count()
+    cum = cumulative_by_value(df, value, {"n": F.lit(1).cast("bigint")}, n_buckets=n_buckets)
+    n = cum.totals.get((), {"n": 0})["n"]
     if n == 0:
         return []
     pos = [(n - 1) * p for p in probs]
     ranks = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
-    at = values_at_ranks(df, value, ranks, n_buckets)
+    at = values_at_ranks(cum.table, value, ranks)
     out = []
     for x in pos:
         lo, hi = int(math.floor(x)), int(math.ceil(x))

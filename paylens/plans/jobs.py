@@ -35,7 +35,7 @@ from ..operators.research import labelled_research_rows, research_panel, with_us
 from ..operators.scoring import with_tiers
 from ..operators.telemetry import telemetry_usage_rollup
 from ..sources.sinks import export_csv, write_feature_store, write_predictions
-from ..workspace import data_key, path
+from ..workspace import data_key, path, stage
 from .common import HISTORY_CREDIT, credit_now, history_for, raw
 from .evaluation import labelled_splits
 from .model import model_path, saved_model, train_and_save
@@ -61,7 +61,7 @@ def monthly_scoring_job(spark: SparkSession, data_dir: str, run_date: dt.date =
     cutoff = scheduled_cutoff(run_date)
     month = prediction_month(cutoff)
     model, _ = saved_model(spark, data_dir)
-    latest = features_as_of(spark, data_dir, cutoff, DEFAULT).checkpoint()
+    latest = stage(features_as_of(spark, data_dir, cutoff, DEFAULT), "scoring-rows")
     stores = path(spark, "stores", data_key(data_dir))
     write_feature_store(latest.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/features")
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", DEFAULT.low_cut, DEFAULT.high_cut)
@@ -87,15 +87,18 @@ def score_to_csv_job(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAU
     model, _ = saved_model(spark, data_dir)
     latest = features_as_of(spark, data_dir, cutoff, SCRIPT)
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", SCRIPT.low_cut, SCRIPT.high_cut)
-    out = scored.select(
-        "customer_id",
-        F.lit(prediction_month(cutoff)).alias("prediction_month"),
-        F.col("next_due_date").alias("expected_date"),
-        "product_type",
-        "current_account_status",
-        "par30_probability",
-        "risk_segment",
-    ).checkpoint()
+    out = stage(
+        scored.select(
+            "customer_id",
+            F.lit(prediction_month(cutoff)).alias("prediction_month"),
+            F.col("next_due_date").alias("expected_date"),
+            "product_type",
+            "current_account_status",
+            "par30_probability",
+            "risk_segment",
+        ),
+        "script-predictions",
+    )
     export_csv(out, path(spark, "exports", data_key(data_dir, cutoff), "script_predictions"))
     return out
 
@@ -115,15 +118,18 @@ def explain_customers(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFA
     tables are written as CSV."""
     ids = flagged_customers(raw(spark, data_dir, "prediction_log"), cutoff)
     model, _ = saved_model(spark, data_dir)
-    latest = features_as_of(spark, data_dir, cutoff, EXPLAIN, customer_ids=ids).checkpoint()
+    latest = stage(features_as_of(spark, data_dir, cutoff, EXPLAIN, customer_ids=ids), "explain-rows")
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", EXPLAIN.low_cut, EXPLAIN.high_cut)
-    prediction = scored.select(
-        "customer_id",
-        F.lit(prediction_month(cutoff)).alias("prediction_month"),
-        F.col("next_due_date").alias("expected_date"),
-        "par30_probability",
-        "risk_segment",
-    ).checkpoint()
+    prediction = stage(
+        scored.select(
+            "customer_id",
+            F.lit(prediction_month(cutoff)).alias("prediction_month"),
+            F.col("next_due_date").alias("expected_date"),
+            "par30_probability",
+            "risk_segment",
+        ),
+        "explain-prediction",
+    )
     out = path(spark, "exports", data_key(data_dir, cutoff), "explain")
     export_csv(prediction, f"{out}/prediction")
     export_csv(latest.select("customer_id", "account_id", "month", *FEATURES), f"{out}/features_used")
@@ -174,9 +180,10 @@ def watchlist(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTO
     ids = eligible_customers(raw(spark, data_dir, "loan_accounts"), RESEARCH.region, "PAYG", RESEARCH.eligible_statuses)
     panel = research_rows(spark, data_dir).join(ids.select("customer_id"), "customer_id", "left_semi")
     latest = latest_as_of(panel, cutoff)
-    scored = with_tiers(
-        gbt.positive_probability(model, latest, "risk_score"), "risk_score", RESEARCH.low_cut, RESEARCH.high_cut
-    ).checkpoint()
+    scored = stage(
+        with_tiers(gbt.positive_probability(model, latest, "risk_score"), "risk_score", RESEARCH.low_cut, RESEARCH.high_cut),
+        "watchlist",
+    )
     counts = value_counts(scored, "risk_segment")
     outreach = scored.where(F.col("risk_segment").isin("Medium", "High")).select(
         "customer_id", "account_id", "month", "risk_score", "risk_segment", "action"
@@ -208,10 +215,11 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     under the shared folder; the result is a long table of their figures."""
     model, _ = saved_model(spark, data_dir)
     rows = labelled_splits(spark, data_dir)
-    scored = (
-        gbt.positive_probability(model, rows)
-        .select("customer_id", "seq", "month", "dataset", F.col("par30_next_month").alias("label"), F.col("par30_probability").alias("score"))
-        .checkpoint()
+    scored = stage(
+        gbt.positive_probability(model, rows).select(
+            "customer_id", "seq", "month", "dataset", F.col("par30_next_month").alias("label"), F.col("par30_probability").alias("score")
+        ),
+        "backtest-scored",
     )
     tiered = ev.tiers(scored)
     test = tiered.where(F.col("dataset") == "test")

@@ -18,7 +18,7 @@ from ..modeling import gbt
 from ..modeling.jobs import round_errors, shap_long, split_gains
 from ..modeling.trees import load_ensemble
 from ..operators import evaluation as ev
-from ..workspace import data_key, path
+from ..workspace import data_key, path, stage
 from .evaluation import labelled_splits
 
 
@@ -48,7 +48,7 @@ def train_and_save(
 
     The training rows are checkpointed first, so the boosting passes re-read
     a stored table instead of recomputing the feature plan."""
-    train = train.select(*features, label).checkpoint()
+    train = stage(train.select(*features, label), "training-rows")
     negatives, positives = gbt.class_counts(train, label)
     if negatives == 0 or positives == 0:
         raise gbt.MissingClassError(

@@ -86,3 +86,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the shared folder and return a
+    DataFrame reading it back.
+
+    This cuts the lineage: later jobs re-read the stored rows instead of
+    recomputing the plan, and a lost executor costs a re-read, not a rerun of
+    the upstream joins. The plan runs exactly once, which an un-persisted
+    eager ``checkpoint()`` does not guarantee."""
+    import uuid
+
+    spark = df.sparkSession
+    p = path(spark, "stages", spark.sparkContext.applicationId, f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(p)
+    return spark.read.parquet(p)
