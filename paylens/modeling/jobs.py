@@ -18,6 +18,15 @@ from .gbt import SENTINEL
 from .trees import Ensemble
 
 
+def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition rows over every core before CPU-heavy Python work, so a
+    small, coalesced input does not leave most executors idle."""
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    keys = [k for k in keys if k in rows.columns]
+    return rows.repartition(n, *keys) if keys else rows.repartition(n)
+
+
 def _matrix(pdf: pd.DataFrame, features: tuple[str, ...]) -> np.ndarray:
     return pdf[list(features)].astype("float64").fillna(SENTINEL).to_numpy()
 
@@ -49,7 +58,7 @@ def round_errors(rows: DataFrame, ens: Ensemble, label: str = "label", group: st
                 )
 
     ship_package(rows.sparkSession)
-    sel = rows.select(group, F.col(label).cast("int").alias(label), *[F.col(f).cast("double") for f in feats])
+    sel = _spread(rows, ["customer_id", "seq"]).select(group, F.col(label).cast("int").alias(label), *[F.col(f).cast("double") for f in feats])
     counts = sel.mapInPandas(per_batch, schema=f"{group} string, round int, errors long, n long")
     return counts.groupBy("round", group).agg((F.sum("errors") / F.sum("n")).alias("error"))
 
@@ -76,7 +85,7 @@ def shap_long(rows: DataFrame, ens: Ensemble, keys: tuple[str, ...] = ("customer
             yield pd.DataFrame(out)
 
     ship_package(rows.sparkSession)
-    sel = rows.select(*keys, *[F.col(f).cast("double") for f in feats])
+    sel = _spread(rows, list(keys)).select(*keys, *[F.col(f).cast("double") for f in feats])
     key_types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in keys)
     return sel.mapInPandas(
         per_batch, schema=f"{key_types}, feature string, shap_value double, base_value double, margin double"

@@ -46,9 +46,12 @@ def train_and_save(
 ) -> DataFrame:
     """Fit on ``train``, save to ``out_path`` and report validation AUC.
 
-    The training rows are checkpointed first, so the boosting passes re-read
-    a stored table instead of recomputing the feature plan."""
-    train = stage(train.select(*features, label), "training-rows")
+    The training rows are spread over every core and stored first, so the
+    boosting passes re-read a stored table instead of recomputing the
+    feature plan, and every core takes part in each pass."""
+    spark = train.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    train = stage(train.select(*features, label).repartition(parts), "training-rows")
     negatives, positives = gbt.class_counts(train, label)
     if negatives == 0 or positives == 0:
         raise gbt.MissingClassError(
@@ -62,7 +65,6 @@ def train_and_save(
     auc = ev.roc_auc(
         val.select(F.lit("validation").alias("dataset"), F.col(label).alias("label"), F.col("par30_probability").alias("score"))
     ).select("rows", "auc").first()
-    spark = train.sparkSession
     return spark.createDataFrame(
         [(negatives + positives, int(auc["rows"]) if auc else 0, float(weight), None if not auc else auc["auc"])],
         "train_rows bigint, validation_rows bigint, positive_weight double, validation_auc double",
