@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ledger as lg
+from ..operators import portfolio as pf
 from .common import credit_now, raw
 
 
@@ -47,3 +48,21 @@ def vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency by account opening cohort and instalment number."""
     cols = ("account_id", "is_due", "payment_sequence", "days_late")
     return lg.vintage_delinquency(credit_now(spark, data_dir, cols), raw(spark, data_dir, "loan_accounts"))
+
+
+def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of consecutive due instalments between lateness buckets."""
+    cols = ("schedule_id", "account_id", "is_due", "payment_sequence", "expected_date", "days_late")
+    return pf.roll_rates(credit_now(spark, data_dir, cols))
+
+
+def first_payment_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-instalment 30+ day default by opening cohort and region."""
+    cols = ("account_id", "is_due", "payment_sequence", "days_late")
+    return pf.first_payment_default(credit_now(spark, data_dir, cols), raw(spark, data_dir, "loan_accounts"))
+
+
+def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid over expected amount of due instalments per country and month."""
+    cols = ("country", "is_due", "expected_date", "expected_amount", "final_amount_paid")
+    return pf.collection_efficiency(credit_now(spark, data_dir, cols))
