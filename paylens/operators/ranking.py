@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from ..workspace import stage
 
 MAX_GROUPS = 1000
+# Largest bucket-offset table that is broadcast; beyond it Spark shuffles it.
+MAX_BROADCAST_OFFSETS = 200_000
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -113,9 +115,11 @@ def cumulative_by_value(
         + [T.StructField(f"_off_{m}", mtypes[m], True) for m in names]
     )
     off_df = spark.createDataFrame(offsets, schema)
+    if len(offsets) <= MAX_BROADCAST_OFFSETS:
+        off_df = F.broadcast(off_df)
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    table = bucketed.join(F.broadcast(off_df), [*group, "_bucket"]).select(
+    table = bucketed.join(off_df, [*group, "_bucket"]).select(
         *group,
         value,
         *names,

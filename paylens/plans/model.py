@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..config import DEFAULT_CUTOFF, FEATURES
 from ..modeling import gbt
 from ..modeling.jobs import round_errors, shap_long, split_gains
@@ -29,7 +30,7 @@ def model_path(
     params: gbt.BoostingParams = gbt.BoostingParams(),
     kind: str = "par30",
 ) -> str:
-    return path(spark, "models", kind, data_key(data_dir, cutoff, params))
+    return path(spark, "models", kind, data_key(data_dir, cutoff, params, __version__))
 
 
 def _split(spark: SparkSession, data_dir: str, name: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
