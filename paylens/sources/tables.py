@@ -20,19 +20,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw source with its declared schema."""
-    schema = SOURCES[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return df
-
-
-class Sources:
-    """Lazily opened raw tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCES:
-            return read_source(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+    return spark.read.schema(SOURCES[name]).parquet(table_path(data_dir, name))
