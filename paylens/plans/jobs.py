@@ -55,14 +55,28 @@ PREDICTION_COLUMNS = (
 )
 
 
-def monthly_scoring_job(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+def store_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the feature store and the prediction store for an input folder."""
+    return path(spark, "stores", data_key(data_dir))
+
+
+def export_root(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> str:
+    return path(spark, "exports", data_key(data_dir, cutoff))
+
+
+def monthly_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: dt.date = dt.date(2026, 4, 1),
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
     """Score every eligible customer as of last month and write the feature and
     prediction stores; returns the stored predictions of this run's month."""
     cutoff = scheduled_cutoff(run_date)
     month = prediction_month(cutoff)
-    model, _ = saved_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir, params)
     latest = stage(features_as_of(spark, data_dir, cutoff, DEFAULT), "scoring-rows")
-    stores = path(spark, "stores", data_key(data_dir))
+    stores = store_root(spark, data_dir)
     write_feature_store(latest.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/features")
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", DEFAULT.low_cut, DEFAULT.high_cut)
     preds = scored.select(
@@ -81,10 +95,15 @@ def monthly_scoring_job(spark: SparkSession, data_dir: str, run_date: dt.date =
     return stored.select(*PREDICTION_COLUMNS)
 
 
-def score_to_csv_job(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+def score_to_csv_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
     """Scoring under the script rules (unguarded ratios; Advance and Current
     accounts only), written as a CSV table with a header."""
-    model, _ = saved_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir, params)
     latest = features_as_of(spark, data_dir, cutoff, SCRIPT)
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", SCRIPT.low_cut, SCRIPT.high_cut)
     out = stage(
@@ -99,7 +118,7 @@ def score_to_csv_job(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAU
         ),
         "script-predictions",
     )
-    export_csv(out, path(spark, "exports", data_key(data_dir, cutoff), "script_predictions"))
+    export_csv(out, f"{export_root(spark, data_dir, cutoff)}/script_predictions")
     return out
 
 
@@ -112,12 +131,17 @@ def flagged_customers(log: DataFrame, month: dt.date = dt.date(2026, 3, 1), segm
     )
 
 
-def explain_customers(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+def explain_customers(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
     """Prediction, features scored and ordered history of the customers stored
     as High for the cutoff month, under the single-customer rules; the three
     tables are written as CSV."""
     ids = flagged_customers(raw(spark, data_dir, "prediction_log"), cutoff)
-    model, _ = saved_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir, params)
     latest = stage(features_as_of(spark, data_dir, cutoff, EXPLAIN, customer_ids=ids), "explain-rows")
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", EXPLAIN.low_cut, EXPLAIN.high_cut)
     prediction = stage(
@@ -130,7 +154,7 @@ def explain_customers(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFA
         ),
         "explain-prediction",
     )
-    out = path(spark, "exports", data_key(data_dir, cutoff), "explain")
+    out = f"{export_root(spark, data_dir, cutoff)}/explain"
     export_csv(prediction, f"{out}/prediction")
     export_csv(latest.select("customer_id", "account_id", "month", *FEATURES), f"{out}/features_used")
     chosen = newest_account(raw(spark, data_dir, "loan_accounts"), EXPLAIN.region).join(ids, "customer_id", "left_semi")
@@ -209,11 +233,11 @@ def _long(report: str, df: DataFrame, dataset: str | None, metrics: list[str], l
     return reduce(DataFrame.unionByName, parts)
 
 
-def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_job(spark: SparkSession, data_dir: str, params: gbt.BoostingParams = gbt.BoostingParams()) -> DataFrame:
     """Score all three splits with the saved model once, then derive every
     evaluation report from that one stored table. Full reports are written
     under the shared folder; the result is a long table of their figures."""
-    model, _ = saved_model(spark, data_dir)
+    model, _ = saved_model(spark, data_dir, params)
     rows = labelled_splits(spark, data_dir)
     scored = stage(
         gbt.positive_probability(model, rows).select(
