@@ -68,3 +68,17 @@ def test_default_alerts_keep_first_date_and_event_count(spark, odd_dir):
     got = _sorted(feeds.stream_repossession_alerts(spark, feed, root=root, max_files=1))
     once = _sorted(feeds.stream_repossession_alerts(spark, odd_dir, root=tempfile.mkdtemp(prefix="paylens-stream-")))
     assert got == once
+
+
+def test_compaction_keeps_the_table(spark, odd_dir):
+    from paylens.streaming.keyed_table import KeyedStream
+
+    feed = _feed(spark, odd_dir, "credit_history", 5)
+    root = tempfile.mkdtemp(prefix="paylens-stream-")
+    src = spark.readStream.schema(read_source(spark, odd_dir, "credit_history").schema).option("maxFilesPerTrigger", 1)
+    s = KeyedStream(root, ["schedule_id"], compact_every=2)
+    s.run(feeds.credit_updates(src.parquet(os.path.join(feed, "credit_history.parquet*"))))
+    assert os.path.isdir(os.path.join(root, "snapshots"))
+    got = _sorted(s.read(spark, feeds.finish_credit))
+    want = _sorted(credit_table(read_source(spark, odd_dir, "credit_history")))
+    assert got == want
