@@ -14,6 +14,19 @@ from pyspark.sql import types as T
 from ..functions import blank_to_null as _blank, default_status_flag, digits_to_long
 
 
+def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns in its order, cast to its types; a column
+    the input lacks comes back as NULL and extra input columns are dropped.
+    Casts that fail (such as text that is not a number) give NULL."""
+    have = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def drop_all_null_columns(df: DataFrame) -> DataFrame:
     """Remove columns that hold no value in any row.
 

@@ -178,3 +178,17 @@ def test_current_credit_keeps_newest_version_and_quarantines_ownerless(spark):
     cur = current_credit(spark.createDataFrame(rows, CREDIT_HISTORY)).collect()
     assert len(cur) == 1 and cur[0]["final_amount_paid"] == 10.0 and cur[0]["days_late"] is None
     assert cur[0]["month"] == D(2024, 1, 1)
+
+
+def test_conform_columns_casts_and_fills_absent(spark):
+    from pyspark.sql import types as T
+
+    from paylens.sources.ingest import conform_columns, drop_all_null_columns, blank_to_null
+
+    df = spark.createDataFrame([("7", "2024-01-05", "x", None), ("bad", None, "", None)], "id string, d string, extra string, e string")
+    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("d", T.DateType()), T.StructField("missing", T.DoubleType())])
+    got = conform_columns(df, target).collect()
+    assert [tuple(r) for r in got] == [(7, D(2024, 1, 5), None), (None, None, None)]
+    cleaned = blank_to_null(drop_all_null_columns(df))
+    assert cleaned.columns == ["id", "d", "extra"]
+    assert [r["extra"] for r in cleaned.collect()] == ["x", None]
