@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CUTOFF, Splits
 from ..operators import evaluation as ev
 from ..operators.scoring import with_tiers
+from ..workspace import stage
 from .panel import build_features, features_as_of
 
 
@@ -56,28 +57,34 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.segment_summary(_tiered(spark, data_dir))
 
 
+def _stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows written once: decile edges and decile assignment both read
+    them, and re-reading is far cheaper than rebuilding the feature panel."""
+    return stage(scored_splits(spark, data_dir), "scored-rows")
+
+
 def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled exact-quantile risk decile of every scored row."""
-    return ev.risk_deciles(scored_splits(spark, data_dir)).select(
+    return ev.risk_deciles(_stored_scores(spark, data_dir)).select(
         "customer_id", "seq", "dataset", "score", "risk_decile"
     )
 
 
 def approx_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk deciles from approximate quantile edges, for very large tables."""
-    return ev.risk_deciles(scored_splits(spark, data_dir), exact=False).select(
+    return ev.risk_deciles(_stored_scores(spark, data_dir), exact=False).select(
         "customer_id", "seq", "dataset", "score", "risk_decile"
     )
 
 
 def decile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean score and default rate per pooled decile."""
-    return ev.decile_summary(ev.risk_deciles(scored_splits(spark, data_dir)))
+    return ev.decile_summary(ev.risk_deciles(_stored_scores(spark, data_dir)))
 
 
 def decile_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate per dataset and pooled decile."""
-    return ev.decile_curve(ev.risk_deciles(scored_splits(spark, data_dir)))
+    return ev.decile_curve(ev.risk_deciles(_stored_scores(spark, data_dir)))
 
 
 def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files``
     would): zip it into the shared folder once per application and register
-    the archive with the SparkContext."""
+    the archive with the SparkContext. When the shared folder is not a local
+    path, the package is expected to reach executors through ``--py-files``
+    or an installed wheel, and nothing is shipped."""
     import zipfile
 
     sc = spark.sparkContext
@@ -73,7 +75,8 @@ def ship_package(spark: SparkSession) -> None:
     parent = os.path.dirname(pkg_dir)
     out_dir = path(spark, "pyfiles", sc.applicationId)
     if "://" in out_dir and not out_dir.startswith("file:"):
-        raise RuntimeError("ship the paylens package with --py-files on this cluster")
+        _SHIPPED.add(sc.applicationId)
+        return
     local_dir = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, "paylens.zip")
