@@ -9,10 +9,18 @@ from ..functions import month_start
 from ..sources.credit import conform_current
 from ..sources.ingest import clean_status_changes
 from ..sources.schemas import CREDIT_HISTORY, CURRENT_CREDIT_COLUMNS, INSTALLMENT_PAYMENTS, STATUS_CHANGES
+from .. import __version__
 from ..workspace import data_key, path
 from .keyed_table import KeyedStream, feed_path
 
 
+def _root(spark: SparkSession, name: str, data_dir: str, updates: DataFrame) -> str:
+    """Stream folder keyed by input, library version and the shape of the
+    running state, so a changed job never resumes from an incompatible
+    checkpoint."""
+    return path(spark, "streams", name, data_key(data_dir, __version__, updates.schema.simpleString()))
+
+
 def _source(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(schema)
     if max_files:
@@ -41,8 +49,9 @@ def credit_quarantine(table: DataFrame) -> DataFrame:
 
 def stream_credit_upsert(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the current credit table up to date from the credit feed."""
-    s = KeyedStream(root or path(spark, "streams", "credit", data_key(data_dir)), ["schedule_id"])
-    s.run(credit_updates(_source(spark, data_dir, "credit_history", CREDIT_HISTORY, max_files)))
+    updates = credit_updates(_source(spark, data_dir, "credit_history", CREDIT_HISTORY, max_files))
+    s = KeyedStream(root or _root(spark, "credit", data_dir, updates), ["schedule_id"])
+    s.run(updates)
     return s.read(spark, finish_credit)
 
 
@@ -56,8 +65,9 @@ def payment_month_updates(feed: DataFrame) -> DataFrame:
 
 def stream_payment_month_totals(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Payment totals per account and month from the raw payment feed."""
-    s = KeyedStream(root or path(spark, "streams", "payments", data_key(data_dir)), ["account_id", "month"])
-    s.run(payment_month_updates(_source(spark, data_dir, "installment_payments", INSTALLMENT_PAYMENTS, max_files)))
+    updates = payment_month_updates(_source(spark, data_dir, "installment_payments", INSTALLMENT_PAYMENTS, max_files))
+    s = KeyedStream(root or _root(spark, "payments", data_dir, updates), ["account_id", "month"])
+    s.run(updates)
     return s.read(
         spark,
         lambda t: t.select(
@@ -78,6 +88,7 @@ def default_alert_updates(feed: DataFrame) -> DataFrame:
 
 def stream_repossession_alerts(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Accounts that entered a default status, from the status event feed."""
-    s = KeyedStream(root or path(spark, "streams", "alerts", data_key(data_dir)), ["account_id"])
-    s.run(default_alert_updates(_source(spark, data_dir, "status_changes", STATUS_CHANGES, max_files)))
+    updates = default_alert_updates(_source(spark, data_dir, "status_changes", STATUS_CHANGES, max_files))
+    s = KeyedStream(root or _root(spark, "alerts", data_dir, updates), ["account_id"])
+    s.run(updates)
     return s.read(spark, lambda t: t.select("account_id", "first_default_date", F.col("default_events").cast("bigint")))
