@@ -65,12 +65,14 @@ def customer_history(
     cutoff: dt.date | None,
     preset: Preset = DEFAULT,
     extra: tuple[str, ...] = (),
+    chosen_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """History rows of each customer's chosen account up to ``cutoff``.
 
     ``chosen``: one row per customer with ``customer_id`` and ``account_id``.
     ``credit``: current credit. ``payments``: raw monthly payment totals.
-    ``extra``: further current-credit columns to carry along.
+    ``extra``: further current-credit columns to carry along;
+    ``chosen_extra``: chosen-account columns to carry along.
     Flags are computed per instalment before anything is rolled.
     """
     cr = credit
@@ -90,7 +92,7 @@ def customer_history(
         "total_balance",
         *extra,
     )
-    rows = cr.join(chosen.select("customer_id", "account_id"), ["customer_id", "account_id"], "inner")
+    rows = cr.join(chosen.select("customer_id", "account_id", *chosen_extra), ["customer_id", "account_id"], "inner")
     pay = kenyan_payments(payments, preset.payments_country).withColumnRenamed("payment_month", "month")
     rows = rows.join(pay, ["customer_id", "month"], "left")
     return _numbered(rows).select(
@@ -112,6 +114,7 @@ def customer_history(
         payment_ratio(guard=preset.guard_ratio).alias("payment_ratio"),
         payment_gap().alias("payment_gap"),
         *extra,
+        *chosen_extra,
     )
 
 

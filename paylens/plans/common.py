@@ -43,10 +43,11 @@ def history_for(
     chosen: DataFrame | None = None,
     credit: DataFrame | None = None,
     extra: tuple[str, ...] = (),
+    chosen_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Repayment history of every customer's chosen account."""
     if chosen is None:
         chosen = chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset)
     if credit is None:
         credit = credit_now(spark, data_dir)
-    return customer_history(chosen, credit, raw(spark, data_dir, "monthly_payments"), cutoff, preset, extra)
+    return customer_history(chosen, credit, raw(spark, data_dir, "monthly_payments"), cutoff, preset, extra, chosen_extra)

@@ -63,13 +63,13 @@ def features_as_of(
         chosen = chosen.join(customer_ids.select("customer_id").distinct(), "customer_id", "left_semi")
     chosen = eligible(chosen, preset)
     credit = credit_now(spark, data_dir, (*HISTORY_CREDIT, "account_type"))
-    history = history_for(spark, data_dir, cutoff, preset, chosen=chosen, credit=credit, extra=("account_type",))
-    latest = latest_rows(feature_panel(history, keep=("account_type",)), preset.drop_unlabelled)
-    due = next_due_dates(credit, prediction_month(cutoff))
-    return (
-        latest.join(chosen.select("customer_id", "phone_number", "current_account_status", "product_type"), "customer_id")
-        .join(due, "customer_id", "left")
+    carried = ("phone_number", "current_account_status", "product_type")
+    history = history_for(
+        spark, data_dir, cutoff, preset, chosen=chosen, credit=credit, extra=("account_type",), chosen_extra=carried
     )
+    latest = latest_rows(feature_panel(history, keep=("account_type", *carried)), preset.drop_unlabelled)
+    due = next_due_dates(credit, prediction_month(cutoff))
+    return latest.join(due, "customer_id", "left")
 
 
 def risk_features_as_of(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
