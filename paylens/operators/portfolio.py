@@ -65,3 +65,42 @@ def collection_efficiency(credit: DataFrame) -> DataFrame:
         paid.alias("paid_total"),
         safe_ratio(paid, exp).alias("efficiency"),
     )
+
+
+def portfolio_at_risk(credit: DataFrame, threshold: float = 30) -> DataFrame:
+    """Share of outstanding balance on accounts that are ``threshold`` or more
+    days late, per country and due month. Each account counts once per month,
+    with its balance and lateness at its latest instalment due that month."""
+    per = credit.groupBy("account_id", "country", month_start("expected_date").alias("month")).agg(
+        F.max_by(F.struct("total_balance", "days_late"), F.struct("expected_date", "schedule_id")).alias("_s")
+    )
+    bal = F.col("_s.total_balance")
+    late = F.col("_s.days_late") >= threshold
+    at_risk = F.sum(F.when(late, bal).otherwise(F.lit(0.0)))
+    total = F.sum(bal)
+    return per.groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(late).alias("accounts_at_risk"),
+        total.alias("balance"),
+        at_risk.alias("balance_at_risk"),
+        safe_ratio(at_risk, total).alias("par30_ratio"),
+    )
+
+
+def stored_tier_outcomes(log: DataFrame, credit: DataFrame, threshold: float = 30) -> DataFrame:
+    """How stored tiers fared: per prediction month and tier, the customers
+    scored and how many had an instalment due in that month go ``threshold``
+    or more days late. The latest rerun of each customer-month counts; only
+    customers with an instalment due that month are judged."""
+    final = log.groupBy("customer_id", "prediction_month").agg(
+        F.max_by("risk_segment", "created_at").alias("risk_segment")
+    )
+    outcome = credit.groupBy("customer_id", month_start("expected_date").alias("prediction_month")).agg(
+        F.max(F.when(F.col("days_late") >= threshold, 1).otherwise(0)).alias("defaulted")
+    )
+    j = final.join(outcome, ["customer_id", "prediction_month"])
+    n = F.count(F.lit(1))
+    bad = F.sum("defaulted")
+    return j.groupBy("prediction_month", "risk_segment").agg(
+        n.alias("customers"), bad.cast("bigint").alias("defaulted"), safe_ratio(bad, n).alias("default_rate")
+    )

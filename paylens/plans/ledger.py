@@ -66,3 +66,15 @@ def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid over expected amount of due instalments per country and month."""
     cols = ("country", "is_due", "expected_date", "expected_amount", "final_amount_paid")
     return pf.collection_efficiency(credit_now(spark, data_dir, cols))
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PAR30 share of outstanding balance per country and month."""
+    cols = ("schedule_id", "account_id", "country", "expected_date", "total_balance", "days_late")
+    return pf.portfolio_at_risk(credit_now(spark, data_dir, cols))
+
+
+def stored_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tiers against the realised 30+ day lateness of that month."""
+    cols = ("customer_id", "expected_date", "days_late")
+    return pf.stored_tier_outcomes(raw(spark, data_dir, "prediction_log"), credit_now(spark, data_dir, cols))
