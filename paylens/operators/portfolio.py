@@ -1,5 +1,6 @@
 """Portfolio reports used by collections and credit teams: roll rates between
-lateness buckets, first-payment default by cohort, and collection efficiency."""
+lateness buckets, first-payment default by cohort, collection efficiency,
+portfolio at risk, arrears aging, and how stored tiers and probabilities fared."""
 
 from __future__ import annotations
 
@@ -87,20 +88,72 @@ def portfolio_at_risk(credit: DataFrame, threshold: float = 30) -> DataFrame:
     )
 
 
+def _month_outcome(credit: DataFrame, threshold: float) -> DataFrame:
+    """Per customer and due month, 1 when an instalment due that month went
+    ``threshold`` or more days late, else 0."""
+    return credit.groupBy("customer_id", month_start("expected_date").alias("prediction_month")).agg(
+        F.max(F.when(F.col("days_late") >= threshold, 1).otherwise(0)).alias("defaulted")
+    )
+
+
+def _latest_rerun(log: DataFrame, column: str) -> DataFrame:
+    """One stored value per customer and prediction month: the latest rerun's."""
+    return log.groupBy("customer_id", "prediction_month").agg(F.max_by(column, "created_at").alias(column))
+
+
 def stored_tier_outcomes(log: DataFrame, credit: DataFrame, threshold: float = 30) -> DataFrame:
     """How stored tiers fared: per prediction month and tier, the customers
     scored and how many had an instalment due in that month go ``threshold``
     or more days late. The latest rerun of each customer-month counts; only
     customers with an instalment due that month are judged."""
-    final = log.groupBy("customer_id", "prediction_month").agg(
-        F.max_by("risk_segment", "created_at").alias("risk_segment")
-    )
-    outcome = credit.groupBy("customer_id", month_start("expected_date").alias("prediction_month")).agg(
-        F.max(F.when(F.col("days_late") >= threshold, 1).otherwise(0)).alias("defaulted")
-    )
-    j = final.join(outcome, ["customer_id", "prediction_month"])
+    j = _latest_rerun(log, "risk_segment").join(_month_outcome(credit, threshold), ["customer_id", "prediction_month"])
     n = F.count(F.lit(1))
     bad = F.sum("defaulted")
     return j.groupBy("prediction_month", "risk_segment").agg(
         n.alias("customers"), bad.cast("bigint").alias("defaulted"), safe_ratio(bad, n).alias("default_rate")
     )
+
+
+def tier_calibration(log: DataFrame, credit: DataFrame, threshold: float = 30, bands: int = 10) -> DataFrame:
+    """Calibration of stored probabilities: per prediction month and
+    probability band of width ``1 / bands``, the mean stored probability
+    against the realised share of customers with an instalment due that
+    month going ``threshold`` or more days late. A well calibrated model has
+    the two close in every band; a drift shows which tier cut points no
+    longer fit. Latest rerun per customer-month; unscored rows are left out."""
+    p = F.col("par30_probability")
+    final = _latest_rerun(log, "par30_probability").where(p.isNotNull())
+    band = F.least(F.floor(p * bands), F.lit(bands - 1)) / F.lit(float(bands))
+    j = final.join(_month_outcome(credit, threshold), ["customer_id", "prediction_month"])
+    n = F.count(F.lit(1))
+    bad = F.sum("defaulted")
+    return j.groupBy("prediction_month", band.alias("band_low")).agg(
+        n.alias("customers"),
+        F.avg(p).alias("mean_probability"),
+        bad.cast("bigint").alias("defaulted"),
+        safe_ratio(bad, n).alias("default_rate"),
+    )
+
+
+def arrears_aging(credit: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Aging of arrears: the unpaid part of each due instalment (expected less
+    paid, when positive) per country and lateness bucket, with the bucket's
+    share of the country's arrears. ``as_of`` keeps instalments due on or
+    before that date. Accounts are counted after a first aggregation keyed by
+    account, which spreads even a country holding most rows over all tasks."""
+    due = credit.where(F.col("is_due") == 1)
+    if as_of is not None:
+        due = due.where(F.col("expected_date") <= F.to_date(F.lit(as_of)))
+    gap = F.col("expected_amount") - F.coalesce(F.col("final_amount_paid"), F.lit(0.0))
+    owed = due.select("account_id", "country", lateness_bucket().alias("bucket"), gap.alias("arrears")).where(
+        F.col("arrears") > 0
+    )
+    per_account = owed.groupBy("country", "bucket", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("arrears").alias("owed")
+    )
+    aged = per_account.groupBy("country", "bucket").agg(
+        F.sum("n").alias("instalments"), F.count("account_id").alias("accounts"), F.sum("owed").alias("arrears")
+    )
+    # The aged table has at most five rows per country, so this window is small.
+    country_total = F.sum("arrears").over(Window.partitionBy("country"))
+    return aged.withColumn("arrears_share", safe_ratio(F.col("arrears"), country_total))

@@ -78,3 +78,15 @@ def stored_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tiers against the realised 30+ day lateness of that month."""
     cols = ("customer_id", "expected_date", "days_late")
     return pf.stored_tier_outcomes(raw(spark, data_dir, "prediction_log"), credit_now(spark, data_dir, cols))
+
+
+def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stored probability against the realised 30+ day rate per band and month."""
+    cols = ("customer_id", "expected_date", "days_late")
+    return pf.tier_calibration(raw(spark, data_dir, "prediction_log"), credit_now(spark, data_dir, cols))
+
+
+def arrears_aging(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Unpaid amount of due instalments per country and lateness bucket."""
+    cols = ("account_id", "country", "is_due", "expected_date", "expected_amount", "final_amount_paid", "days_late")
+    return pf.arrears_aging(credit_now(spark, data_dir, cols), as_of)

@@ -37,11 +37,35 @@ def _norm(v):
     return v
 
 
+def _raw(v):
+    """Plain Python value, floats unrounded (NaN as None)."""
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _raw(v.item())
+        except (ValueError, AttributeError):
+            pass
+    return _norm(v)
+
+
+def _key(r: tuple) -> tuple:
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
 def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    """Rows with floats rounded to 6 decimals, in sorted order."""
+    out = [tuple(_norm(x) for x in rec) for rec in df[cols].itertuples(index=False, name=None)]
+    return sorted(out, key=_key)
+
+
+def raw_rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    """Rows ordered as by ``rows``, with floats kept unrounded so that a
+    tolerance check is not thrown by a value that sits on a rounding half."""
+    recs = list(df[cols].itertuples(index=False, name=None))
+    keyed = [(tuple(_norm(x) for x in rec), tuple(_raw(x) for x in rec)) for rec in recs]
+    keyed.sort(key=lambda kr: _key(kr[0]))
+    return [r for _, r in keyed]
 
 
 def assert_same(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
@@ -49,7 +73,7 @@ def assert_same(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9):
     want = duck(data_dir, sql)
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
-    a, b = rows(got, cols), rows(want, cols)
+    a, b = raw_rows(got, cols), raw_rows(want, cols)
     assert len(a) == len(b), (len(a), len(b))
     bad = []
     for ra, rb in zip(a, b):
