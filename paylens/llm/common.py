@@ -11,24 +11,17 @@ from pyspark.sql import functions as F
 
 from paylens import workspace
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back. Its shuffle files are
-    released as soon as the table is complete, so a job of many steps keeps only
-    the tables it still reads."""
-    conf = df.sparkSession.conf
-    before = conf.get(CLEANUP, None)
-    conf.set(CLEANUP, "true")
-    try:
-        return workspace.stage(df, label)
-    finally:
-        if before is None:
-            conf.unset(CLEANUP)
-        else:
-            conf.set(CLEANUP, before)
+    """Write ``df`` once to the shared folder and read it back.
+
+    Spark deletes the shuffle files of a finished write when the driver collects its garbage, which may
+    take half an hour. Asking for that here keeps a job of many steps from filling the executors' disks."""
+    out = workspace.stage(df, label)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return out
 
 
 def mapped(df: DataFrame, function: Callable, schema: str) -> DataFrame:

@@ -155,9 +155,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "shingle-profiles",
     )
     classes = profile.filter("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("first"))
-    keys = profile.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    firsts = profile.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", "keys")
+    keys = staged(firsts, "shingle-classes").withColumn("key", F.explode("keys")).drop("keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
-    members = keys.join(shared.drop("last"), "key").select("leader", "doc_id", "n_shingles").distinct()
+    members = keys.join(staged(shared.drop("last"), "shared-shingles"), "key").select("leader", "doc_id", "n_shingles").distinct()
 
     width = 4 * math.log(100 / percent) or 1.0
     band = lambda n: F.floor(F.log(n) / width)

@@ -118,10 +118,11 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataFram
     classes = profile.filter(F.col("n_words") >= size).groupBy("print").agg(F.min("doc_id").alias("first"))
     anchors = profile.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", F.explode("anchors").alias("anchor"))
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    shared = anchors.join(common.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+    shared = staged(anchors.join(common.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")), "shared-anchors")
     sent = staged(mapped(docs.join(shared, "doc_id"), _windows(size), "window long, doc_id long, at int"), "passage-windows")
     index = sent.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    copied = sent.join(index.drop("high"), "window").filter("doc_id > low").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    copied = sent.join(staged(index.drop("high"), "passage-index"), "window").filter("doc_id > low")
+    copied = staged(copied.groupBy("doc_id").agg(F.collect_list("at").alias("starts")), "copied-passages")
     changed = mapped(docs.join(copied, "doc_id"), _cut(size), "doc_id long, n_removed long, kept string")
     counts = profile.join(classes, "print", "left").select("doc_id", "n_words", "print", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("whole_copy"))
     return counts, changed
