@@ -2,13 +2,15 @@
 
 1. Every text becomes a sorted array of distinct shingle hashes. Equal arrays form one class,
    and only its document with the smallest id is compared.
-2. Two sets as similar as asked for share a shingle among the first few of each, in any fixed
-   order of shingles. The order puts widespread shingles last, so that license lines and other
-   common passages seldom bring unrelated texts together.
+2. Two sets as similar as asked for share some of the first shingles of each, in any fixed order of
+   shingles: at least SPARE % of their size, if that much more is looked at than one match needs.
+   The order puts widespread shingles last, as they say little about similarity.
 3. The smallest document that holds such a shared shingle leads a group. A group is cut into
    tiles of similar set size, large tiles into pairs of blocks.
-4. In a tile, hashed bitmaps bound the overlap from above, and only pairs that could still
-   qualify are intersected exactly. A tile returns a spanning forest, never all pairs.
+4. In a tile, bit counts of hashed bitmaps bound overlaps from above. This is done first with the
+   shared first shingles alone, so that only texts with a possible partner are sent on, then with
+   whole sets. Pairs that could still qualify are intersected exactly. A tile returns a spanning
+   forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from paylens.llm.components import connected_components
 from paylens.llm.words import mixed, powers, small_parts, split_words, windows
 
 BLOCK = 256  # documents on one side of a tile
+SPARE = 5  # % of a set's shingles looked at beyond those that must hold one match
+TILE = ["leader", "band", "low", "high"]
 WIDESPREAD = 0.005  # share of documents from which a shingle counts as widespread
 
 
@@ -68,7 +72,7 @@ def _profiles(size: int, percent: int, common: np.ndarray):
                 for own in shingle_sets(part.column("text"), size):
                     sizes.append(len(own))
                     marks.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                    need = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
+                    need = len(own) - -(-len(own) * percent // 100) + 1 + len(own) * SPARE // 100 if len(own) else 0
                     if len(common) and need:
                         at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                         wide = common[at] == own
@@ -90,18 +94,46 @@ def _profiles(size: int, percent: int, common: np.ndarray):
     return profile
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits for each set, as many as the largest set has members or more."""
+    bits = max(64, 1 << max(map(len, sets)).bit_length())
+    flags = np.zeros((len(sets), bits), dtype=bool)
+    for k, own in enumerate(sets):
+        flags[k, own & np.uint64(bits - 1)] = True
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def most_shared(maps: np.ndarray, n: np.ndarray, k: int, rest: np.ndarray) -> np.ndarray:
+    """Upper bound on the overlap of set ``k`` with each of ``rest``: a bit that only one of two sets has
+    stands for at least one member that the other lacks."""
+    alone = np.bitwise_count(maps[k] & ~maps[rest]).sum(axis=1, dtype=np.int64)
+    other = np.bitwise_count(maps[rest] & ~maps[k]).sum(axis=1, dtype=np.int64)
+    return np.minimum(n[k] - alone, n[rest] - other)
+
+
+def with_partner(sizes: np.ndarray, sides: np.ndarray, keys: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set of a tile could be similar to another one, judged by the first shingles they share."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, sides, keys = sizes[order], sides[order], [keys[k] for k in order]
+    n, maps, found = np.array([len(s) for s in keys]), bitmaps(keys), np.zeros(len(keys), dtype=bool)
+    for k in range(len(keys) - 1):
+        rest = np.arange(k + 1, int(np.searchsorted(sizes, sizes[k] * 100 // percent, side="right")))
+        rest = rest[(sides[rest] != sides[k]) | (sides[rest] == 2)]
+        if len(rest):
+            rest = rest[most_shared(maps, n, k, rest) >= np.maximum(1, sizes[rest] * SPARE // 100)]
+            found[rest] = True
+            found[k] |= len(rest) > 0
+    out = np.empty_like(found)
+    out[order] = found
+    return out
+
+
 def tile_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the similar sets of one tile. ``sides`` 0 and 1 are compared with each other, 2 with all."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sides, sets = ids[order], sides[order], [sets[k] for k in order]
     n = np.array([len(s) for s in sets])
-    bits = max(64, 1 << int(n[-1]).bit_length())
-    maps = np.zeros((len(sets), bits // 8), dtype=np.uint8)
-    for k, own in enumerate(sets):
-        flags = np.zeros(bits, dtype=np.uint8)
-        flags[own & np.uint64(bits - 1)] = 1
-        maps[k] = np.packbits(flags)
-    maps = maps.view(np.uint64)
+    maps = bitmaps(sets)
     root = np.arange(len(sets))
     for k in range(len(sets) - 1):
         end = int(np.searchsorted(n, n[k] * 100 // percent, side="right"))
@@ -109,9 +141,7 @@ def tile_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perce
         rest = rest[(root[rest] != root[k]) & ((sides[rest] != sides[k]) | (sides[rest] == 2))]
         if not len(rest):
             continue
-        alone = np.bitwise_count(maps[k] & ~maps[rest]).sum(axis=1, dtype=np.int64)
-        other = np.bitwise_count(maps[rest] & ~maps[k]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(n[k] - alone, n[rest] - other)
+        most = most_shared(maps, n, k, rest)
         for j in rest[(100 + percent) * most >= percent * (n[k] + n[rest])]:
             if root[j] == root[k]:
                 continue
@@ -121,14 +151,27 @@ def tile_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perce
                 root[root == root[j]] = root[k]
 
 
-def _tiles(size: int, percent: int):
+def _sides(tile: pa.Table) -> np.ndarray:
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    return np.full(tile.num_rows, 2) if low == high else (tile["block"].to_numpy() == high).astype(int)
+
+
+def _filter(percent: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in row_groups(batches, TILE):
+            keys = [k.values.to_numpy().view(np.uint64) for k in tile["keys"]]
+            found = with_partner(tile["n_shingles"].to_numpy(), _sides(tile), keys, percent)
+            if found.any():
+                yield from tile.drop_columns(["n_shingles", "keys"]).filter(pa.array(found)).to_batches()
+
+    return keep
+
+
+def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in row_groups(batches, ["leader", "band", "low", "high"]):
-            ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-            low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-            sides = np.full(len(ids), 2) if low == high else (block == high).astype(int)
+        for tile in row_groups(batches, TILE):
             sets = [s for column in tile["text"].chunks for s in shingle_sets(column, size)]
-            if links := [*tile_links(ids, sides, sets, percent)]:
+            if links := [*tile_links(tile["doc_id"].to_numpy(), _sides(tile), sets, percent)]:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -158,25 +201,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = profile.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", "keys")
     keys = staged(firsts, "shingle-classes").withColumn("key", F.explode("keys")).drop("keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
-    members = keys.join(staged(shared.drop("last"), "shared-shingles"), "key").select("leader", "doc_id", "n_shingles").distinct()
+    members = (
+        keys.join(staged(shared.drop("last"), "shared-shingles"), "key").groupBy("doc_id", "n_shingles")
+        .agg(F.collect_list("key").alias("keys"), F.collect_set("leader").alias("leaders"))
+        .filter(F.size("keys") >= F.floor(F.col("n_shingles") * SPARE / 100))
+    )
 
     width = 4 * math.log(100 / percent) or 1.0
-    band = lambda n: F.floor(F.log(n) / width)
+    band = lambda n: F.floor(F.log(n) / width)
     reach = F.col("n_shingles") * (100 / percent) + 0.001
-    tiles = staged(
-        members.select("leader", "doc_id", F.explode(F.array_distinct(F.array(band(F.col("n_shingles")), band(reach)))).alias("band")),
-        "tile-members",
-    )
-    sizes = tiles.groupBy("leader", "band").agg(F.count("*").alias("n")).filter("n > 1")
+    bands = F.array_distinct(F.array(band(F.col("n_shingles")), band(reach)))
+    members = staged(members.withColumn("leader", F.explode("leaders")).drop("leaders").withColumn("band", F.explode(bands)), "tile-members")
+    sizes = members.groupBy("leader", "band").agg(F.count("*").alias("n")).filter("n > 1")
     tiles = (
-        tiles.join(sizes.select("leader", "band", F.ceil(F.col("n") / BLOCK).alias("blocks")), ["leader", "band"])
+        members.join(sizes.select("leader", "band", F.ceil(F.col("n") / BLOCK).alias("blocks")), ["leader", "band"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("leader", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id")
+        .select("leader", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "n_shingles", "keys")
+        .repartition(*TILE).sortWithinPartitions(*TILE)
     )
-    order = ["leader", "band", "low", "high"]
-    tiles = tiles.join(docs, "doc_id").repartition(*order).sortWithinPartitions(*order)
-    links = mapped(tiles, _tiles(size, percent), "a long, b long")
+    tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long"), "tiles")
+    links = mapped(tiles.join(docs, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE), _compare(size, percent), "a long, b long")
     groups = connected_components(links)
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component"))
     return profile.join(named, ["mark_a", "mark_b"], "left").select(

@@ -108,7 +108,7 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: float = 1
     row with no sources is not taken. Reruns pick the same documents."""
     spark = sized.sparkSession
     workspace.ship_package(spark)
-    label = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))  # noqa: E731  null as a value of its own
+    label = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
     sized = sized.withColumn("set", F.array_sort(F.array_distinct(F.transform("sources", label))))
     sized = sized.withColumn("step", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(STEPS)))
     steps = staged(sized.groupBy("set", "step").agg(F.sum("size").alias("words")), "mix-steps")
