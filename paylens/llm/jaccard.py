@@ -11,6 +11,9 @@
    shared first shingles alone, so that only texts with a possible partner are sent on, then with
    whole sets. Pairs that could still qualify are intersected exactly. A tile returns a spanning
    forest, never all pairs.
+5. A text may belong to many groups. It is first compared in the one with the smallest leader only,
+   which connects most of what is similar. The other groups then need only texts that might still
+   join two components.
 """
 
 from __future__ import annotations
@@ -111,14 +114,15 @@ def most_shared(maps: np.ndarray, n: np.ndarray, k: int, rest: np.ndarray) -> np
     return np.minimum(n[k] - alone, n[rest] - other)
 
 
-def with_partner(sizes: np.ndarray, sides: np.ndarray, keys: list[np.ndarray], percent: int) -> np.ndarray:
-    """Whether each set of a tile could be similar to another one, judged by the first shingles they share."""
+def with_partner(sizes: np.ndarray, sides: np.ndarray, known: np.ndarray, keys: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set of a tile could be similar to one of another ``known`` component, judged by the
+    first shingles they share."""
     order = np.argsort(sizes, kind="stable")
-    sizes, sides, keys = sizes[order], sides[order], [keys[k] for k in order]
+    sizes, sides, known, keys = sizes[order], sides[order], known[order], [keys[k] for k in order]
     n, maps, found = np.array([len(s) for s in keys]), bitmaps(keys), np.zeros(len(keys), dtype=bool)
     for k in range(len(keys) - 1):
         rest = np.arange(k + 1, int(np.searchsorted(sizes, sizes[k] * 100 // percent, side="right")))
-        rest = rest[(sides[rest] != sides[k]) | (sides[rest] == 2)]
+        rest = rest[((sides[rest] != sides[k]) | (sides[rest] == 2)) & (known[rest] != known[k])]
         if len(rest):
             rest = rest[most_shared(maps, n, k, rest) >= np.maximum(1, sizes[rest] * SPARE // 100)]
             found[rest] = True
@@ -128,13 +132,14 @@ def with_partner(sizes: np.ndarray, sides: np.ndarray, keys: list[np.ndarray], p
     return out
 
 
-def tile_links(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the similar sets of one tile. ``sides`` 0 and 1 are compared with each other, 2 with all."""
+def tile_links(ids: np.ndarray, sides: np.ndarray, known: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect the similar sets of one tile, beyond the ``known`` components. ``sides`` 0 and 1
+    are compared with each other, 2 with all."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sides, sets = ids[order], sides[order], [sets[k] for k in order]
     n = np.array([len(s) for s in sets])
     maps = bitmaps(sets)
-    root = np.arange(len(sets))
+    root = known[order]
     for k in range(len(sets) - 1):
         end = int(np.searchsorted(n, n[k] * 100 // percent, side="right"))
         rest = np.arange(k + 1, end)
@@ -160,7 +165,7 @@ def _filter(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in row_groups(batches, TILE):
             keys = [k.values.to_numpy().view(np.uint64) for k in tile["keys"]]
-            found = with_partner(tile["n_shingles"].to_numpy(), _sides(tile), keys, percent)
+            found = with_partner(tile["n_shingles"].to_numpy(), _sides(tile), tile["known"].to_numpy(), keys, percent)
             if found.any():
                 yield from tile.drop_columns(["n_shingles", "keys"]).filter(pa.array(found)).to_batches()
 
@@ -171,13 +176,32 @@ def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in row_groups(batches, TILE):
             sets = [s for column in tile["text"].chunks for s in shingle_sets(column, size)]
-            if links := [*tile_links(tile["doc_id"].to_numpy(), _sides(tile), sets, percent)]:
+            if links := [*tile_links(tile["doc_id"].to_numpy(), _sides(tile), tile["known"].to_numpy(), sets, percent)]:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return compare
 
 
+def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between texts of the same leader in different ``known`` components."""
+    width = 4 * math.log(100 / percent) or 1.0
+    band = lambda n: F.floor(F.log(n) / width)
+    reach = F.col("n_shingles") * (100 / percent) + 0.001
+    members = members.withColumn("band", F.explode(F.array_distinct(F.array(band(F.col("n_shingles")), band(reach)))))
+    groups = members.groupBy("leader", "band").agg(F.count("*").alias("n"), F.min("known").alias("low"), F.max("known").alias("high")).filter("low < high")
+    tiles = (
+        members.join(groups.select("leader", "band", F.ceil(F.col("n") / BLOCK).alias("blocks")), ["leader", "band"])
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("leader", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "known", "n_shingles", "keys")
+        .repartition(*TILE).sortWithinPartitions(*TILE)
+    )
+    tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long, known long"), "tiles")
+    texts = tiles.join(docs, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
+    return staged(mapped(texts, _compare(size, percent), "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -207,21 +231,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .filter(F.size("keys") >= F.floor(F.col("n_shingles") * SPARE / 100))
     )
 
-    width = 4 * math.log(100 / percent) or 1.0
-    band = lambda n: F.floor(F.log(n) / width)
-    reach = F.col("n_shingles") * (100 / percent) + 0.001
-    bands = F.array_distinct(F.array(band(F.col("n_shingles")), band(reach)))
-    members = staged(members.withColumn("leader", F.explode("leaders")).drop("leaders").withColumn("band", F.explode(bands)), "tile-members")
-    sizes = members.groupBy("leader", "band").agg(F.count("*").alias("n")).filter("n > 1")
-    tiles = (
-        members.join(sizes.select("leader", "band", F.ceil(F.col("n") / BLOCK).alias("blocks")), ["leader", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("leader", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "n_shingles", "keys")
-        .repartition(*TILE).sortWithinPartitions(*TILE)
-    )
-    tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long"), "tiles")
-    links = mapped(tiles.join(docs, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE), _compare(size, percent), "a long, b long")
+    members = staged(members, "shingle-groups")
+    links = _links(docs, members.select("*", F.array_min("leaders").alias("leader"), F.col("doc_id").alias("known")), size, percent)
+    found = connected_components(links)
+    known = members.join(found, F.col("doc_id") == F.col("id"), "left").withColumn("known", F.coalesce("component", "doc_id"))
+    links = links.unionByName(_links(docs, known.withColumn("leader", F.explode("leaders")), size, percent))
     groups = connected_components(links)
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component"))
     return profile.join(named, ["mark_a", "mark_b"], "left").select(
