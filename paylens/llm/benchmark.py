@@ -81,6 +81,8 @@ class Finder:
 
     def search(self, text: str) -> Iterator[tuple[int, int, int]]:
         """(item, fewest edits, end of the match) for every item within its budget."""
+        if not self.items:
+            return
         text = normalised(text)
         best: dict[int, tuple[int, int]] = {}
         seen: set[tuple[int, int]] = set()
