@@ -90,10 +90,10 @@ def payment_ratio(
     guard: bool = True,
 ) -> Column:
     """paid / expected. With ``guard`` a zero or NULL divisor gives 0,
-    otherwise NULL."""
+    otherwise NULL. A NULL paid amount keeps a NULL ratio."""
     p, e = col_of(paid), col_of(expected)
     ratio = F.when(e.isNotNull() & (e != 0), p / e)
-    return F.coalesce(ratio, F.lit(0.0)) if guard else ratio
+    return ratio.otherwise(0.0) if guard else ratio
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

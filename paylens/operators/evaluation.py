@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import Splits
+from ..functions import safe_ratio
 from .ranking import approx_quantiles, bin_by_edges, bucketize, cumulative_by_value, exact_quantiles, quantile_bounds
 from .scoring import with_tiers
 
@@ -104,14 +105,13 @@ def cumulative_gains(test: DataFrame) -> DataFrame:
         {"n": F.lit(1).cast("bigint"), "d": F.col("label").cast("bigint")},
         descending=True,
     )
-    tot = cum.totals.get((), {"n": 0, "d": 0})
-    n_all, d_all = tot["n"], tot["d"]
+    total = cum.totals.first()
     return cum.table.select(
         "score",
         F.col("cum_n").alias("rows_at_or_above"),
-        (F.col("cum_n") / F.lit(n_all)).alias("share_of_rows") if n_all else F.lit(None).cast("double").alias("share_of_rows"),
+        safe_ratio("cum_n", F.lit(total["n"])).alias("share_of_rows"),
         F.col("cum_d").alias("cumulative_defaults"),
-        (F.col("cum_d") / F.lit(d_all)).alias("share_of_defaults") if d_all else F.lit(None).cast("double").alias("share_of_defaults"),
+        safe_ratio("cum_d", F.lit(total["d"])).alias("share_of_defaults"),
     )
 
 
@@ -141,7 +141,7 @@ def _auc_rows(scored: DataFrame, u: DataFrame, group: str) -> DataFrame:
     counts = scored.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
     )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n")))
     return counts.join(u, group, "left").select(group, "rows", "positives", auc.cast("double").alias("auc"))
 
 

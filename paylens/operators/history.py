@@ -120,52 +120,12 @@ def customer_history(
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add ``seq``: 1, 2, ... per customer by month, due date, instalment id,
-    then payment amount and count (NULLs first).
-
-    A customer's rows before each month come from a table of row counts per
-    customer and month (at most one row per calendar month), so the number
-    inside a month is the only row-level window, partitioned by customer and
-    month. No task has to hold all of one customer's rows."""
-    per_month = rows.groupBy("customer_id", "month").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_month.select("customer_id", "month", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("customer_id", "month").orderBy(
-        "expected_date", "schedule_id", "total_payment_amount", "total_payment_count"
+    then payment amount and count (NULLs first). A history is one account's
+    schedule, so one customer's rows always fit in a task."""
+    order = Window.partitionBy("customer_id").orderBy(
+        "month", "expected_date", "schedule_id", "total_payment_amount", "total_payment_count"
     )
-    return rows.join(offsets, ["customer_id", "month"]).withColumn(
-        "seq", (F.col("_off") + F.row_number().over(inside)).cast("int")
-    ).drop("_off")
-
-
-# Rows per window chunk, and how far the features look back and ahead.
-CHUNK_ROWS = 4096
-LOOK_BACK = 6
-LOOK_AHEAD = 1
-
-
-def chunked(history: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Spread each customer's rows over chunks of ``chunk_rows`` consecutive
-    ``seq`` values; a chunk also receives copies ("halo" rows) of the 6 rows
-    before it and the row after it, so every bounded window frame of a chunk's
-    own rows is complete inside the chunk. Ordinary customers fit in one chunk
-    and get no copies; a customer with millions of rows is split over many
-    tasks instead of one."""
-    if chunk_rows <= LOOK_BACK + LOOK_AHEAD:
-        raise ValueError("chunk_rows must exceed the look-back and look-ahead")
-    c = F.col("seq").cast("long") - 1
-    chunk = F.floor(c / chunk_rows).cast("long")
-    pos = c - chunk * chunk_rows
-    own = F.struct(chunk.alias("c"), F.lit(False).alias("h"))
-    ahead = F.when(pos >= chunk_rows - LOOK_BACK, F.struct((chunk + 1).alias("c"), F.lit(True).alias("h")))
-    behind = F.when((pos < LOOK_AHEAD) & (chunk > 0), F.struct((chunk - 1).alias("c"), F.lit(True).alias("h")))
-    t = F.explode(F.array_compact(F.array(own, ahead, behind)))
-    return history.select("*", t.alias("_t")).select(
-        *history.columns, F.col("_t.c").alias("_chunk"), F.col("_t.h").alias("_halo")
-    )
-
-
-def chunk_window() -> Window:
-    return Window.partitionBy("customer_id", "_chunk").orderBy("seq")
+    return rows.where(F.col("month").isNotNull()).withColumn("seq", F.row_number().over(order))
 
 
 def strict_rolling(fn, c: str, n: int, w: Window | None = None) -> Column:
@@ -197,26 +157,20 @@ def feature_columns(w: Window | None = None) -> list[Column]:
     ]
 
 
-def feature_panel(history: DataFrame, keep: tuple[str, ...] = (), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def feature_panel(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every history row with its 13 features, next-row label and a last-row
-    marker, computed in one window pass over row chunks (see ``chunked``)."""
-    w = chunk_window()
-    return (
-        chunked(history, chunk_rows)
-        .select(
-            "customer_id",
-            "seq",
-            "account_id",
-            "schedule_id",
-            "month",
-            *keep,
-            *feature_columns(w),
-            F.lead("par30").over(w).cast("int").alias("par30_next_month"),
-            F.lead("seq").over(w).isNull().alias("is_last"),
-            "_halo",
-        )
-        .where(~F.col("_halo"))
-        .drop("_halo")
+    marker. The windows share the partitioning that numbered the rows."""
+    w = by_customer()
+    return history.select(
+        "customer_id",
+        "seq",
+        "account_id",
+        "schedule_id",
+        "month",
+        *keep,
+        *feature_columns(w),
+        F.lead("par30").over(w).cast("int").alias("par30_next_month"),
+        F.lead("seq").over(w).isNull().alias("is_last"),
     )
 
 

@@ -21,6 +21,11 @@ def lateness_bucket(days_late: str = "days_late") -> Column:
     return expr.otherwise(BUCKETS[-1][1])
 
 
+def old_enough(threshold: float) -> Column:
+    """Whether an instalment could be ``threshold`` days late when it was extracted."""
+    return F.date_add("expected_date", int(threshold)) <= F.to_date("sync_timestamp")
+
+
 def roll_rates(credit: DataFrame) -> DataFrame:
     """Transitions of each account's consecutive due instalments between
     lateness buckets, counted per due month of the later instalment. The
@@ -42,11 +47,12 @@ def roll_rates(credit: DataFrame) -> DataFrame:
 
 def first_payment_default(credit: DataFrame, accounts: DataFrame, threshold: float = 30) -> DataFrame:
     """Share of accounts whose first due instalment (sequence 1) is
-    ``threshold`` or more days late, by opening month and region."""
+    ``threshold`` or more days late, by opening month and region. Instalments
+    too young to be that late are not judged."""
     acc = accounts.select(
         "account_id", month_start("account_created_at").alias("cohort"), F.col("company_region").alias("region")
     ).distinct()
-    first = credit.where((F.col("payment_sequence") == 1) & (F.col("is_due") == 1)).select("account_id", "days_late")
+    first = credit.where((F.col("payment_sequence") == 1) & (F.col("is_due") == 1) & old_enough(threshold)).select("account_id", "days_late")
     j = first.join(acc, "account_id")
     n = F.count(F.lit(1))
     bad = F.count_if(F.col("days_late") >= threshold)
@@ -71,8 +77,9 @@ def collection_efficiency(credit: DataFrame) -> DataFrame:
 def portfolio_at_risk(credit: DataFrame, threshold: float = 30) -> DataFrame:
     """Share of outstanding balance on accounts that are ``threshold`` or more
     days late, per country and due month. Each account counts once per month,
-    with its balance and lateness at its latest instalment due that month."""
-    per = credit.groupBy("account_id", "country", month_start("expected_date").alias("month")).agg(
+    with its balance and lateness at its latest instalment due that month.
+    Instalments too young to be that late are not judged."""
+    per = credit.where(old_enough(threshold)).groupBy("account_id", "country", month_start("expected_date").alias("month")).agg(
         F.max_by(F.struct("total_balance", "days_late"), F.struct("expected_date", "schedule_id")).alias("_s")
     )
     bal = F.col("_s.total_balance")
@@ -90,8 +97,9 @@ def portfolio_at_risk(credit: DataFrame, threshold: float = 30) -> DataFrame:
 
 def _month_outcome(credit: DataFrame, threshold: float) -> DataFrame:
     """Per customer and due month, 1 when an instalment due that month went
-    ``threshold`` or more days late, else 0."""
-    return credit.groupBy("customer_id", month_start("expected_date").alias("prediction_month")).agg(
+    ``threshold`` or more days late, else 0. Instalments too young to be that
+    late are not judged."""
+    return credit.where(old_enough(threshold)).groupBy("customer_id", month_start("expected_date").alias("prediction_month")).agg(
         F.max(F.when(F.col("days_late") >= threshold, 1).otherwise(0)).alias("defaulted")
     )
 

@@ -8,32 +8,26 @@ the bucket totals - a table bounded by the bucket count, not by the data - give
 every bucket its starting offset. The running total inside a bucket is then an
 ordinary window partitioned by bucket.
 
-Only the bucket boundaries, the bucket totals and a few selected ranks ever
-reach the Spark driver; their size depends on the bucket count alone.
+Only the bucket boundaries and a few selected ranks reach the Spark driver.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..workspace import stage
 
-MAX_GROUPS = 1000
-# Largest bucket-offset table that is broadcast; beyond it Spark shuffles it.
-MAX_BROADCAST_OFFSETS = 200_000
-
 
 def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, within [1, 10000]."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, 10000))
+    """One bucket per shuffle partition."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def quantile_bounds(df: DataFrame, value: str, n_buckets: int) -> list[float]:
@@ -48,6 +42,8 @@ def quantile_bounds(df: DataFrame, value: str, n_buckets: int) -> list[float]:
 
 def bucketize(df: DataFrame, value: str, bounds: list[float], out: str = "_bucket") -> DataFrame:
     """Add the value-range bucket index (binary search in the JVM)."""
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
     splits = [-math.inf, *bounds, math.inf]
     tmp = "_bucket_input"
     b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
@@ -58,11 +54,10 @@ def bucketize(df: DataFrame, value: str, bounds: list[float], out: str = "_bucke
 class Cumulative:
     """Per group and distinct value: the summed measures, and ``cum_<m>``, the
     running total of each measure over all values up to and including this one
-    in the requested direction. ``totals`` holds each group's grand totals."""
+    in the requested direction. ``totals`` has one row of grand totals per group."""
 
     table: DataFrame
-    totals: dict[tuple, dict[str, float]]
-    group: tuple[str, ...]
+    totals: DataFrame
 
 
 def cumulative_by_value(
@@ -73,11 +68,9 @@ def cumulative_by_value(
     descending: bool = False,
     n_buckets: int | None = None,
 ) -> Cumulative:
-    """Running totals of ``measures`` over the distinct values of ``value``.
-
-    ``group`` columns must be low-cardinality (such as a dataset name): their
-    bucket totals are collected to the driver."""
-    spark = df.sparkSession
+    """Running totals of ``measures`` over the distinct values of ``value``,
+    within each combination of the ``group`` columns; NULL is a group of its own.
+    Rows with a NULL value are left out."""
     names = list(measures)
     # One row per distinct value, stored once: the bucket bounds, the bucket
     # totals and the running sums all re-read it instead of the input plan.
@@ -85,47 +78,25 @@ def cumulative_by_value(
         df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(*[F.sum(c).alias(m) for m, c in measures.items()]),
         "distinct-values",
     )
-    n_buckets = n_buckets or default_buckets(df)
-    bounds = quantile_bounds(per_value, value, n_buckets)
-    bucketed = bucketize(per_value, value, bounds)
-
-    totals_rows = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(m).alias(m) for m in names]).collect()
-    by_group: dict[tuple, list] = {}
-    for r in totals_rows:
-        by_group.setdefault(tuple(r[g] for g in group), []).append(r)
-    if len(by_group) > MAX_GROUPS:
-        raise ValueError(f"too many groups for a ranked total: {len(by_group)}")
-
-    mtypes = {m: bucketed.schema[m].dataType for m in names}
-    conv = {m: float if isinstance(mtypes[m], (T.DoubleType, T.FloatType)) else int for m in names}
-    offsets, totals = [], {}
-    for key, rs in by_group.items():
-        rs.sort(key=lambda r: r["_bucket"], reverse=descending)
-        run = {m: conv[m](0) for m in names}
-        for r in rs:
-            offsets.append((*key, r["_bucket"], *[run[m] for m in names]))
-            for m in names:
-                run[m] += conv[m](r[m] or 0)
-        totals[key] = dict(run)
-
-    gfields = [bucketed.schema[g] for g in group]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in gfields]
-        + [T.StructField("_bucket", T.IntegerType(), True)]
-        + [T.StructField(f"_off_{m}", mtypes[m], True) for m in names]
+    bucketed = bucketize(per_value, value, quantile_bounds(per_value, value, n_buckets or default_buckets(df)))
+
+    def order(c: str) -> Column:
+        return F.col(c).desc() if descending else F.col(c).asc()
+
+    # One row per group and bucket, so this window stays small whatever the data.
+    before = Window.partitionBy(*group).orderBy(order("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(m).alias(m) for m in names])
+    offsets = per_bucket.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group],
+        F.col("_bucket").alias("_b"),
+        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_off_{m}") for m in names],
     )
-    off_df = spark.createDataFrame(offsets, schema)
-    if len(offsets) <= MAX_BROADCAST_OFFSETS:
-        off_df = F.broadcast(off_df)
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    table = bucketed.join(off_df, [*group, "_bucket"]).select(
-        *group,
-        value,
-        *names,
-        *[(F.col(f"_off_{m}") + F.sum(m).over(w)).alias(f"cum_{m}") for m in names],
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group], F.col("_bucket") == F.col("_b"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    table = bucketed.join(offsets, same).select(
+        *group, value, *names, *[(F.col(f"_off_{m}") + F.sum(m).over(inside)).alias(f"cum_{m}") for m in names]
     )
-    return Cumulative(table, totals, tuple(group))
+    return Cumulative(table, per_value.groupBy(*group).agg(*[F.sum(m).alias(m) for m in names]))
 
 
 def values_at_ranks(cum: DataFrame, value: str, ranks: list[int]) -> dict[int, float]:
@@ -148,17 +119,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], n_buckets: in
     """Quantiles interpolated linearly between neighbouring ranks, at position
     (n - 1) * p counted from 0 (the definition of SQL ``percentile``)."""
     cum = cumulative_by_value(df, value, {"n": F.lit(1).cast("bigint")}, n_buckets=n_buckets)
-    n = cum.totals.get((), {"n": 0})["n"]
+    n = cum.totals.first()["n"] or 0
     if n == 0:
         return []
-    pos = [(n - 1) * p for p in probs]
-    ranks = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
-    at = values_at_ranks(cum.table, value, ranks)
-    out = []
-    for x in pos:
-        lo, hi = int(math.floor(x)), int(math.ceil(x))
-        out.append(at[lo] + (at[hi] - at[lo]) * (x - lo))
-    return out
+    # Exact fractions: (n - 1) * 0.7 in floats can fall just below a whole position.
+    at = [divmod((n - 1) * Fraction(p).limit_denominator(1_000_000), 1) for p in probs]
+    value_at = values_at_ranks(cum.table, value, sorted({r for lo, part in at for r in (lo, lo + (part > 0))}))
+    return [value_at[lo] + (value_at[lo + (part > 0)] - value_at[lo]) * float(part) for lo, part in at]
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: list[float], accuracy: int = 10000) -> list[float]:

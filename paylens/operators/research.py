@@ -10,11 +10,11 @@ research panel as it was used: the 6-row mean ratio is divided twice, the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import RESEARCH_FEATURES
-from .history import CHUNK_ROWS, chunk_window, chunked, feature_columns, strict_rolling
+from .history import by_customer, feature_columns, strict_rolling
 
 # Power of months_active that divides each research feature.
 TENURE_POWER = {
@@ -48,32 +48,22 @@ def with_usage(history: DataFrame, rollup: DataFrame) -> DataFrame:
     return history.join(r, ["customer_id", "account_id", "month"], "left")
 
 
-def research_panel(history_with_usage: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def research_panel(history_with_usage: DataFrame) -> DataFrame:
     """All rows with the 14 research features (scaled), the two usage
-    features, months_active, the next-row label and a last-row marker.
-
-    months_active is a per-customer count joined back, so no window has to
-    span all of a customer's rows."""
-    w = chunk_window()
-    active = history_with_usage.groupBy("customer_id").agg(F.count("month").alias("months_active"))
-    raw = (
-        chunked(history_with_usage, chunk_rows)
-        .select(
-            "customer_id",
-            "seq",
-            "account_id",
-            "schedule_id",
-            "month",
-            *feature_columns(w),
-            strict_rolling(F.avg, "mean_energy", 3, w).alias("avg_energy_3m"),
-            strict_rolling(F.avg, "inactive_days", 3, w).alias("inactive_days_3m"),
-            F.lead("par30").over(w).cast("int").alias("par30_next_month"),
-            F.lead("seq").over(w).isNull().alias("is_last"),
-            "_halo",
-        )
-        .where(~F.col("_halo"))
-        .drop("_halo")
-        .join(active, "customer_id")
+    features, months_active, the next-row label and a last-row marker."""
+    w = by_customer()
+    raw = history_with_usage.select(
+        "customer_id",
+        "seq",
+        "account_id",
+        "schedule_id",
+        "month",
+        *feature_columns(w),
+        strict_rolling(F.avg, "mean_energy", 3, w).alias("avg_energy_3m"),
+        strict_rolling(F.avg, "inactive_days", 3, w).alias("inactive_days_3m"),
+        F.lead("par30").over(w).cast("int").alias("par30_next_month"),
+        F.lead("seq").over(w).isNull().alias("is_last"),
+        F.count("month").over(Window.partitionBy("customer_id")).alias("months_active"),
     )
     tenure = F.greatest(F.col("months_active"), F.lit(1)).cast("double")
     scaled = raw.select(

@@ -23,6 +23,7 @@ from ..config import (
     RESEARCH,
     RESEARCH_FEATURES,
     SCRIPT,
+    Preset,
     prediction_month,
     scheduled_cutoff,
 )
@@ -35,7 +36,7 @@ from ..operators.research import labelled_research_rows, research_panel, with_us
 from ..operators.scoring import with_tiers
 from ..operators.telemetry import telemetry_usage_rollup
 from ..sources.sinks import export_csv, write_feature_store, write_predictions
-from ..workspace import data_key, path, stage
+from ..workspace import data_key, exists, path, stage
 from .common import HISTORY_CREDIT, credit_now, history_for, raw
 from .evaluation import labelled_splits
 from .model import model_path, saved_model, train_and_save
@@ -69,16 +70,18 @@ def monthly_scoring_job(
     data_dir: str,
     run_date: dt.date = dt.date(2026, 4, 1),
     params: gbt.BoostingParams = gbt.BoostingParams(),
+    preset: Preset = DEFAULT,
 ) -> DataFrame:
     """Score every eligible customer as of last month and write the feature and
-    prediction stores; returns the stored predictions of this run's month."""
+    prediction stores; returns the stored predictions of this run's month.
+    ``preset`` SERVICE scores each customer's last labelled row instead of the last one."""
     cutoff = scheduled_cutoff(run_date)
     month = prediction_month(cutoff)
     model, _ = saved_model(spark, data_dir, params)
-    latest = stage(features_as_of(spark, data_dir, cutoff, DEFAULT), "scoring-rows")
+    latest = stage(features_as_of(spark, data_dir, cutoff, preset), "scoring-rows")
     stores = store_root(spark, data_dir)
     write_feature_store(latest.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/features")
-    scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", DEFAULT.low_cut, DEFAULT.high_cut)
+    scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", preset.low_cut, preset.high_cut)
     preds = scored.select(
         "customer_id",
         "phone_number",
@@ -183,9 +186,7 @@ def research_model(spark: SparkSession, data_dir: str, params: gbt.BoostingParam
     from pyspark.ml import PipelineModel
 
     p = model_path(spark, data_dir, params=params, kind="research")
-    try:
-        return PipelineModel.load(p)
-    except Exception:
+    if not exists(spark, p):
         tagged = ev.tag_splits(build_research_features(spark, data_dir))
         train_and_save(
             tagged.where(F.col("dataset") == "train"),
@@ -194,7 +195,7 @@ def research_model(spark: SparkSession, data_dir: str, params: gbt.BoostingParam
             p,
             params,
         )
-        return PipelineModel.load(p)
+    return PipelineModel.load(p)
 
 
 def watchlist(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:

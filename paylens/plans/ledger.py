@@ -46,7 +46,7 @@ def delinquency_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delinquency by account opening cohort and instalment number."""
-    cols = ("account_id", "is_due", "payment_sequence", "days_late")
+    cols = ("account_id", "is_due", "payment_sequence", "expected_date", "days_late", "sync_timestamp")
     return lg.vintage_delinquency(credit_now(spark, data_dir, cols), raw(spark, data_dir, "loan_accounts"))
 
 
@@ -58,7 +58,7 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_payment_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-instalment 30+ day default by opening cohort and region."""
-    cols = ("account_id", "is_due", "payment_sequence", "days_late")
+    cols = ("account_id", "is_due", "payment_sequence", "expected_date", "days_late", "sync_timestamp")
     return pf.first_payment_default(credit_now(spark, data_dir, cols), raw(spark, data_dir, "loan_accounts"))
 
 
@@ -70,19 +70,19 @@ def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """PAR30 share of outstanding balance per country and month."""
-    cols = ("schedule_id", "account_id", "country", "expected_date", "total_balance", "days_late")
+    cols = ("schedule_id", "account_id", "country", "expected_date", "total_balance", "days_late", "sync_timestamp")
     return pf.portfolio_at_risk(credit_now(spark, data_dir, cols))
 
 
 def stored_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tiers against the realised 30+ day lateness of that month."""
-    cols = ("customer_id", "expected_date", "days_late")
+    cols = ("customer_id", "expected_date", "days_late", "sync_timestamp")
     return pf.stored_tier_outcomes(raw(spark, data_dir, "prediction_log"), credit_now(spark, data_dir, cols))
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stored probability against the realised 30+ day rate per band and month."""
-    cols = ("customer_id", "expected_date", "days_late")
+    cols = ("customer_id", "expected_date", "days_late", "sync_timestamp")
     return pf.tier_calibration(raw(spark, data_dir, "prediction_log"), credit_now(spark, data_dir, cols))
 
 

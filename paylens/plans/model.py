@@ -19,7 +19,7 @@ from ..modeling import gbt
 from ..modeling.jobs import round_errors, shap_long, split_gains
 from ..modeling.trees import load_ensemble
 from ..operators import evaluation as ev
-from ..workspace import data_key, path, stage
+from ..workspace import data_key, exists, path, stage
 from .evaluation import labelled_splits
 
 
@@ -87,11 +87,9 @@ def training_job(spark: SparkSession, data_dir: str, params: gbt.BoostingParams
 def saved_model(spark: SparkSession, data_dir: str, params: gbt.BoostingParams = gbt.BoostingParams()) -> tuple[PipelineModel, str]:
     """The saved model for this input folder, trained first if absent."""
     p = model_path(spark, data_dir, params=params)
-    try:
-        return PipelineModel.load(p), p
-    except Exception:
+    if not exists(spark, p):
         training_job(spark, data_dir, params)
-        return PipelineModel.load(p), p
+    return PipelineModel.load(p), p
 
 
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:

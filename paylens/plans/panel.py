@@ -68,6 +68,8 @@ def features_as_of(
         spark, data_dir, cutoff, preset, chosen=chosen, credit=credit, extra=("account_type",), chosen_extra=carried
     )
     latest = latest_rows(feature_panel(history, keep=("account_type", *carried)), preset.drop_unlabelled)
+    if preset.credit_country is not None:
+        credit = credit.where(F.col("country") == preset.credit_country)
     due = next_due_dates(credit, prediction_month(cutoff))
     return latest.join(due, "customer_id", "left")
 

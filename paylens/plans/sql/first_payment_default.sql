@@ -4,7 +4,7 @@ WITH v AS (
 ), cc AS (
   SELECT * REPLACE (CASE WHEN isnan(days_late) THEN NULL ELSE days_late END AS days_late),
          CAST(date_trunc('month', expected_date) AS DATE) AS month
-  FROM v WHERE rn = 1 AND customer_id IS NOT NULL
+  FROM v WHERE rn = 1 AND customer_id IS NOT NULL AND expected_date + 30 <= CAST(sync_timestamp AS DATE)
 ), acc AS (
   SELECT DISTINCT account_id, CAST(date_trunc('month', account_created_at) AS DATE) AS cohort, company_region AS region FROM loan_accounts
 )

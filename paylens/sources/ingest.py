@@ -28,12 +28,12 @@ def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def drop_all_null_columns(df: DataFrame) -> DataFrame:
-    """Remove columns that hold no value in any row.
+    """Remove columns that hold no value in any row; a table without rows keeps all.
 
     One aggregate of non-NULL counts decides; its single result row is the
     only thing collected."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first().asDict()
-    return df.select(*[c for c in df.columns if counts[c] > 0])
+    n, *counts = df.agg(F.count(F.lit(1)), *[F.count(F.col(c)) for c in df.columns]).first()
+    return df.select(*[c for c, filled in zip(df.columns, counts) if filled or not n])
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,20 @@ def credit_quarantine(table: DataFrame) -> DataFrame:
     return conform_current(table).where(F.col("customer_id").isNull()).select(*CURRENT_CREDIT_COLUMNS)
 
 
+def read_credit_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions without an owner, as of the last run of the credit stream in ``root``."""
+    runs = spark.read.parquet(f"{root}/quarantine")
+    return runs.join(runs.agg(F.max("run").alias("run")), "run").drop("run")
+
+
 def stream_credit_upsert(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Keep the current credit table up to date from the credit feed."""
+    """Keep the current credit table up to date from the credit feed. Current
+    versions without an owner are written to a quarantine table on each run."""
     updates = credit_updates(_source(spark, data_dir, "credit_history", CREDIT_HISTORY, max_files))
     s = KeyedStream(root or _root(spark, "credit", data_dir, updates), ["schedule_id"])
     s.run(updates)
+    run = s.read(spark, credit_quarantine).withColumn("run", F.lit(time.time_ns()))
+    run.write.mode("append").parquet(f"{s.root}/quarantine")
     return s.read(spark, finish_credit)
 
 

@@ -57,6 +57,12 @@ def path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), *parts)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder, in any store that Spark can reach."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -84,18 +84,3 @@ def test_approximate_auc_within_one_percent(spark, odd_dir):
             assert a["auc"] is None
         else:
             assert abs(a["auc"] - e["auc"]) <= 0.01 * e["auc"]
-
-
-def test_small_chunks_give_the_same_features(spark, odd_dir):
-    from paylens.operators.research import research_panel
-
-    credit = credit_table(read_source(spark, odd_dir, "credit_history"))
-    accounts = latest_account(read_source(spark, odd_dir, "loan_accounts"))
-    payments = read_source(spark, odd_dir, "monthly_payments")
-    hist = customer_history(accounts, credit, payments, dt.date(2026, 3, 1)).cache()
-    assert hist.groupBy("customer_id").count().where(F.col("count") > 20).count() > 0
-    whole = feature_panel(hist)
-    split = feature_panel(hist, chunk_rows=8)
-    assert _same(whole, split)
-    usage = hist.withColumn("mean_energy", F.col("seq") * 0.5).withColumn("inactive_days", F.col("seq") % 3 * 1.0)
-    assert _same(research_panel(usage), research_panel(usage, chunk_rows=9))

@@ -80,3 +80,33 @@ def test_deciles_share_bins_for_equal_scores(spark, scored):
     d = ev.risk_deciles(df).toPandas()
     assert d.groupby("score").risk_decile.nunique().max() == 1
     assert d.risk_decile.between(1, 10).all()
+
+
+def test_quantile_positions_are_exact(spark):
+    df = spark.range(91).select(F.col("id").cast("double").alias("score"), F.lit("test").alias("dataset"), F.lit(0).alias("label"))
+    assert exact_quantiles(df, "score", ev.DECILE_PROBS, n_buckets=5) == [9.0 * k for k in range(1, 10)]
+    deciles = {r["score"]: r["risk_decile"] for r in ev.risk_deciles(df).collect()}
+    assert deciles[63.0] == 7 and deciles[64.0] == 8
+
+
+def test_empty_input_and_one_bucket(spark, scored):
+    _, df = scored
+    assert not exact_quantiles(df.limit(0), "score", [0.5])
+    assert ev.cumulative_gains(df.limit(0)).count() == 0
+    assert ev.roc_auc(df.limit(0)).count() == 0
+    one = cumulative_by_value(df, "score", {"n": F.lit(1).cast("bigint")}, n_buckets=1)
+    assert one.table.agg(F.max("cum_n")).first()[0] == df.count()
+
+
+def test_null_group_keeps_its_rows(spark, scored):
+    _, df = scored
+    part = df.withColumn("dataset", F.when(F.col("dataset") != "train", F.col("dataset")))
+    cum = cumulative_by_value(part, "score", {"n": F.lit(1).cast("bigint")}, group=("dataset",))
+    assert cum.table.agg(F.sum("n")).first()[0] == df.count()
+
+
+def test_auc_of_billions_of_pairs(spark):
+    n = 4_000_000_000
+    counts = spark.createDataFrame([("test", 0.1, 0, n, n), ("test", 0.9, n, 0, n)], "dataset string, score double, pos long, neg long, cum_neg long")
+    rows = spark.createDataFrame([("test", 1, 0.9)], "dataset string, label int, score double")
+    assert ev._auc_rows(rows, ev._auc_from_counts(counts, "dataset"), "dataset").first()["auc"] == 1.0

@@ -46,6 +46,9 @@ def test_credit_upsert_survives_restart_and_batch_sizes(spark, odd_dir):
     assert got == want
     again = _sorted(feeds.stream_credit_upsert(spark, partial, root=root, max_files=2))
     assert again == want
+    newest = read_source(spark, odd_dir, "credit_history").groupBy("schedule_id").agg(F.max_by(F.struct("customer_id"), "sync_timestamp")["customer_id"].alias("owner"))
+    ownerless = {r[0] for r in newest.where("owner is null").select("schedule_id").collect()}
+    assert ownerless and {r["schedule_id"] for r in feeds.read_credit_quarantine(spark, root).collect()} == ownerless
 
 
 def test_payment_totals_count_each_payment_once(spark, odd_dir):
