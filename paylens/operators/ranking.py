@@ -8,7 +8,8 @@ the bucket totals - a table bounded by the bucket count, not by the data - give
 every bucket its starting offset. The running total inside a bucket is then an
 ordinary window partitioned by bucket.
 
-Only the bucket boundaries and a few selected ranks reach the Spark driver.
+Only the bucket boundaries, one total per bucket and a few selected ranks reach
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -83,14 +84,21 @@ def cumulative_by_value(
     def order(c: str) -> Column:
         return F.col(c).desc() if descending else F.col(c).asc()
 
-    # One row per group and bucket, so this window stays small whatever the data.
-    before = Window.partitionBy(*group).orderBy(order("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(m).alias(m) for m in names])
-    offsets = per_bucket.select(
-        *[F.col(g).alias(f"_g_{g}") for g in group],
-        F.col("_bucket").alias("_b"),
-        *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_off_{m}") for m in names],
-    )
+    if group:  # one row per group and bucket
+        before = Window.partitionBy(*group).orderBy(order("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            *[F.col(g).alias(f"_g_{g}") for g in group],
+            F.col("_bucket").alias("_b"),
+            *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_off_{m}") for m in names],
+        )
+    else:  # one row per bucket: no group to partition a window by, and few enough to add up on the driver
+        run, rows = [0] * len(names), []
+        for r in per_bucket.orderBy(order("_bucket")).collect():
+            rows.append((r["_bucket"], *run))
+            run = [x + (r[m] or 0) for x, m in zip(run, names)]
+        kinds = ", ".join(f"_off_{m} {per_bucket.schema[m].dataType.simpleString()}" for m in names)
+        offsets = df.sparkSession.createDataFrame(rows, f"_b int, {kinds}")
     same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group], F.col("_bucket") == F.col("_b"))
     inside = Window.partitionBy(*group, "_bucket").orderBy(order(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     table = bucketed.join(offsets, same).select(
