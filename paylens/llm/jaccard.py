@@ -75,7 +75,7 @@ def _profiles(size: int, percent: int, common: np.ndarray):
                 for own in shingle_sets(part.column("text"), size):
                     sizes.append(len(own))
                     marks.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                    need = len(own) - -(-len(own) * percent // 100) + 1 + len(own) * SPARE // 100 if len(own) else 0
+                    need = int(looked_at(np.int64(len(own)), percent))
                     if len(common) and need:
                         at = np.minimum(np.searchsorted(common, own), len(common) - 1)
                         wide = common[at] == own
@@ -114,17 +114,25 @@ def most_shared(maps: np.ndarray, n: np.ndarray, k: int, rest: np.ndarray) -> np
     return np.minimum(n[k] - alone, n[rest] - other)
 
 
+def looked_at(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's ``n`` shingles are compared first."""
+    return np.minimum(n, n - -(-n * percent // 100) + 1 + n * SPARE // 100)
+
+
 def with_partner(sizes: np.ndarray, sides: np.ndarray, known: np.ndarray, keys: list[np.ndarray], percent: int) -> np.ndarray:
     """Whether each set of a tile could be similar to one of another ``known`` component, judged by the
     first shingles they share."""
     order = np.argsort(sizes, kind="stable")
     sizes, sides, known, keys = sizes[order], sides[order], known[order], [keys[k] for k in order]
     n, maps, found = np.array([len(s) for s in keys]), bitmaps(keys), np.zeros(len(keys), dtype=bool)
+    unseen = sizes - looked_at(sizes, percent)
     for k in range(len(keys) - 1):
         rest = np.arange(k + 1, int(np.searchsorted(sizes, sizes[k] * 100 // percent, side="right")))
         rest = rest[((sides[rest] != sides[k]) | (sides[rest] == 2)) & (known[rest] != known[k])]
         if len(rest):
-            rest = rest[most_shared(maps, n, k, rest) >= np.maximum(1, sizes[rest] * SPARE // 100)]
+            # Beyond the first shingles of both, only what one of the sets has left can be shared.
+            most = most_shared(maps, n, k, rest) + np.maximum(unseen[k], unseen[rest])
+            rest = rest[(100 + percent) * most >= percent * (sizes[k] + sizes[rest])]
             found[rest] = True
             found[k] |= len(rest) > 0
     out = np.empty_like(found)
