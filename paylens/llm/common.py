@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from paylens import workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of staged tables that ``discard`` may delete
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -19,11 +22,24 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
     Spark deletes the shuffle files of a finished write when the driver collects its garbage, which may
     take half an hour. Asking for that here keeps a job of many steps from filling the executors' disks."""
-    out = workspace.stage(df, label)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark = df.sparkSession
+    folder = workspace.path(spark, "stages", spark.sparkContext.applicationId, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    out = spark.read.schema(df.schema).parquet(folder)
+    _FOLDERS[out] = folder
+    spark.sparkContext._jvm.System.gc()
     return out
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by ``staged`` in this session that nothing will read again: all that was derived
+    from them must have been staged itself."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def mapped(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package made importable in the Python workers."""
     workspace.ship_package(df.sparkSession)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.common import staged
+from paylens.llm.common import discard, staged
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
@@ -36,4 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
         before = mark
-        edges = staged(_stars(_stars(edges, larger=True), larger=False), "edges")
+        closer = staged(_stars(_stars(edges, larger=True), larger=False), "edges")
+        discard(edges)
+        edges = closer

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.common import mapped, row_groups, staged
+from paylens.llm.common import discard, mapped, row_groups, staged
 from paylens.llm.components import connected_components
 from paylens.llm.words import mixed, powers, small_parts, split_words, windows
 
@@ -207,7 +207,9 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
     )
     tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long, known long"), "tiles")
     texts = tiles.join(docs, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
-    return staged(mapped(texts, _compare(size, percent), "a long, b long"), "links")
+    links = staged(mapped(texts, _compare(size, percent), "a long, b long"), "links")
+    discard(tiles)
+    return links
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -221,29 +223,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     counts = mapped(docs.select("text"), _frequent(size), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     # At most (mean set size / WIDESPREAD) shingles can pass, whatever the number of documents.
     common = np.array([r[0] for r in counts.filter(F.col("n") >= WIDESPREAD * docs.count()).collect()], dtype=np.int64)
-    profile = staged(
+    keyed = staged(
         mapped(
             docs,
             _profiles(size, percent, np.sort(common.view(np.uint64))),
             "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>",
         ),
-        "shingle-profiles",
+        "shingle-keys",
     )
+    profile = staged(keyed.drop("keys"), "shingle-profiles")
     classes = profile.filter("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("first"))
-    firsts = profile.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", "keys")
-    keys = staged(firsts, "shingle-classes").withColumn("key", F.explode("keys")).drop("keys")
+    firsts = staged(keyed.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", "keys"), "shingle-classes")
+    discard(keyed)
+    keys = firsts.withColumn("key", F.explode("keys")).drop("keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
+    shared = staged(shared.drop("last"), "shared-shingles")
     members = (
-        keys.join(staged(shared.drop("last"), "shared-shingles"), "key").groupBy("doc_id", "n_shingles")
+        keys.join(shared, "key").groupBy("doc_id", "n_shingles")
         .agg(F.collect_list("key").alias("keys"), F.collect_set("leader").alias("leaders"))
         .filter(F.size("keys") >= F.floor(F.col("n_shingles") * SPARE / 100))
     )
-
     members = staged(members, "shingle-groups")
+    discard(firsts, shared)
     links = _links(docs, members.select("*", F.array_min("leaders").alias("leader"), F.col("doc_id").alias("known")), size, percent)
     found = connected_components(links)
     known = members.join(found, F.col("doc_id") == F.col("id"), "left").withColumn("known", F.coalesce("component", "doc_id"))
     links = links.unionByName(_links(docs, known.withColumn("leader", F.explode("leaders")), size, percent))
+    discard(members)
     groups = connected_components(links)
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component"))
     return profile.join(named, ["mark_a", "mark_b"], "left").select(
