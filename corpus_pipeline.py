@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens import workspace
 from paylens.llm import benchmark, jaccard, mixing, quality, sharding
-from paylens.llm.common import staged
+from paylens.llm.common import discard, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training shards from the documents table in ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{data_dir}/documents.parquet"), []
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(*before)
+        before = [docs]
     return docs
