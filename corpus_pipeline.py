@@ -13,26 +13,26 @@ from pyspark.sql import functions as F
 
 from paylens import workspace
 from paylens.llm import benchmark, jaccard, mixing, quality, sharding
-from paylens.llm.common import discard, staged
+from paylens.llm.common import discard, staged, stored_ids
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labelled ones, rejects."""
     rows = staged(quality.describe(docs), "text-statistics")
     model = quality.fit_discriminant(rows.join(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality"), "doc_id"))
-    rejected = rows.filter(quality.score(model) < 0.5).select("doc_id")
+    rejected = stored_ids(rows.filter(quality.score(model) < 0.5), "rejected-documents")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares at least 80 % of its five-word shingles."""
-    later = jaccard.near_duplicates(docs, size=5, percent=80).filter("component_id < doc_id").select("doc_id")
+    later = stored_ids(jaccard.near_duplicates(docs, size=5, percent=80).filter("component_id < doc_id"), "near-copies")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
-    leaks = benchmark.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
+    leaks = stored_ids(benchmark.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "leaking-documents")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Bring sources to their target weights; a document that the mix uses twice has two rows."""
     sizes = staged(mixing.word_counts(docs.select("doc_id", "text", "source")).drop("text"), "word-counts")
     taken = mixing.mix(sizes.withColumn("sources", F.array("source"))).select("doc_id", "copies_taken")
+    taken = staged(taken.filter("copies_taken > 0"), "documents-taken")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies_taken")))
-    return docs.join(taken.filter("copies_taken > 0"), "doc_id").withColumn("copy", copies).select(docs.columns)
+    return docs.join(taken, "doc_id").withColumn("copy", copies).select(docs.columns)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

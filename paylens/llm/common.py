@@ -40,6 +40,12 @@ def discard(*tables: DataFrame) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def stored_ids(df: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
+    """Distinct values of ``key`` as a table of their own. Spark knows its size before it plans a join, so
+    it broadcasts a short list and leaves the texts where they are; a long one is shuffled."""
+    return staged(df.select(key).distinct(), label)
+
+
 def mapped(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package made importable in the Python workers."""
     workspace.ship_package(df.sparkSession)

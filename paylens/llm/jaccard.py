@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.common import discard, mapped, row_groups, staged
+from paylens.llm.common import discard, mapped, row_groups, staged, stored_ids
 from paylens.llm.components import connected_components
 from paylens.llm.words import mixed, powers, small_parts, split_words, windows
 
@@ -206,9 +206,10 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
         .repartition(*TILE).sortWithinPartitions(*TILE)
     )
     tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long, known long"), "tiles")
-    texts = tiles.join(docs, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
+    wanted = stored_ids(tiles, "tile-members")
+    texts = docs.join(wanted, "doc_id", "left_semi").join(tiles, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
     links = staged(mapped(texts, _compare(size, percent), "a long, b long"), "links")
-    discard(tiles)
+    discard(tiles, wanted)
     return links
 
 
@@ -233,8 +234,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     profile = staged(keyed.drop("keys"), "shingle-profiles")
     classes = profile.filter("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("first"))
-    firsts = staged(keyed.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", "n_shingles", "keys"), "shingle-classes")
-    discard(keyed)
+    compared = stored_ids(classes.select(F.col("first").alias("doc_id")), "compared-documents")
+    firsts = staged(keyed.join(compared, "doc_id", "left_semi").select("doc_id", "n_shingles", "keys"), "shingle-classes")
+    discard(keyed, compared)
     keys = firsts.withColumn("key", F.explode("keys")).drop("keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
     shared = staged(shared.drop("last"), "shared-shingles")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.common import discard, mapped, staged
+from paylens.llm.common import discard, mapped, staged, stored_ids
 from paylens.llm.words import small_parts, split_words, windows
 
 GROUP = 8  # words in the groups that anchors are chosen from
@@ -117,18 +117,21 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> tuple[DataFrame, DataFram
     anchored = staged(mapped(docs, _profiles(size), "doc_id long, n_words long, print binary, anchors array<long>"), "passage-anchors")
     profile = staged(anchored.drop("anchors"), "passage-profiles")
     classes = profile.filter(F.col("n_words") >= size).groupBy("print").agg(F.min("doc_id").alias("first"))
-    anchors = anchored.join(classes, F.col("doc_id") == F.col("first"), "left_semi").select("doc_id", F.explode("anchors").alias("anchor"))
+    compared = stored_ids(classes.select(F.col("first").alias("doc_id")), "compared-documents")
+    anchors = anchored.join(compared, "doc_id", "left_semi").select("doc_id", F.explode("anchors").alias("anchor"))
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     shared = staged(anchors.join(common.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")), "shared-anchors")
-    discard(anchored)
-    sent = staged(mapped(docs.join(shared, "doc_id"), _windows(size), "window long, doc_id long, at int"), "passage-windows")
-    discard(shared)
+    discard(anchored, compared)
+    sharing = stored_ids(shared, "sharing-documents")
+    sent = staged(mapped(docs.join(sharing, "doc_id", "left_semi").join(shared, "doc_id"), _windows(size), "window long, doc_id long, at int"), "passage-windows")
+    discard(shared, sharing)
     index = sent.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     index = staged(index.drop("high"), "passage-index")
     copied = sent.join(index, "window").filter("doc_id > low")
     copied = staged(copied.groupBy("doc_id").agg(F.collect_list("at").alias("starts")), "copied-passages")
     discard(sent, index)
-    changed = mapped(docs.join(copied, "doc_id"), _cut(size), "doc_id long, n_removed long, kept string")
+    copying = stored_ids(copied, "copying-documents")
+    changed = mapped(docs.join(copying, "doc_id", "left_semi").join(copied, "doc_id"), _cut(size), "doc_id long, n_removed long, kept string")
     counts = profile.join(classes, "print", "left").select("doc_id", "n_words", "print", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("whole_copy"))
     return counts, changed
 
