@@ -215,3 +215,9 @@ def eligible(chosen: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     if preset.eligible_statuses is not None:
         out = out.where(F.col("current_account_status").isin(*preset.eligible_statuses))
     return out
+
+
+def last_rows(history: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` history rows of each customer, numbered from the newest by ``recency``."""
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("seq"))
+    return history.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start, safe_ratio
@@ -115,3 +115,32 @@ def vintage_delinquency(credit: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("cohort", "payment_sequence")
         .agg(n.alias("due_rows"), par.alias("par30_rows"), safe_ratio(par, n).alias("par30_rate"))
     )
+
+
+def allocate_unmatched_payments(payments: DataFrame, credit: DataFrame) -> DataFrame:
+    """Payments that name no instalment, assigned to their account's open instalments, oldest first.
+
+    Payments and open amounts each become stretches of one running total per account; where two
+    stretches overlap, that payment settles that instalment. An endless last stretch without an
+    instalment takes what is left over. Sums are decimals, so no sliver of a unit is ever allocated."""
+    money = "decimal(28,6)"
+    paid = payments.where("schedule_id is not null").groupBy("schedule_id").agg(F.sum(F.col("amount_paid").cast(money)).alias("paid"))
+    unmatched = payments.where("schedule_id is null and amount_paid > 0").select(
+        "payment_id", "account_id", "paid_date", F.col("amount_paid").cast(money).alias("amount")
+    )
+    left = F.col("expected_amount").cast(money) - F.coalesce("paid", F.lit(0))
+    open_ = credit.join(paid, "schedule_id", "left").select("account_id", "schedule_id", "expected_date", left.cast(money).alias("open")).where("open > 0")
+    endless = unmatched.select("account_id").distinct().selectExpr(
+        "account_id", "cast(null as bigint) schedule_id", "cast(null as date) expected_date", f"cast(1e18 as {money}) open"
+    )
+    by_account = Window.partitionBy("account_id")
+    in_turn = by_account.orderBy(F.col("expected_date").asc_nulls_last(), "schedule_id").rowsBetween(Window.unboundedPreceding, 0)
+    as_paid = by_account.orderBy("paid_date", "payment_id").rowsBetween(Window.unboundedPreceding, 0)
+    owed = open_.unionByName(endless).select("account_id", "schedule_id", "open", F.sum("open").over(in_turn).alias("owed_to"))
+    given = unmatched.select("account_id", "payment_id", "amount", F.sum("amount").over(as_paid).alias("paid_to"))
+    share = F.least("paid_to", "owed_to") - F.greatest(F.col("paid_to") - F.col("amount"), F.col("owed_to") - F.col("open"))
+    return (
+        given.join(owed, "account_id")
+        .select("payment_id", "schedule_id", "account_id", share.cast("double").alias("allocated_amount"))
+        .where("allocated_amount > 0")
+    )

@@ -165,3 +165,30 @@ def arrears_aging(credit: DataFrame, as_of: str | None = None) -> DataFrame:
     # The aged table has at most five rows per country, so this window is small.
     country_total = F.sum("arrears").over(Window.partitionBy("country"))
     return aged.withColumn("arrears_share", safe_ratio(F.col("arrears"), country_total))
+
+
+def cure_rates(credit: DataFrame, threshold: float = 30, months: int = 3) -> DataFrame:
+    """Share of accounts late in a month that are current again within their next ``months`` due months.
+
+    An account is late in a month when any instalment due then is ``threshold`` or more days late, and
+    current when all are paid in full and on time. Accounts with fewer later due months are too recent to
+    judge. The windows run over one account's months, which its payment plan bounds."""
+    settled = (F.col("days_late") < 1) & (F.col("final_amount_paid") >= F.col("expected_amount"))
+    monthly = credit.where(F.col("is_due") == 1).groupBy("account_id", month_start("expected_date").alias("month")).agg(
+        F.min("country").alias("country"),
+        F.max(F.coalesce(F.col("days_late") >= threshold, F.lit(False))).alias("late"),
+        F.min(F.coalesce(settled, F.lit(False))).alias("current"),
+    )
+    account = Window.partitionBy("account_id")
+    later = account.orderBy("month")
+    judged = monthly.select(
+        "month",
+        "late",
+        F.min("country").over(account).alias("country"),
+        F.lead("month", months).over(later).isNotNull().alias("old_enough"),
+        F.max("current").over(later.rowsBetween(1, months)).alias("cured"),
+    ).where("late and old_enough")
+    n, cured = F.count(F.lit(1)), F.count_if("cured")
+    return judged.groupBy("country", "month").agg(
+        n.alias("late_accounts"), cured.alias("cured_accounts"), safe_ratio(cured, n).alias("cure_rate")
+    )

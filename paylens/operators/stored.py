@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .history import last_rows
 
-def latest_stored_segment(log: DataFrame, customer_ids: DataFrame | list[int] | None = None) -> DataFrame:
+
+def latest_stored_segment(
+    log: DataFrame, customer_ids: DataFrame | list[int] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Latest stored prediction per customer: greatest prediction month, reruns
     of one month resolved by the latest ``created_at``.
 
     ``customer_ids`` (a list or a one-column DataFrame of ids) limits the
-    lookup; the filter is applied before the aggregation."""
+    lookup; the filter is applied before the aggregation. ``extra`` names further
+    columns to take from the same row."""
     if isinstance(customer_ids, list):
         log = log.where(F.col("customer_id").isin(customer_ids))
     elif customer_ids is not None:
         log = log.join(customer_ids.select("customer_id"), "customer_id", "left_semi")
-    cols = ["prediction_month", "created_at", "par30_probability", "risk_segment", "action"]
+    cols = ["prediction_month", "created_at", "par30_probability", "risk_segment", "action", *extra]
     best = log.groupBy("customer_id").agg(F.max(F.struct(*cols)).alias("_p"))
     return best.select(
         "customer_id",
@@ -25,6 +30,7 @@ def latest_stored_segment(log: DataFrame, customer_ids: DataFrame | list[int] |
         "_p.risk_segment",
         "_p.action",
         "_p.created_at",
+        *(f"_p.{c}" for c in extra),
     )
 
 
@@ -52,3 +58,19 @@ def segment_migration(log: DataFrame) -> DataFrame:
         .groupBy("prediction_month", "from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+def collections_call_sheet(log: DataFrame, history: DataFrame, rows: int = 5) -> DataFrame:
+    """Customers whose latest stored tier is Medium or High, each with the last ``rows`` rows of its
+    repayment history (recency 1 is the newest). A customer without history has one row, recency 0."""
+    flagged = latest_stored_segment(log, extra=("phone_number", "expected_date")).where(F.col("risk_segment").isin("Medium", "High"))
+    flagged = flagged.select("customer_id", "phone_number", "risk_segment", "action", F.col("expected_date").alias("next_due_date"))
+    recent = last_rows(history, rows).select(
+        "customer_id", "recency", "expected_date", "expected_amount", "final_amount_paid", "days_late"
+    )
+    return flagged.join(recent, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("recency", F.lit(0)).alias("recency"),
+        *flagged.columns[1:],
+        *recent.columns[2:],
+    )

@@ -80,3 +80,29 @@ def monthly_telemetry_totals(clean_telemetry: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_time_interval_mins"), F.lit(0)).cast("bigint").alias("total_time_interval_mins"),
         F.coalesce(F.sum("total_energy_consumption_kwh"), F.lit(0.0)).alias("total_energy_consumption_kwh"),
     )
+
+
+def device_usage_profile(in_service: DataFrame) -> DataFrame:
+    """Usage share, normalised usage time, inactive days and energy of each customer and account over the
+    whole span of its usage months; customers never repossessed have a NULL account."""
+    r = in_service.groupBy("customer_id", "account_id").agg(
+        F.min("device_timestamp_month").alias("first_month"),
+        F.max("device_timestamp_month").alias("last_month"),
+        F.sum("days_with_data").alias("d"),
+        F.sum("total_time_interval_mins").alias("m"),
+        F.stddev_samp("days_with_data").alias("s"),
+        F.avg("total_energy_consumption_kwh").alias("e"),
+    )
+    span = F.datediff("last_month", "first_month")
+    days, minutes = F.greatest(span, F.lit(1)), F.greatest(span * 1440, F.lit(1))
+    return r.select(
+        "customer_id",
+        "account_id",
+        "first_month",
+        "last_month",
+        round_half_even(F.col("d") / days).alias("pct_times_used"),
+        round_half_even(F.col("m") / minutes).alias("normalized_time_usage"),
+        round_half_even((days - F.col("d")).cast("double")).alias("inactive_days"),
+        round_half_even("s").alias("std_dayswithdata"),
+        round_half_even("e").alias("mean_energy"),
+    )

@@ -90,3 +90,15 @@ def arrears_aging(spark: SparkSession, data_dir: str, as_of: str | None = None)
     """Unpaid amount of due instalments per country and lateness bucket."""
     cols = ("account_id", "country", "is_due", "expected_date", "expected_amount", "final_amount_paid", "days_late")
     return pf.arrears_aging(credit_now(spark, data_dir, cols), as_of)
+
+
+def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late accounts that are current again within three due months, per country and month."""
+    cols = ("account_id", "country", "is_due", "expected_date", "expected_amount", "final_amount_paid", "days_late")
+    return pf.cure_rates(credit_now(spark, data_dir, cols))
+
+
+def allocate_unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without an instalment, assigned to open instalments, oldest first."""
+    cols = ("schedule_id", "account_id", "expected_date", "expected_amount")
+    return lg.allocate_unmatched_payments(raw(spark, data_dir, "installment_payments"), credit_now(spark, data_dir, cols))

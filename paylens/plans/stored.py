@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import stored as st
-from .common import raw
+from .common import history_for, raw
 
 
 def latest_stored_segment(spark: SparkSession, data_dir: str, customer_ids: list[int] | None = None) -> DataFrame:
@@ -16,3 +16,8 @@ def latest_stored_segment(spark: SparkSession, data_dir: str, customer_ids: list
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month movement between stored tiers."""
     return st.segment_migration(raw(spark, data_dir, "prediction_log"))
+
+
+def collections_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers stored as Medium or High risk, with phone, action and last five instalments."""
+    return st.collections_call_sheet(raw(spark, data_dir, "prediction_log"), history_for(spark, data_dir))

@@ -40,3 +40,8 @@ def telemetry_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_telemetry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with data, minutes and energy per customer and month."""
     return tm.monthly_telemetry_totals(_clean_telemetry(spark, data_dir))
+
+
+def device_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device usage of each customer over its whole observed span."""
+    return tm.device_usage_profile(telemetry_in_service(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import payment_ratio
 from paylens.operators import portfolio as pf
+from paylens.operators.ledger import allocate_unmatched_payments
 from paylens.plans import model
 from paylens.sources.ingest import drop_all_null_columns
 
@@ -60,3 +61,30 @@ def test_damaged_model_is_reported_and_left_alone(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception):
         model.saved_model(spark, "unused")
     assert [p.name for p in broken.iterdir()] == ["note.txt"]
+
+
+def test_cured_accounts(spark):
+    """Three accounts late in January: one catches up in April, one in May, one has only two later months."""
+    month = lambda m: dt.date(2025, m, 10)
+    late = {1: [40, 35, 31, 0, 0], 2: [40, 40, 40, 40, 0], 3: [40, 0, 0]}
+    rows = [(a, "kenya" if m else None, 1.0, month(m + 1), 10.0, 10.0, float(d)) for a, days in late.items() for m, d in enumerate(days)]
+    credit = spark.createDataFrame(
+        rows, "account_id long, country string, is_due double, expected_date date, expected_amount double, final_amount_paid double, days_late double"
+    )
+    found = {r["month"].month: (r["country"], r["late_accounts"], r["cured_accounts"]) for r in pf.cure_rates(credit).collect()}
+    assert found == {1: ("kenya", 2, 1), 2: ("kenya", 2, 2)}
+
+
+def test_unmatched_payments_fill_oldest_instalments(spark):
+    """Instalments of 10 with 4 already paid on the first: 13 unmatched units fill it, then 7 of the next."""
+    credit = spark.createDataFrame(
+        [(1, 9, dt.date(2025, 1, 1), 10.0), (2, 9, dt.date(2025, 2, 1), 10.0)],
+        "schedule_id long, account_id long, expected_date date, expected_amount double",
+    )
+    day = dt.date(2025, 3, 1)
+    payments = spark.createDataFrame(
+        [(1, 9, 1, 4.0, day), (2, 9, None, 13.0, day), (3, 9, None, 5.5, day), (4, 8, None, 2.0, day), (5, 9, None, None, day)],
+        "payment_id long, account_id long, schedule_id long, amount_paid double, paid_date date",
+    )
+    found = {(r[0], r[1]): r[3] for r in allocate_unmatched_payments(payments, credit).collect()}
+    assert found == {(2, 1): 6.0, (2, 2): 7.0, (3, 2): 3.0, (3, None): 2.5, (4, None): 2.0}
