@@ -23,6 +23,7 @@ from ..config import (
     RESEARCH,
     RESEARCH_FEATURES,
     SCRIPT,
+    SERVICE,
     Preset,
     prediction_month,
     scheduled_cutoff,
@@ -30,7 +31,7 @@ from ..config import (
 from ..modeling import gbt
 from ..operators import evaluation as ev
 from ..operators.accounts import eligible_customers, newest_account
-from ..operators.history import latest_as_of
+from ..operators.history import last_rows, latest_as_of
 from ..operators.quality import value_counts
 from ..operators.research import labelled_research_rows, research_panel, with_usage
 from ..operators.scoring import with_tiers
@@ -40,7 +41,7 @@ from ..workspace import data_key, exists, path, stage
 from .common import HISTORY_CREDIT, credit_now, history_for, raw
 from .evaluation import labelled_splits
 from .model import model_path, saved_model, train_and_save
-from .panel import features_as_of
+from .panel import features_as_of, scoring_panel
 from .telemetry import telemetry_in_service
 
 PREDICTION_COLUMNS = (
@@ -65,6 +66,12 @@ def export_root(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CU
     return path(spark, "exports", data_key(data_dir, cutoff))
 
 
+def _predictions(scored: DataFrame, month: dt.date) -> DataFrame:
+    """Scored rows in the columns of the prediction store."""
+    named = {"prediction_month": F.lit(month), "expected_date": F.col("next_due_date")}
+    return scored.withColumns(named).select(*PREDICTION_COLUMNS)
+
+
 def monthly_scoring_job(
     spark: SparkSession,
     data_dir: str,
@@ -82,22 +89,36 @@ def monthly_scoring_job(
     stores = store_root(spark, data_dir)
     write_feature_store(latest.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/features")
     scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", preset.low_cut, preset.high_cut)
-    preds = scored.select(
-        "customer_id",
-        "phone_number",
-        "account_type",
-        "current_account_status",
-        F.lit(month).alias("prediction_month"),
-        F.col("next_due_date").alias("expected_date"),
-        "par30_probability",
-        "risk_segment",
-        "action",
-    )
-    write_predictions(preds, f"{stores}/predictions")
+    write_predictions(_predictions(scored, month), f"{stores}/predictions")
     stored = spark.read.parquet(f"{stores}/predictions").where(F.col("prediction_month") == F.lit(month))
     return stored.select(*PREDICTION_COLUMNS)
 
 
+def deployed_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
+    """Each customer's score by the deployed service's rule, which takes the newest labelled history row,
+    beside the score of the newest row of all. The rule's features and predictions are written to stores
+    of their own; customers with a single history row have no labelled one and are not in them."""
+    model, _ = saved_model(spark, data_dir, params)
+    panel, due = scoring_panel(spark, data_dir, cutoff, SERVICE)
+    scored = with_tiers(gbt.positive_probability(model, last_rows(panel, 2)), "par30_probability", SERVICE.low_cut, SERVICE.high_cut)
+    scored = stage(scored, "deployed-scores")
+    deployed = scored.where("recency = 2")
+    stores = store_root(spark, data_dir)
+    write_feature_store(deployed.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/deployed_features")
+    month = prediction_month(cutoff)
+    write_predictions(_predictions(deployed.join(due, "customer_id", "left"), month), f"{stores}/deployed_predictions")
+    of = lambda column, recency: F.max(F.when(F.col("recency") == recency, F.col(column)))
+    names = {"month": "month", "probability": "par30_probability", "segment": "risk_segment"}
+    return scored.groupBy("customer_id").agg(
+        *(of(column, recency).alias(f"{rule}_{name}") for name, column in names.items() for rule, recency in (("deployed", 2), ("newest", 1)))
+    )
+
+
 def score_to_csv_job(
     spark: SparkSession,
     data_dir: str,

@@ -47,17 +47,17 @@ def next_due_date(spark: SparkSession, data_dir: str, month: dt.date = predictio
     return next_due_dates(credit_now(spark, data_dir, ("customer_id", "expected_date")), month)
 
 
-def features_as_of(
+def scoring_panel(
     spark: SparkSession,
     data_dir: str,
     cutoff: dt.date = DEFAULT_CUTOFF,
     preset: Preset = DEFAULT,
     customer_ids: DataFrame | None = None,
-) -> DataFrame:
-    """Latest feature row of every eligible customer, with the chosen account's
-    status, type and phone, the scored row's credit account type and the next
-    due date. ``customer_ids`` limits the job to those customers, applied to
-    the account snapshot before any history is built."""
+) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of every eligible customer's whole history, with the chosen
+    account's status, type and phone, and the next due date per customer.
+    ``customer_ids`` limits the job to those customers, applied to the account
+    snapshot before any history is built."""
     chosen = chosen_accounts(raw(spark, data_dir, "loan_accounts"), preset)
     if customer_ids is not None:
         chosen = chosen.join(customer_ids.select("customer_id").distinct(), "customer_id", "left_semi")
@@ -67,11 +67,21 @@ def features_as_of(
     history = history_for(
         spark, data_dir, cutoff, preset, chosen=chosen, credit=credit, extra=("account_type",), chosen_extra=carried
     )
-    latest = latest_rows(feature_panel(history, keep=("account_type", *carried)), preset.drop_unlabelled)
     if preset.credit_country is not None:
         credit = credit.where(F.col("country") == preset.credit_country)
-    due = next_due_dates(credit, prediction_month(cutoff))
-    return latest.join(due, "customer_id", "left")
+    return feature_panel(history, keep=("account_type", *carried)), next_due_dates(credit, prediction_month(cutoff))
+
+
+def features_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    preset: Preset = DEFAULT,
+    customer_ids: DataFrame | None = None,
+) -> DataFrame:
+    """The row of ``scoring_panel`` that ``preset`` scores for each customer, and the next due date."""
+    panel, due = scoring_panel(spark, data_dir, cutoff, preset, customer_ids)
+    return latest_rows(panel, preset.drop_unlabelled).join(due, "customer_id", "left")
 
 
 def risk_features_as_of(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:

@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.config import SERVICE
 from paylens.functions import risk_segment, suggested_action
 from paylens.modeling import gbt
 from paylens.plans import jobs
+from paylens.plans.panel import features_as_of
 
 SHORT = gbt.BoostingParams(rounds=8, min_rows_per_node=5)
 
@@ -55,3 +57,16 @@ def test_script_scoring_keeps_advance_and_current(spark, tiny_dir):
     assert set(r[0] for r in out.select("current_account_status").distinct().collect()) <= {"Advance", "Current"}
     csv = spark.read.option("header", True).csv(f"{jobs.export_root(spark, tiny_dir)}/script_predictions")
     assert csv.count() == out.count()
+
+
+def test_deployed_rule_scores_the_row_before_the_newest(spark, tiny_dir):
+    out = {r["customer_id"]: r for r in jobs.deployed_scoring_job(spark, tiny_dir, params=SHORT).collect()}
+    monthly = jobs.monthly_scoring_job(spark, tiny_dir, params=SHORT).collect()
+    assert {r["customer_id"] for r in monthly} == set(out)
+    assert all(out[r["customer_id"]]["newest_probability"] == pytest.approx(r["par30_probability"]) for r in monthly)
+    service = {r["customer_id"]: r["month"] for r in features_as_of(spark, tiny_dir, preset=SERVICE).collect()}
+    assert {c: r["deployed_month"] for c, r in out.items() if r["deployed_month"]} == service
+    stored = spark.read.parquet(f"{jobs.store_root(spark, tiny_dir)}/deployed_predictions")
+    assert {r["customer_id"]: r["par30_probability"] for r in stored.collect()} == {
+        c: r["deployed_probability"] for c, r in out.items() if r["deployed_month"]
+    }
