@@ -35,7 +35,7 @@ def anchored_windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray
     groups, from_ = windows(words, group)
     lowest = groups
     step, reach = 1, size - group + 1  # minimum of ``reach`` neighbours, by doubling
-    while step < reach:
+    while len(at) and step < reach:  # without a window there may be fewer groups than ``reach``
         move = min(step, reach - step)
         lowest = np.minimum(lowest[: len(lowest) - move], lowest[move:])
         step += move

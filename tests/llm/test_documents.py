@@ -81,6 +81,14 @@ def test_repeated_passages_equal_all_windows(docs, texts):
     assert got == want and any(n for _, n, _ in want.values())
 
 
+@pytest.mark.parametrize("n", [13, 20])
+def test_a_short_text_alone_in_its_partition_is_kept(spark, n):
+    text = " ".join(WORDS[:n])
+    alone = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+    got = repeats.kept_words(*repeats.remove_repeats(alone, 50)).collect()
+    assert [tuple(r) for r in got] == [(1, n, 0, hashlib.sha256(text.encode()).hexdigest())]
+
+
 def test_edit_distance_and_benchmark_search(spark, docs):
     rng = random.Random(5)
     item = " ".join(rng.choice(WORDS) for _ in range(30))
