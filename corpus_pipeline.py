@@ -1,14 +1,15 @@
 """From raw documents to shuffled training shards, one stored table per stage.
 
 ``run(spark, data_dir)`` applies the stages to the documents table. Each stage is a function of the
-session, the documents left by the stage before it and the folder of input tables.
+session, the documents left by the stage before it and the folder of input tables. Documents without an
+id are judged like others, and keep their null.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import workspace
@@ -16,33 +17,52 @@ from paylens.llm import benchmark, jaccard, mixing, quality, sharding
 from paylens.llm.common import discard, staged, stored_ids
 
 
+def known_id() -> Column:
+    """doc_id, or for a null one a number made from the text, above all that are given out."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)).alias("doc_id")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``known_id`` is not among the doc_id of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), known_id() == F.col("dropped_id"), "left_anti")
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per ``known_id``. Only rows whose id is repeated are moved."""
+    repeated = stored_ids(docs.groupBy(known_id()).count().filter("count > 1"), "repeated-documents")
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    again = docs.join(repeated.select(F.col("doc_id").alias("repeated_id")), known_id() == F.col("repeated_id"), "left_semi")
+    return without(docs, repeated).unionByName(staged(again.groupBy(known_id()).agg(row).select("row.*"), "rows-of-repeated"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labelled ones, rejects."""
-    rows = staged(quality.describe(docs), "text-statistics")
+    rows = staged(quality.describe(docs.withColumn("doc_id", known_id())), "text-statistics")
     model = quality.fit_discriminant(rows.join(spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality"), "doc_id"))
     rejected = stored_ids(rows.filter(quality.score(model) < 0.5), "rejected-documents")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, rejected)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares at least 80 % of its five-word shingles."""
-    later = stored_ids(jaccard.near_duplicates(docs, size=5, percent=80).filter("component_id < doc_id"), "near-copies")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row per document, and the first document of each group that shares at least 80 % of its
+    five-word shingles."""
+    docs = one_row_each(docs)
+    later = stored_ids(jaccard.near_duplicates(docs.select(known_id(), "text"), size=5, percent=80).filter("component_id < doc_id"), "near-copies")
+    return without(docs, later)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
-    leaks = stored_ids(benchmark.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = stored_ids(benchmark.find_benchmark_items(docs.select(known_id(), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet")), "leaking-documents")
+    return without(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring sources to their target weights; a document that the mix uses twice has two rows."""
-    sizes = staged(mixing.word_counts(docs.select("doc_id", "text", "source")).drop("text"), "word-counts")
-    taken = mixing.mix(sizes.withColumn("sources", F.array("source"))).select("doc_id", "copies_taken")
-    taken = staged(taken.filter("copies_taken > 0"), "documents-taken")
+    sized = mixing.word_counts(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", known_id()))
+    taken = mixing.mix(sized.withColumn("sources", F.array("source"))).filter("copies_taken > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies_taken")))
-    return docs.join(taken, "doc_id").withColumn("copy", copies).select(docs.columns)
+    return taken.withColumn("copy", copies).withColumn("doc_id", F.col("given_id")).select(docs.columns)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
