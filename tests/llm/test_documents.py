@@ -147,11 +147,25 @@ def test_shards_hold_every_row_once(spark, docs, texts, tmp_path):
     assert sharding.write_shards(docs.limit(0), str(tmp_path / "c")).count() == 0
 
 
-def test_flow_serves_overlapping_sources():
+def test_flow_serves_overlapping_sources(spark):
     # 100 words only in source 0, 100 in both, 0 only in source 1: source 1 must get the shared ones first.
     shares = mixing.route([100, 100], [[0], [0, 1]], [100, 100], copies=2)
     assert shares == [[(0, 100)], [(1, 100)]]
-    assert mixing.quotas({"b": 10, None: 100, "a": 100}, (5, 2, 1), 150, 2) == pytest.approx({"a": 130 * 5 / 6, "b": 20, None: 130 / 6})
+    sources = spark.createDataFrame([("=b", 10), ("", 100), ("=a", 100)], "source string, size long")
+    goals = {r["source"]: r["target"] for r in mixing.quotas(sources, (5, 2, 1), 150, 2).collect()}
+    assert goals == pytest.approx({"=a": 130 * 5 / 6, "=b": 20, "": 130 / 6})
+
+
+def test_mix_of_many_sources_and_sets(spark):
+    hosts = [(k, 10, [f"host{k // 2}"]) for k in range(12_000)]
+    overlapping = [(12_000 + k, 10, [f"topic{b}" for b in range(13) if k >> b & 1]) for k in range(1, 1 << 13)]
+    sized = spark.createDataFrame(hosts + overlapping, "doc_id long, size long, sources array<string>")
+    rows = mixing.mix(sized, weights=(1,), total=1.0).collect()
+    assert len(rows) == len(hosts) + len(overlapping)
+    words = sum(r["size"] * r["copies_taken"] for r in rows)
+    goals = {s: t["target"] for r in rows for s, t in r["targets"].items()}
+    assert len(goals) == 6013 and sum(goals.values()) == pytest.approx(10 * len(rows))
+    assert 0 < words <= sum(goals.values()) + len(goals)
 
 
 def test_mix_meets_its_targets(spark):
