@@ -1,9 +1,10 @@
 """Find personal data in texts: strict formats, and boosted trees for what nearly has one.
 
 Generators with high recall propose spans that may be an address, a number or both. Strict formats decide
-some of them; these teach gradient-boosted trees how such spans look and what stands around them, without
-the check digits and markers that the formats rest on. Spans that score above a threshold, calibrated for
-precision on documents kept from training, are added to those of the strict formats.
+some of them, and failed checks rule out others; both teach gradient-boosted trees how such spans look and
+what stands around them, without the check digits and markers that the formats rest on. Undecided spans that
+score above a threshold are added to those of the strict formats. It is calibrated for precision on the
+decided spans of all documents kept from training.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9])+")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([.-])[01]?[0-9]\1[0-3]?[0-9](?![0-9])|[0-3]?[0-9]([.-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
 _AT = re.compile(r"@|[(\[]at[)\]]")
 FEATURES = ("kind", "length", "digits", "letters", "groups", "longest", "shortest", "dots", "dashes", "spaces", "brackets", "glued_before", "glued_after", "word_before")
 
@@ -82,6 +84,23 @@ def _candidates(text: str) -> Iterator[tuple[int, int, int]]:
             yield start, 0, end
 
 
+def ruled_out(text: str, start: int, kind: int, end: int) -> bool:
+    """Whether a span without a strict form cannot be of ``kind``: it fails a check that does not hang on how
+    the span is written, such as the check digit, or is part of a longer word or a date."""
+    span = text[start:end]
+    if kind == 0:
+        return "@" in span
+    if text[start - 1 : start].isalnum() or text[end : end + 1].isalnum():
+        return True
+    digits = digits_of(span)
+    if kind == 1:
+        parts = re.findall("[0-9]+", span)
+        return len(parts) != 4 or any(len(p) > 3 or int(p) > 255 for p in parts)
+    if kind == 2:
+        return len(digits) < 14 or not luhn(digits)
+    return len(digits) > 15 or text[start - 1 : start] == "+" or bool(_DATE.match(span))
+
+
 def _features(text: str, start: int, kind: int, end: int) -> list[float]:
     span = text[start:end]
     groups = [len(g) for g in re.split(r"[^0-9A-Za-z]+", span) if g] or [0]
@@ -108,14 +127,14 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while at < len(found) and found[at][2] <= a:
                     at += 1
                 over = [s for s in found[at : at + 4] if s[0] < b and s[2] > a]
-                mine.append({"start": a, "kind": k, "end": b, "strict": 2 if any(s[1] == k for s in over) else int(bool(over)), "features": _features(text, a, k, b)})
+                mine.append({"start": a, "kind": k, "end": b, "strict": 2 if any(s[1] == k for s in over) else int(bool(over) or ruled_out(text, a, k, b)), "features": _features(text, a, k, b)})
             guesses.append(mine)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(strict, pa.list_(kind)), pa.array(guesses, pa.list_(guess))], ["doc_id", "strict", "guesses"])
 
 
 def _scored(guesses: DataFrame, training: DataFrame) -> DataFrame:
-    """``guesses`` with the trees' probability; 0 if the training rows have one class only."""
-    training = training.withColumn("label", (F.col("guess.strict") == 2).cast("double"))
+    """``guesses`` with the trees' probability, learned from ``training`` rows that are decided; 0 if the training rows have one class only."""
+    training = training.filter("guess.strict > 0").withColumn("label", (F.col("guess.strict") == 2).cast("double"))
     parts = [F.col("guess.features")[k].alias(f) for k, f in enumerate(FEATURES)]
     if training.select("label").distinct().count() < 2:
         return guesses.withColumn("probability", F.lit(0.0))
@@ -146,7 +165,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     share = min(1.0, TRAINING_DOCS / max(1, found.count()))
     place: Column = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     scored = staged(_scored(guesses, guesses.filter(place < 0.8 * share)), "personal-data-scores")
-    judged = scored.filter((place >= 0.8 * share) & (place < share)).groupBy(F.col("guess.kind").alias("kind"), F.floor(F.col("probability") * 100).alias("bin"))
+    judged = scored.filter((place >= 0.8 * share) & (F.col("guess.strict") > 0)).groupBy(F.col("guess.kind").alias("kind"), F.floor(F.col("probability") * 100).alias("bin"))
     bins = judged.agg(F.count("*").alias("n"), F.sum((F.col("guess.strict") == 2).cast("int")).alias("right")).collect()
     passes = F.lit(False)
     for kind in range(len(KINDS)):

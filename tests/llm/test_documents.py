@@ -134,6 +134,21 @@ def test_personal_data_of_odd_rows(docs, texts):
     assert privacy.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_trees_add_phones_without_a_plus_sign(spark):
+    # Invented numbers; every tenth text has a phone number without a plus sign, and all have failed check digits.
+    rng = random.Random(4)
+    phone = lambda: f"1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    rows = []
+    for k in range(600):
+        parts = [f"+{phone()}" for _ in range(15)] + [str(rng.randint(10**15, 10**16 - 1)) for _ in range(15)] + [phone()] * (k % 10 == 0)
+        rng.shuffle(parts)
+        rows.append((k, " and ".join(parts)))
+    got = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: [rows[r["doc_id"]][1][s["start"] : s["end"]] for s in r["added"]] for r in got}
+    want = {k: re.findall(r"(?<!\+)\b1 \([0-9]+\) 555-[0-9]{4}", t) for k, t in rows}
+    assert found == want and sum(map(len, want.values())) == 60
+
+
 def test_shards_hold_every_row_once(spark, docs, texts, tmp_path):
     repeated = docs.unionByName(docs.filter("doc_id < 3")).unionByName(docs.filter("doc_id = 4").withColumn("doc_id", F.lit(None).cast("long")))
     out = sharding.write_shards(repeated, str(tmp_path / "a"), shards=7)
