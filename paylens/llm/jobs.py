@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import workspace
-from paylens.llm import benchmark, jaccard, language, mixing, privacy, quality, repeats, sharding, urls, vectors
+from paylens.llm import alignment, benchmark, jaccard, language, mixing, privacy, quality, repeats, sharding, urls, vectors
 from paylens.llm.common import held_out, staged
 
 URL_RULES = (
@@ -102,3 +103,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify_languages(docs, language.train_languages(docs.filter(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model meet in each document. ``tokenizers``: the
+    folder of their files, by default the one that TOKENIZER_DIR names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"), *files)[0]
