@@ -32,7 +32,6 @@ from tokenizers import Tokenizer
 from paylens.llm.common import mapped, staged
 from paylens.llm.words import small_parts
 
-BLOCK = 8 << 20  # bytes of text whose pairs are counted together
 TOGETHER = 4096  # words that are encoded as one string
 WORDS = 500_000  # words that a worker remembers, about
 PAIRS = 2_000_000  # pairs of tokens sorted at a time
@@ -214,13 +213,13 @@ def _count_block(model: Aligner, part: pa.RecordBatch) -> dict[str, object]:
     }
 
 
-def _count_blocks(byte_level: bytes, pieces: bytes):
+def _count_blocks(byte_level: bytes, pieces: bytes, size: int):
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(byte_level, pieces)
         for batch in batches:
-            for part in small_parts(batch, limit=BLOCK):
+            for part in small_parts(batch, limit=size):
                 row = _count_block(model, part)
                 block = row.pop("block")
                 values = [pa.array(row[c], kinds[t[6:-1]]) for c, t in _BLOCK.items() if c != "block"]
@@ -256,7 +255,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     return totals.join(most, "first_id").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
 
 
-def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> tuple[DataFrame, DataFrame]:
+def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
     """Align the byte-level BPE in the file ``byte_level`` (A) with the SentencePiece model ``pieces`` (B).
 
     Returns two tables. Documents: doc_id, tokens of each model, groups, links, links whose pair is the most
@@ -266,11 +265,11 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> tuple[Dat
     Every row of ``docs`` gives one row, repeated rows and null ids included; other columns are ignored. Texts
     that are null or empty, or that a model doesn't give back byte by byte, have no tokens. A document's texts
     are encoded whole, with a space before them and no special tokens. The two files lie on the driver, which
-    sends their few megabytes to the tasks."""
+    sends their few megabytes to the tasks. ``block``: bytes of text whose pairs are counted together."""
     files = Path(byte_level).read_bytes(), Path(pieces).read_bytes()
     schema = ", ".join(f"{c} {t}" for c, t in _BLOCK.items())
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = staged(mapped(docs, _count_blocks(*files), schema), "aligned-blocks")
+    blocks = staged(mapped(docs, _count_blocks(*files, block), schema), "aligned-blocks")
     pairs = staged(count_pairs(blocks), "counted-pairs")
     own = blocks.select("block", F.explode("pairs").alias("pair")).join(pairs, "pair").groupBy("block")
     sums = own.agg(F.sort_array(F.collect_list(F.struct("pair", "docs", "best"))).alias("p"))
