@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import workspace
-from paylens.llm import alignment, benchmark, jaccard, language, mixing, privacy, quality, repeats, sharding, urls, vectors
+from paylens.llm import alignment, benchmark, jaccard, language, mixing, privacy, quality, repeats, sharding, toxicity, urls, vectors
 from paylens.llm.common import held_out, staged
 
 URL_RULES = (
@@ -111,3 +111,12 @@ def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
     return alignment.align_tokenizers(_table(spark, data_dir, "documents"), *files)[0]
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~kept_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
