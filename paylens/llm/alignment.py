@@ -17,7 +17,6 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
@@ -32,9 +31,9 @@ from tokenizers import Tokenizer
 from paylens.llm.common import mapped, staged
 from paylens.llm.words import small_parts
 
-TOGETHER = 4096  # words that are encoded as one string
+TOGETHER = 64  # words that are encoded as one string
 WORDS = 500_000  # words that a worker remembers, about
-PAIRS = 2_000_000  # pairs of tokens sorted at a time
+PAIRS = 500_000  # pairs of tokens sorted at a time
 _WORD_END = re.compile(r"(?<=\S) (?=\S)")
 
 _BLOCK = {
@@ -77,14 +76,18 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.known: dict[str, int] = {}
+        self.uses = np.zeros(0, dtype=np.int64)
         self.a = Tokenizer.from_str(byte_level.decode())
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         stands_for = _byte_alphabet()
-        self.a_bytes = {i: bytes(stands_for.get(c, 0) for c in t) for t, i in json.loads(byte_level)["model"]["vocab"].items()}
+        entries = sorted(json.loads(byte_level)["model"]["vocab"].items(), key=lambda e: e[1])
+        self.a_bytes = [bytes(stands_for.get(c, 0) for c in text) for text, _ in entries]
         every = range(self.b.get_piece_size())
+        self.text = [str(i) for i in range(max(len(entries), len(every)))]
         self.single = np.array([self.b.is_byte(i) for i in every])
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.single[i] else p.replace("▁", " ").encode() for i, p in ((i, self.b.id_to_piece(i)) for i in every)]
+        self.found = self.align([])
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of both models' tokens for a space and ``text``; None if bytes are changed."""
@@ -93,7 +96,7 @@ class Aligner:
         one = self.a.encode(spaced, add_special_tokens=False)
         two = self.b.encode(text, return_type="offset_mapping")
         a, b = one.ids, two["ids"]
-        if b"".join([self.a_bytes.get(i, b"") for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
+        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
             return None
         ends = np.arange(len(spaced) + 1)
         if len(data) > len(spaced):
@@ -122,6 +125,20 @@ class Aligner:
         for k in alone:
             yield [k], self.encode(words[k])
 
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray) -> list[str]:
+        """'a1,a2|b1' for each group, which ends before the tokens ``a_to`` and ``b_to``. Most groups are one of few
+        pairs of single tokens, whose text is made once."""
+        a_from, b_from, text = np.concatenate([[0], a_to[:-1]])[: len(a_to)], np.concatenate([[0], b_to[:-1]])[: len(b_to)], self.text
+        single = (a_to - a_from == 1) & (b_to - b_from == 1)
+        pairs, place = np.unique(a[a_from[single]] << 32 | b[b_from[single]], return_inverse=True)
+        out = np.empty(len(a_to), dtype=object)
+        out[single] = np.array([f"{text[p >> 32]}|{text[p & 0xFFFFFFFF]}" for p in pairs.tolist()], dtype=object)[place]
+        a_text, b_text = [text[x] for x in a.tolist()], [text[x] for x in b.tolist()]
+        rest = np.flatnonzero(~single)
+        for k, i, j, m, n in zip(rest.tolist(), *(c[rest].tolist() for c in (a_from, a_to, b_from, b_to))):
+            out[k] = f"{','.join(a_text[i:j])}|{','.join(b_text[m:n])}"
+        return out.tolist()
+
     def align(self, words: list[str]) -> Alignment:
         """``words``: non-empty texts without a single space between two other characters."""
         order, lengths, parts, base = [], [], [], 0
@@ -145,12 +162,10 @@ class Aligner:
             return out
 
         cuts = np.intersect1d(a_end, b_end, assume_unique=True)
-        a_to, b_to = np.searchsorted(a_end, cuts, side="right").tolist(), np.searchsorted(b_end, cuts, side="right").tolist()
-        a_text, b_text = [str(x) for x in a.tolist()], [str(x) for x in b.tolist()]
-        joined = [f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}" for i, j, k, m in zip([0, *a_to], a_to, [0, *b_to], b_to)]
-        groups, at = [""] * len(words), 0
+        groups = self._groups(a, b, np.searchsorted(a_end, cuts, side="right"), np.searchsorted(b_end, cuts, side="right"))
+        of_word, at = [""] * len(words), 0
         for k, to in zip(order.tolist(), np.searchsorted(cuts, word_end, side="right").tolist()):
-            groups[k] = ";".join(joined[at:to])
+            of_word[k] = ";".join(groups[at:to])
             at = to
         low = np.searchsorted(b_end, np.concatenate([[0], a_end[:-1]])[: len(a)], side="right")
         links = np.searchsorted(b_end, a_end, side="left") + 1 - low
@@ -159,25 +174,29 @@ class Aligner:
         place = order[own] if len(own) else own
         turned = np.argsort(place, kind="stable")
         first = np.searchsorted(place[turned], np.arange(len(words) + 1))
-        return Alignment(fits, per_word(a_end), per_word(b_end), per_word(cuts), groups, pairs[turned], first)
+        return Alignment(fits, per_word(a_end), per_word(b_end), per_word(cuts), of_word, pairs[turned], first)
 
 
     def look_up(self, texts: list[str | None]) -> tuple[list[list[int]], Alignment]:
-        """The words of each text as places in an alignment of all known words."""
-        if not self.known or len(self.known) > WORDS:
-            self.known, self.found = {}, self.align([])
+        """The words of each text as places in an alignment of all known words. Once there are more than WORDS,
+        those met only once are forgotten."""
+        if len(self.known) > WORDS:
+            kept = np.flatnonzero(self.uses > 1 + (np.count_nonzero(self.uses > 1) > WORDS // 2))
+            words, old = list(self.known), self.found
+            self.known, self.uses = {words[k]: n for n, k in enumerate(kept.tolist())}, self.uses[kept]
+            where, size = _slices(old.first, kept)
+            columns = {c: getattr(old, c)[kept] for c in ("fits", "n_a", "n_b", "n_groups")}
+            self.found = Alignment(**columns, groups=[old.groups[k] for k in kept], pairs=old.pairs[where], first=np.concatenate([[0], np.cumsum(size)]))
         known, before = self.known, len(self.known)
         codes = [[known.setdefault(w, len(known)) for w in _WORD_END.split(t)] if t else [] for t in texts]
         new = list(islice(known, before, None))
-        self.found = _joined([self.found, *(self.align(new[at : at + 8 * TOGETHER]) for at in range(0, len(new), 8 * TOGETHER))])
+        self.found = _joined([self.found, *(self.align(new[at : at + 500 * TOGETHER]) for at in range(0, len(new), 500 * TOGETHER))])
+        uses = np.bincount(np.fromiter(chain.from_iterable(codes), np.int64), minlength=len(known))
+        uses[:before] += self.uses
+        self.uses = uses
         return [own if self.found.fits[own].all() else [] for own in codes], self.found
 
 
-@cache
-def aligner(byte_level: bytes, pieces: bytes) -> Aligner:
-    return Aligner(byte_level, pieces)
-
-
 def _slices(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the slices ``first[r]`` to ``first[r + 1]`` one after another, and the size of each."""
     size = first[rows + 1] - first[rows]
@@ -188,7 +207,7 @@ def _count_block(model: Aligner, part: pa.RecordBatch) -> dict[str, object]:
     texts = part.column("text").to_pylist()
     codes, found = model.look_up(texts)
     sizes = np.array([len(c) for c in codes])
-    code, doc = np.array([c for own in codes for c in own], dtype=np.int64), np.repeat(np.arange(len(texts)), sizes)
+    code, doc = np.fromiter(chain.from_iterable(codes), np.int64), np.repeat(np.arange(len(texts)), sizes)
     counts = {"n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "n_links": np.diff(found.first)}
     shas = [hashlib.sha256(";".join([found.groups[c] for c in own]).encode()).hexdigest() if own else "" for own in codes]
     key, times = np.unique(doc * max(1, len(found.fits)) + code, return_counts=True)
@@ -217,7 +236,7 @@ def _count_blocks(byte_level: bytes, pieces: bytes, size: int):
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(byte_level, pieces)
+        model = Aligner(byte_level, pieces)
         for batch in batches:
             for part in small_parts(batch, limit=size):
                 row = _count_block(model, part)
@@ -255,7 +274,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     return totals.join(most, "first_id").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
 
 
-def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
+def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
     """Align the byte-level BPE in the file ``byte_level`` (A) with the SentencePiece model ``pieces`` (B).
 
     Returns two tables. Documents: doc_id, tokens of each model, groups, links, links whose pair is the most
@@ -273,7 +292,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int =
     pairs = staged(count_pairs(blocks), "counted-pairs")
     own = blocks.select("block", F.explode("pairs").alias("pair")).join(pairs, "pair").groupBy("block")
     sums = own.agg(F.sort_array(F.collect_list(F.struct("pair", "docs", "best"))).alias("p"))
-    sums = sums.select("block", F.col("p.docs").alias("totals"), F.col("p.best").alias("best"))
+    sums = staged(sums.select("block", F.col("p.docs").alias("totals"), F.col("p.best").alias("best")), "pair-counts")
     counted = blocks.drop("pairs", "pair_docs").join(sums, "block", "left")
     counted = counted.withColumns({"totals": F.coalesce("totals", F.array().cast("array<long>")), "best": F.coalesce("best", F.array().cast("array<boolean>"))})
     found = mapped(counted, _add_up, f"doc_id long, {', '.join(f'{c} long' for c in _COUNTED)}, n_best long, count_sum long, groups_sha256 string")
