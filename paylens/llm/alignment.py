@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +34,7 @@ from paylens.llm.common import mapped, staged
 from paylens.llm.words import small_parts
 
 TOGETHER = 64  # words that are encoded as one string
+LOOKUP = 2_000_000  # counted pairs that are sent to every task, at most
 WORDS = 500_000  # words that a worker remembers, about
 PAIRS = 500_000  # pairs of tokens sorted at a time
 _WORD_END = re.compile(r"(?<=\S) (?=\S)")
@@ -248,17 +251,23 @@ def _count_blocks(byte_level: bytes, pieces: bytes, size: int):
     return count
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each block, with the corpus-wide counts of its pairs added up over their links."""
+def _add_up(counted: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each block, with the corpus-wide counts of its pairs added up over their links. The counts
+    are looked up in ``counted`` (pairs, docs, best) or else come with the block."""
     for batch in batches:
         for k in range(batch.num_rows):
             row = {c: batch.column(c)[k].values for c in batch.schema.names if c != "block"}
+            if counted:
+                pairs, docs, best = counted.value
+                place = np.searchsorted(pairs, row["pairs"].to_numpy())
+                counts = best[place], docs[place]
+            else:
+                counts = (row[c].to_numpy(zero_copy_only=False) for c in ("best", "totals"))
             first, words, times = (row[c].to_numpy() for c in ("doc_first", "doc_words", "times"))
             links, at = row["word_pairs"].to_numpy(), row["word_first"].to_numpy()
             sums = []
-            for c in ("best", "totals"):
-                value = row[c].to_numpy(zero_copy_only=False).astype(np.int64)
-                by_word = np.diff(np.concatenate([[0], np.cumsum(value[links] if len(value) else links[:0])])[at])
+            for value in counts:
+                by_word = np.diff(np.concatenate([[0], np.cumsum(value[links].astype(np.int64))])[at])
                 sums.append(np.diff(np.concatenate([[0], np.cumsum(by_word[words] * times)])[first]))
             given = [row[c] for c in ("doc_id", *_COUNTED)]
             names = ["doc_id", *_COUNTED, "n_best", "count_sum", "groups_sha256"]
@@ -274,7 +283,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     return totals.join(most, "first_id").select("pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
 
 
-def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
+def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int = 4 << 20, lookup: int = LOOKUP) -> tuple[DataFrame, DataFrame]:
     """Align the byte-level BPE in the file ``byte_level`` (A) with the SentencePiece model ``pieces`` (B).
 
     Returns two tables. Documents: doc_id, tokens of each model, groups, links, links whose pair is the most
@@ -284,17 +293,24 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, block: int =
     Every row of ``docs`` gives one row, repeated rows and null ids included; other columns are ignored. Texts
     that are null or empty, or that a model doesn't give back byte by byte, have no tokens. A document's texts
     are encoded whole, with a space before them and no special tokens. The two files lie on the driver, which
-    sends their few megabytes to the tasks. ``block``: bytes of text whose pairs are counted together."""
+    sends their few megabytes to the tasks. ``block``: bytes of text whose pairs are counted together.
+    Up to ``lookup`` counted pairs are sent to every task; more are joined to the blocks that need them."""
     files = Path(byte_level).read_bytes(), Path(pieces).read_bytes()
     schema = ", ".join(f"{c} {t}" for c, t in _BLOCK.items())
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = staged(mapped(docs, _count_blocks(*files, block), schema), "aligned-blocks")
     pairs = staged(count_pairs(blocks), "counted-pairs")
-    own = blocks.select("block", F.explode("pairs").alias("pair")).join(pairs, "pair").groupBy("block")
-    sums = own.agg(F.sort_array(F.collect_list(F.struct("pair", "docs", "best"))).alias("p"))
-    sums = staged(sums.select("block", F.col("p.docs").alias("totals"), F.col("p.best").alias("best")), "pair-counts")
-    counted = blocks.drop("pairs", "pair_docs").join(sums, "block", "left")
-    counted = counted.withColumns({"totals": F.coalesce("totals", F.array().cast("array<long>")), "best": F.coalesce("best", F.array().cast("array<boolean>"))})
-    found = mapped(counted, _add_up, f"doc_id long, {', '.join(f'{c} long' for c in _COUNTED)}, n_best long, count_sum long, groups_sha256 string")
+    counted = None
+    if pairs.count() <= lookup:
+        columns = pairs.orderBy("pair").toArrow()
+        counted = docs.sparkSession.sparkContext.broadcast(tuple(columns.column(c).to_numpy() for c in ("pair", "docs", "best")))
+    else:
+        own = blocks.select("block", F.explode("pairs").alias("pair")).join(pairs, "pair").groupBy("block")
+        sums = own.agg(F.sort_array(F.collect_list(F.struct("pair", "docs", "best"))).alias("p"))
+        sums = sums.select("block", F.col("p.docs").alias("totals"), F.col("p.best").alias("best"))
+        none = {"totals": F.coalesce("totals", F.array().cast("array<long>")), "best": F.coalesce("best", F.array().cast("array<boolean>"))}
+        blocks = blocks.join(sums, "block", "left").withColumns(none)
+    schema = f"doc_id long, {', '.join(f'{c} long' for c in _COUNTED)}, n_best long, count_sum long, groups_sha256 string"
+    found = mapped(blocks.drop("pair_docs"), partial(_add_up, counted), schema)
     ids = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int")
     return found, pairs.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "docs")

@@ -49,8 +49,8 @@ def _links(model, text):
     return len(a), len(b), groups, links
 
 
-@pytest.mark.parametrize("block", [8 << 20, 60])
-def test_documents_equal_whole_texts(spark, files, block):
+@pytest.mark.parametrize("block, lookup", [(8 << 20, 10**6), (60, 10**6), (60, 5)])
+def test_documents_equal_whole_texts(spark, files, block, lookup):
     model = alignment.Aligner(*(Path(f).read_bytes() for f in files))
     want = [_links(model, t) if t else None for t in TEXTS]
     counts = Counter(pair for w in want if w for pair in set(w[3]))
@@ -58,7 +58,7 @@ def test_documents_equal_whole_texts(spark, files, block):
     for (a, _), n in counts.items():
         most[a] = max(most.get(a, 0), n)
     docs = spark.createDataFrame([(k if k else None, t, "extra") for k, t in enumerate(TEXTS)], "doc_id long, text string, pairs string")
-    found, pairs = alignment.align_tokenizers(docs.repartition(3), *files, block)
+    found, pairs = alignment.align_tokenizers(docs.repartition(3), *files, block, lookup)
     got = {r["doc_id"] or 0: r for r in found.collect()}
     assert len(got) == len(TEXTS)
     for k, w in enumerate(want):
