@@ -50,6 +50,9 @@ ACTIONS: dict[str, str] = {
 # Extraction day of the main credit snapshot; versions synced later are restatements.
 RESTATEMENT_START = dt.datetime(2026, 3, 12, 0, 0, 0)
 
+# Day of that snapshot: instalments and alerts are judged as of this date.
+EXTRACTED = dt.date(2026, 3, 11)
+
 DEFAULT_CUTOFF = dt.date(2026, 3, 1)
 
 

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, DEFAULT_CUTOFF, FEATURES, Preset, prediction_month
+from ..config import DEFAULT, DEFAULT_CUTOFF, EXTRACTED, FEATURES, Preset, prediction_month
 from ..operators import accounts as acc
 from ..operators.history import build_features as _build_features
 from ..operators.history import chosen_accounts, eligible, feature_panel, latest_rows
+from ..operators import point_in_time as pit
 from ..operators.scoring import next_due_dates
 from .common import HISTORY_CREDIT, credit_now, history_for, raw
 
@@ -90,3 +91,9 @@ def risk_features_as_of(spark: SparkSession, data_dir: str, cutoff: dt.date = DE
     return features_as_of(spark, data_dir, cutoff).select(
         "customer_id", "account_id", "month", *FEATURES, "next_due_date", "phone_number"
     )
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str, extracted: dt.date = EXTRACTED) -> DataFrame:
+    """Training panel that holds only what was known before each instalment's due month."""
+    credit = credit_now(spark, data_dir, ("schedule_id", "account_id", "customer_id", "expected_date", "expected_amount"))
+    return pit.point_in_time_panel(credit, raw(spark, data_dir, "installment_payments"), extracted)
