@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CUTOFF, Splits
+from ..operators import calibration
 from ..operators import evaluation as ev
 from ..operators.scoring import with_tiers
 from ..workspace import stage
@@ -109,12 +110,19 @@ def outcome_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the score per dataset."""
-    return ev.roc_auc(scored_splits(spark, data_dir))
+    return ev.roc_auc(_stored_scores(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC per dataset from binned scores."""
-    return ev.approx_roc_auc(scored_splits(spark, data_dir))
+    return ev.approx_roc_auc(_stored_scores(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with their score turned into a default probability, as fitted on the validation rows."""
+    scored = _stored_scores(spark, data_dir)
+    pieces = calibration.fit_isotonic(scored.where(F.col("dataset") == "validation"))
+    return calibration.calibrate(scored.where(F.col("dataset") == "test").select("customer_id", "seq", "score"), pieces)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
