@@ -1,27 +1,21 @@
 """A keyed table maintained by a streaming aggregation.
 
-The running state (newest version, totals, first dates) lives in Spark's
-checkpointed state store. Every micro-batch emits the keys it changed
-(update mode); ``foreachBatch`` writes them to ``<table>/batch_id=<n>``,
-replacing that folder if the batch is replayed after a failure, so each batch
-lands exactly once. Reading the table resolves every key to its row from the
-latest batch. A restart resumes from the checkpoint: no input row is lost or
-counted twice, whatever the micro-batch sizes.
-
-Compaction writes the resolved table as a snapshot ``snapshots/upto=<n>``;
-later reads take the newest snapshot plus only the batch folders after it
-(partition pruning on ``batch_id``), so read cost stays bounded by the table
-size plus recent changes rather than by the whole history of batches.
+The running state (newest version, totals, first dates) lives in Spark's checkpointed state store. Every
+micro-batch emits the keys it changed (update mode); ``foreachBatch`` writes them to ``<table>/batch_id=<n>``,
+replacing that folder if the batch is replayed after a failure, so each batch lands exactly once. Reading the
+table takes each key's row from the latest batch that changed it. A restart resumes from the checkpoint: no input
+row is lost or counted twice, whatever the micro-batch sizes.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..workspace import exists
+
 
 def feed_path(data_dir: str, name: str) -> str:
     """Streaming path of a source: matches a single Parquet file or a folder
@@ -29,82 +23,29 @@ def feed_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet*")
 
 
-def run_available(
-    updates: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    query_name: str | None = None,
-) -> None:
-    """Process everything available now, then stop (a scheduled run)."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
-
-    w = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        w = w.queryName(query_name)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
-
-
-def _resolve(log: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def _max_partition(spark: SparkSession, folder: str, column: str) -> int | None:
-    try:
-        r = spark.read.parquet(folder).agg(F.max(column).alias("m")).first()
-    except Exception:
-        return None
-    return None if r is None or r["m"] is None else int(r["m"])
-
-
-def read_resolved(spark: SparkSession, table_dir: str, keys: list[str], snapshot_dir: str | None = None) -> DataFrame:
-    """Current table: each key's row from the latest batch that changed it,
-    starting from the newest snapshot when there is one."""
-    log = spark.read.parquet(table_dir)
-    upto = _max_partition(spark, snapshot_dir, "upto") if snapshot_dir else None
-    if upto is None:
-        return _resolve(log, keys)
-    snap = spark.read.parquet(snapshot_dir).where(F.col("upto") == upto).drop("upto")
-    newer = log.where(F.col("batch_id") > upto)
-    base = snap.withColumn("batch_id", F.lit(upto).cast(newer.schema["batch_id"].dataType))
-    return _resolve(newer.unionByName(base.select(*newer.columns)), keys)
-
-
 class KeyedStream:
-    """A named streaming table under a root folder.
-
-    ``compact_every``: after a run, write a snapshot once this many batches
-    have landed since the last one."""
+    """A streaming table with the columns of ``updates``, kept under the folder ``root``."""
 
-    def __init__(self, root: str, keys: list[str], compact_every: int = 50):
-        self.root = root
+    def __init__(self, root: str, keys: list[str], updates: DataFrame):
         self.keys = keys
-        self.compact_every = compact_every
+        self.updates = updates
         self.table_dir = os.path.join(root, "table")
-        self.snapshot_dir = os.path.join(root, "snapshots")
         self.checkpoint_dir = os.path.join(root, "checkpoint")
 
-    def run(self, updates: DataFrame) -> None:
-        run_available(updates, self.table_dir, self.checkpoint_dir)
-        spark = updates.sparkSession
-        last = _max_partition(spark, self.table_dir, "batch_id")
-        snap = _max_partition(spark, self.snapshot_dir, "upto")
-        if last is not None and last - (snap if snap is not None else -1) >= self.compact_every:
-            self.compact(spark)
+    def run(self) -> None:
+        """Process everything available now, then stop (a scheduled run)."""
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(os.path.join(self.table_dir, f"batch_id={batch_id}"))
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Write the resolved table as of the latest batch; returns that batch id."""
-        last = _max_partition(spark, self.table_dir, "batch_id")
-        if last is None:
-            return None
-        resolved = read_resolved(spark, self.table_dir, self.keys, self.snapshot_dir)
-        resolved.write.mode("overwrite").parquet(os.path.join(self.snapshot_dir, f"upto={last}"))
-        return last
+        query = self.updates.writeStream.outputMode("update").foreachBatch(write_batch)
+        query.option("checkpointLocation", self.checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
-    def read(self, spark: SparkSession, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        t = read_resolved(spark, self.table_dir, self.keys, self.snapshot_dir)
-        return finish(t) if finish else t
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table; empty before the first row has arrived."""
+        if not exists(spark, self.table_dir):
+            return spark.createDataFrame([], self.updates.schema)
+        log = spark.read.parquet(self.table_dir)
+        cols = [c for c in self.updates.columns if c not in self.keys]
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+        return newest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])

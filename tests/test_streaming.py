@@ -3,6 +3,7 @@ and a stop and restart neither loses nor double-counts input."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -29,6 +30,10 @@ def _sorted(df):
     return rows(pdf, list(pdf.columns))
 
 
+def _quarantine(spark, feed, root):
+    return feeds.credit_quarantine(feeds.credit_stream(spark, feed, root).read(spark)).collect()
+
+
 def test_credit_upsert_survives_restart_and_batch_sizes(spark, odd_dir):
     feed = _feed(spark, odd_dir, "credit_history", 6)
     want = _sorted(credit_table(read_source(spark, odd_dir, "credit_history")))
@@ -48,7 +53,13 @@ def test_credit_upsert_survives_restart_and_batch_sizes(spark, odd_dir):
     assert again == want
     newest = read_source(spark, odd_dir, "credit_history").groupBy("schedule_id").agg(F.max_by(F.struct("customer_id"), "sync_timestamp")["customer_id"].alias("owner"))
     ownerless = {r[0] for r in newest.where("owner is null").select("schedule_id").collect()}
-    assert ownerless and {r["schedule_id"] for r in feeds.read_credit_quarantine(spark, root).collect()} == ownerless
+    assert ownerless and {r["schedule_id"] for r in _quarantine(spark, partial, root)} == ownerless
+    # A made-up newer version gives every instalment an owner.
+    owned = read_source(spark, odd_dir, "credit_history").join(newest.where("owner is null").select("schedule_id"), "schedule_id", "left_semi")
+    owned = owned.withColumns({"customer_id": F.lit(7).cast("long"), "sync_timestamp": F.lit("2027-01-01").cast("timestamp_ntz")})
+    owned.select(read_source(spark, odd_dir, "credit_history").columns).write.mode("append").parquet(os.path.join(partial, "credit_history.parquet"))
+    after = feeds.stream_credit_upsert(spark, partial, root=root)
+    assert _quarantine(spark, partial, root) == [] and {r["schedule_id"] for r in after.where("customer_id = 7").collect()} == ownerless
 
 
 def test_payment_totals_count_each_payment_once(spark, odd_dir):
@@ -73,15 +84,18 @@ def test_default_alerts_keep_first_date_and_event_count(spark, odd_dir):
     assert got == once
 
 
-def test_compaction_keeps_the_table(spark, odd_dir):
-    from paylens.streaming.keyed_table import KeyedStream
+def test_late_payments_withdraw_alerts(spark, tmp_path):
+    day = dt.date(2025, 1, 1)
+    schedules = [(1, 10, 50.0, day), (2, 20, 50.0, day), (3, 30, None, day), (4, 40, 50.0, dt.date(2026, 3, 1)), (5, 50, 50.0, day)]
+    spark.createDataFrame(schedules, "schedule_id long, customer_id long, expected_amount double, expected_date date").write.parquet(f"{tmp_path}/installment_schedules.parquet")
 
-    feed = _feed(spark, odd_dir, "credit_history", 5)
-    root = tempfile.mkdtemp(prefix="paylens-stream-")
-    src = spark.readStream.schema(read_source(spark, odd_dir, "credit_history").schema).option("maxFilesPerTrigger", 1)
-    s = KeyedStream(root, ["schedule_id"], compact_every=2)
-    s.run(feeds.credit_updates(src.parquet(os.path.join(feed, "credit_history.parquet*"))))
-    assert os.path.isdir(os.path.join(root, "snapshots"))
-    got = _sorted(s.read(spark, feeds.finish_credit))
-    want = _sorted(credit_table(read_source(spark, odd_dir, "credit_history")))
-    assert got == want
+    def arrive(*payments):
+        rows = [(k, 9, schedule, amount, day + dt.timedelta(late)) for k, (schedule, amount, late) in enumerate(payments)]
+        kinds = "payment_id long, account_id long, schedule_id long, amount_paid double, paid_date date"
+        spark.createDataFrame(rows, kinds).write.mode("append").parquet(f"{tmp_path}/installment_payments.parquet")
+        found = feeds.stream_par30_alerts(spark, str(tmp_path), root=f"{tmp_path}/stream", max_files=1).collect()
+        return {r["schedule_id"]: (r["customer_id"], r["unpaid_amount"], r["alert_date"]) for r in found}
+
+    alert = dt.date(2025, 1, 31)
+    assert arrive((1, 20.0, 0), (2, 50.0, 30), (None, 9.0, 0), (5, None, 0)) == {1: (10, 30.0, alert), 2: (20, 50.0, alert), 5: (50, 50.0, alert)}
+    assert arrive((1, 30.0, 29), (2, 10.0, -3)) == {2: (20, 40.0, alert), 5: (50, 50.0, alert)}
