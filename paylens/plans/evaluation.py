@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CUTOFF, Splits
+from ..config import DEFAULT_CUTOFF, FEATURES, Splits
 from ..operators import calibration
+from ..operators import drift
 from ..operators import evaluation as ev
 from ..operators.scoring import with_tiers
 from ..workspace import stage
@@ -150,3 +151,11 @@ def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("risk_segment").isin("Medium", "High"))
         .select("customer_id", "phone_number", "next_due_date", "score", "risk_segment", "action")
     )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shift of each model feature against the training months, to tell when to retrain. Values are
+    compared to 6 decimals."""
+    rows = labelled_splits(spark, data_dir).select("month", "dataset", *(F.round(f, 6).alias(f) for f in FEATURES))
+    training = F.col("dataset") == "train"
+    return drift.feature_drift(stage(rows, "rounded-features"), FEATURES, training, ~training)
