@@ -80,6 +80,7 @@ class Preset:
     missed_is_partial a fully missed instalment also counts as partial
     eligible_statuses chosen-account statuses that may be scored (None: all)
     low_cut/high_cut  tier cut points on the probability
+    own_due_dates     take the next due date from the chosen account only, not from any of the customer's
     drop_unlabelled   score the last *labelled* row, as the deployed service did
     """
 
@@ -93,6 +94,7 @@ class Preset:
     product_type: str | None = "PAYG"
     low_cut: float = 0.3
     high_cut: float = 0.6
+    own_due_dates: bool = False
     drop_unlabelled: bool = False
     splits: Splits = field(default_factory=Splits)
 

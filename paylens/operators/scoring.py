@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from ..functions import risk_segment, suggested_action, threshold_class
 
 
-def next_due_dates(credit: DataFrame, month: dt.date) -> DataFrame:
+def next_due_dates(credit: DataFrame, month: dt.date, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Earliest ``expected_date`` per customer inside calendar ``month``, over
-    all of the customer's accounts. A plain min aggregate, combined map-side,
+    all of the customer's accounts, or per combination of ``by``. A plain min aggregate, combined map-side,
     so a customer with many accounts does not skew the shuffle."""
     start = F.lit(month)
     return (
         credit.where((F.col("expected_date") >= start) & (F.col("expected_date") < F.add_months(start, 1)))
-        .groupBy("customer_id")
+        .groupBy(*by)
         .agg(F.min("expected_date").alias("next_due_date"))
     )
 

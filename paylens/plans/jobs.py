@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ from ..workspace import data_key, exists, path, stage
 from .common import HISTORY_CREDIT, credit_now, history_for, raw
 from .evaluation import labelled_splits
 from .model import model_path, saved_model, train_and_save
-from .panel import features_as_of, scoring_panel
+from .panel import build_features, features_as_of, scoring_panel
 from .telemetry import telemetry_in_service
 
 PREDICTION_COLUMNS = (
@@ -119,6 +120,17 @@ def deployed_scoring_job(
     )
 
 
+def _script_predictions(spark: SparkSession, data_dir: str, cutoff: dt.date, model: PipelineModel, preset: Preset, name: str) -> DataFrame:
+    """Customers that ``preset`` scores, in the script's columns; also written as a CSV table ``name`` with a header."""
+    latest = features_as_of(spark, data_dir, cutoff, preset)
+    scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", preset.low_cut, preset.high_cut)
+    columns = ("customer_id", "prediction_month", "expected_date", "product_type", "current_account_status", "par30_probability", "risk_segment")
+    named = {"prediction_month": F.lit(prediction_month(cutoff)), "expected_date": F.col("next_due_date")}
+    out = stage(scored.withColumns(named).select(*columns), name.replace("_", "-"))
+    export_csv(out, f"{export_root(spark, data_dir, cutoff)}/{name}")
+    return out
+
+
 def score_to_csv_job(
     spark: SparkSession,
     data_dir: str,
@@ -128,22 +140,24 @@ def score_to_csv_job(
     """Scoring under the script rules (unguarded ratios; Advance and Current
     accounts only), written as a CSV table with a header."""
     model, _ = saved_model(spark, data_dir, params)
-    latest = features_as_of(spark, data_dir, cutoff, SCRIPT)
-    scored = with_tiers(gbt.positive_probability(model, latest), "par30_probability", SCRIPT.low_cut, SCRIPT.high_cut)
-    out = stage(
-        scored.select(
-            "customer_id",
-            F.lit(prediction_month(cutoff)).alias("prediction_month"),
-            F.col("next_due_date").alias("expected_date"),
-            "product_type",
-            "current_account_status",
-            "par30_probability",
-            "risk_segment",
-        ),
-        "script-predictions",
-    )
-    export_csv(out, f"{export_root(spark, data_dir, cutoff)}/script_predictions")
-    return out
+    return _script_predictions(spark, data_dir, cutoff, model, SCRIPT, "script_predictions")
+
+
+def train_and_score_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
+    """Script run from raw tables to CSV: train a new model under the script rules, save it with a report of its
+    validation AUC, and score next month. Due dates come from the chosen account only."""
+    preset = SCRIPT.with_(own_due_dates=True)
+    panel = stage(ev.tag_splits(build_features(spark, data_dir, cutoff, preset), preset.splits), "script-panel")
+    of = lambda name: panel.where(F.col("dataset") == name)
+    saved = model_path(spark, data_dir, cutoff, params, "script")
+    report = train_and_save(of("train"), of("validation"), FEATURES, saved, params)
+    export_csv(report, f"{export_root(spark, data_dir, cutoff)}/training_report")
+    return _script_predictions(spark, data_dir, cutoff, PipelineModel.load(saved), preset, "fresh_predictions")
 
 
 def flagged_customers(log: DataFrame, month: dt.date = dt.date(2026, 3, 1), segment: str = "High") -> DataFrame:
@@ -204,8 +218,6 @@ def build_research_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def research_model(spark: SparkSession, data_dir: str, params: gbt.BoostingParams = gbt.BoostingParams()):
     """The research model for this input folder, trained first if absent."""
-    from pyspark.ml import PipelineModel
-
     p = model_path(spark, data_dir, params=params, kind="research")
     if not exists(spark, p):
         tagged = ev.tag_splits(build_research_features(spark, data_dir))

@@ -8,19 +8,21 @@ train it first when it does not exist yet.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import __version__
-from ..config import DEFAULT_CUTOFF, FEATURES
+from ..config import DEFAULT_CUTOFF, FEATURES, Splits
 from ..modeling import gbt
 from ..modeling.jobs import round_errors, shap_long, split_gains
 from ..modeling.trees import load_ensemble
 from ..operators import evaluation as ev
 from ..workspace import data_key, exists, path, stage
 from .evaluation import labelled_splits
+from .panel import build_features
 
 
 def model_path(
@@ -37,6 +39,32 @@ def _split(spark: SparkSession, data_dir: str, name: str, cutoff: dt.date = DEFA
     return labelled_splits(spark, data_dir, cutoff).where(F.col("dataset") == name)
 
 
+class Fitted(NamedTuple):
+    model: PipelineModel
+    rows: int
+    positive_weight: float
+
+
+def fit_classifier(train: DataFrame, features: tuple[str, ...], params: gbt.BoostingParams, label: str = "par30_next_month") -> Fitted:
+    """Fit the class-weighted booster on ``train``.
+
+    The rows are stored first, so the boosting passes re-read a stored table instead of recomputing the
+    feature plan. They are dealt over all cores, or more tasks if there are more files, in a fixed order: the
+    booster samples rows by their place, and equal rows shall give equal models."""
+    keys = [c for c in ("customer_id", "seq") if c in train.columns] or [*features, label]
+    cores = max(train.sparkSession.sparkContext.defaultParallelism, 1)
+    rows = stage(train.select(*dict.fromkeys([*keys, *features, label])), "training-rows")
+    dealt = rows.repartition(max(cores, rows.rdd.getNumPartitions()), *keys).sortWithinPartitions(*keys)
+    train = stage(dealt.select(*features, label), "training-rows")
+    negatives, positives = gbt.class_counts(train, label)
+    if negatives == 0 or positives == 0:
+        raise gbt.MissingClassError(
+            f"training rows need both classes: {negatives} negative and {positives} positive rows"
+        )
+    weight = 0.75 * negatives / positives
+    return Fitted(gbt.fit(train, features, label, weight, params), negatives + positives, float(weight))
+
+
 def train_and_save(
     train: DataFrame,
     validation: DataFrame,
@@ -45,33 +73,47 @@ def train_and_save(
     params: gbt.BoostingParams = gbt.BoostingParams(),
     label: str = "par30_next_month",
 ) -> DataFrame:
-    """Fit on ``train``, save to ``out_path`` and report validation AUC.
-
-    The training rows are spread over every core and stored first, so the
-    boosting passes re-read a stored table instead of recomputing the
-    feature plan, and every core takes part in each pass."""
-    spark = train.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    train = stage(train.select(*features, label).repartition(parts), "training-rows")
-    negatives, positives = gbt.class_counts(train, label)
-    if negatives == 0 or positives == 0:
-        raise gbt.MissingClassError(
-            f"training rows need both classes: {negatives} negative and {positives} positive rows"
-        )
-    weight = 0.75 * negatives / positives
-    model = gbt.fit(train, features, label, weight, params)
-    model.write().overwrite().save(out_path)
-    model = PipelineModel.load(out_path)
-    val = gbt.positive_probability(model, validation.select(*features, label))
-    auc = ev.roc_auc(
-        val.select(F.lit("validation").alias("dataset"), F.col(label).alias("label"), F.col("par30_probability").alias("score"))
-    ).select("rows", "auc").first()
-    return spark.createDataFrame(
-        [(negatives + positives, int(auc["rows"]) if auc else 0, float(weight), None if not auc else auc["auc"])],
+    """Fit on ``train``, save to ``out_path`` and report validation AUC."""
+    fitted = fit_classifier(train, features, params, label)
+    fitted.model.write().overwrite().save(out_path)
+    val = gbt.positive_probability(PipelineModel.load(out_path), validation.select(*features, label))
+    scored = val.select(F.lit("validation").alias("dataset"), F.col(label).alias("label"), F.col("par30_probability").alias("score"))
+    auc = ev.roc_auc(stage(scored, "validation-scores")).select("rows", "auc").first()
+    return train.sparkSession.createDataFrame(
+        [(fitted.rows, int(auc["rows"]) if auc else 0, fitted.positive_weight, None if not auc else auc["auc"])],
         "train_rows bigint, validation_rows bigint, positive_weight double, validation_auc double",
     )
 
 
+def walk_forward_validation(
+    spark: SparkSession,
+    data_dir: str,
+    starts: tuple[dt.date, ...] = (dt.date(2025, 3, 1), dt.date(2025, 6, 1), dt.date(2025, 9, 1), dt.date(2025, 12, 1)),
+    months: int = 3,
+    params: gbt.BoostingParams = gbt.BoostingParams(),
+) -> DataFrame:
+    """Train on all months before each of ``starts`` and test on the ``months`` after it, with that model and with
+    the first one, to see whether the ranking holds and whether retraining pays. The panel is stored by month, so
+    each fit reads only its own months."""
+    label = "par30_next_month"
+    first_month = Splits().train[0]
+    panel = stage(build_features(spark, data_dir).select("customer_id", "seq", label, *FEATURES, "month").repartition("month"), "panel-by-month", ("month",))
+    first, out = None, []
+    for start in starts:
+        fitted = fit_classifier(panel.where((F.col("month") >= F.lit(first_month)) & (F.col("month") < F.lit(start))), FEATURES, params)
+        first = first or fitted.model
+        test = panel.where((F.col("month") >= F.lit(start)) & (F.col("month") < F.add_months(F.lit(start), months)))
+        scored = gbt.positive_probability(first, gbt.positive_probability(fitted.model, test, "own"), "first")
+        scored = stage(scored.select(F.col(label).alias("label"), "own", "first"), "window-scores")
+        found = {r["dataset"]: r for r in ev.roc_auc(scored.unpivot(["label"], ["own", "first"], "dataset", "score")).collect()}
+        counts = (found["own"]["rows"], found["own"]["positives"]) if found else (0, 0)
+        out.append((start, fitted.rows, *counts, fitted.positive_weight, *(found[m]["auc"] if found else None for m in ("own", "first"))))
+    return spark.createDataFrame(
+        out,
+        "test_start date, train_rows bigint, test_rows bigint, test_positives bigint, positive_weight double, auc double, first_model_auc double",
+    )
+
+
 def training_job(spark: SparkSession, data_dir: str, params: gbt.BoostingParams = gbt.BoostingParams()) -> DataFrame:
     """Train the class-weighted boosted-tree model on the training months,
     report validation AUC and save the model with its feature order."""

@@ -37,9 +37,9 @@ def customer_history(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAU
     return history_for(spark, data_dir, cutoff)
 
 
-def build_features(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF, preset: Preset = DEFAULT) -> DataFrame:
     """Labelled 13-feature panel for next-month 30-day delinquency."""
-    return _build_features(history_for(spark, data_dir, cutoff))
+    return _build_features(history_for(spark, data_dir, cutoff, preset))
 
 
 def next_due_date(spark: SparkSession, data_dir: str, month: dt.date = prediction_month(DEFAULT_CUTOFF)) -> DataFrame:
@@ -70,7 +70,8 @@ def scoring_panel(
     )
     if preset.credit_country is not None:
         credit = credit.where(F.col("country") == preset.credit_country)
-    return feature_panel(history, keep=("account_type", *carried)), next_due_dates(credit, prediction_month(cutoff))
+    by = ("customer_id", "account_id") if preset.own_due_dates else ("customer_id",)
+    return feature_panel(history, keep=("account_type", *carried)), next_due_dates(credit, prediction_month(cutoff), by)
 
 
 def features_as_of(
@@ -82,7 +83,7 @@ def features_as_of(
 ) -> DataFrame:
     """The row of ``scoring_panel`` that ``preset`` scores for each customer, and the next due date."""
     panel, due = scoring_panel(spark, data_dir, cutoff, preset, customer_ids)
-    return latest_rows(panel, preset.drop_unlabelled).join(due, "customer_id", "left")
+    return latest_rows(panel, preset.drop_unlabelled).join(due, [c for c in due.columns if c != "next_due_date"], "left")
 
 
 def risk_features_as_of(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:

@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def stage(df, label: str = "stage"):
+def stage(df, label: str = "stage", partition_by: tuple[str, ...] = ()):
     """Write ``df`` once as Parquet under the shared folder and return a
     DataFrame reading it back.
 
@@ -109,5 +109,5 @@ def stage(df, label: str = "stage"):
 
     spark = df.sparkSession
     p = path(spark, "stages", spark.sparkContext.applicationId, f"{label}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(p)
-    return spark.read.parquet(p)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(p)
+    return spark.read.schema(df.schema).parquet(p) if partition_by else spark.read.parquet(p)
