@@ -11,16 +11,17 @@
    shared first shingles alone, so that only texts with a possible partner are sent on, then with
    whole sets. Pairs that could still qualify are intersected exactly. A tile returns a spanning
    forest, never all pairs.
-5. A text may belong to many groups. It is first compared in the one with the smallest leader only,
+5. Members of a large group are first compared with its leader alone, which connects most copies.
+6. A text may belong to many groups. It is first compared in the one with the smallest leader only,
    which connects most of what is similar. The other groups then need only texts that might still
-   join two components.
+   join two components, and each pair is looked at in one group only.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,20 +120,32 @@ def looked_at(n: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(n, n - -(-n * percent // 100) + 1 + n * SPARE // 100)
 
 
-def with_partner(sizes: np.ndarray, sides: np.ndarray, known: np.ndarray, keys: list[np.ndarray], percent: int) -> np.ndarray:
+def with_partner(
+    sizes: np.ndarray, sides: np.ndarray, known: np.ndarray, here: np.ndarray, keys: list[np.ndarray], leaders: list[list[int]] | None, leader: int, percent: int
+) -> np.ndarray:
     """Whether each set of a tile could be similar to one of another ``known`` component, judged by the
-    first shingles they share."""
+    first shingles they share.
+
+    Sets may meet in several tiles; a pair counts in one of them only. That is the one of the larger set's own
+    band (``here``) and, if ``leaders`` are given, of the least leader that both sets have. Sets with the same
+    first leader have been compared before."""
     order = np.argsort(sizes, kind="stable")
-    sizes, sides, known, keys = sizes[order], sides[order], known[order], [keys[k] for k in order]
+    sizes, sides, known, here, keys = sizes[order], sides[order], known[order], here[order], [keys[k] for k in order]
+    groups = leaders and [frozenset(leaders[k]) for k in order]
+    first = leaders and np.array([leaders[k][0] for k in order])
     n, maps, found = np.array([len(s) for s in keys]), bitmaps(keys), np.zeros(len(keys), dtype=bool)
     unseen = sizes - looked_at(sizes, percent)
     for k in range(len(keys) - 1):
         rest = np.arange(k + 1, int(np.searchsorted(sizes, sizes[k] * 100 // percent, side="right")))
-        rest = rest[((sides[rest] != sides[k]) | (sides[rest] == 2)) & (known[rest] != known[k])]
+        rest = rest[((sides[rest] != sides[k]) | (sides[rest] == 2)) & (known[rest] != known[k]) & here[rest]]
+        if leaders:
+            rest = rest[first[rest] != first[k]]
         if len(rest):
             # Beyond the first shingles of both, only what one of the sets has left can be shared.
             most = most_shared(maps, n, k, rest) + np.maximum(unseen[k], unseen[rest])
             rest = rest[(100 + percent) * most >= percent * (sizes[k] + sizes[rest])]
+            if leaders:
+                rest = np.array([j for j in rest if not (found[k] and found[j]) and min(groups[k] & groups[j]) == leader], dtype=np.int64)
             found[rest] = True
             found[k] |= len(rest) > 0
     out = np.empty_like(found)
@@ -173,9 +186,11 @@ def _filter(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in row_groups(batches, TILE):
             keys = [k.values.to_numpy().view(np.uint64) for k in tile["keys"]]
-            found = with_partner(tile["n_shingles"].to_numpy(), _sides(tile), tile["known"].to_numpy(), keys, percent)
+            here = tile["own"].to_numpy() == tile["band"][0].as_py()
+            leaders = tile["leaders"].to_pylist() if tile["leaders"][0].is_valid else None
+            found = with_partner(tile["n_shingles"].to_numpy(), _sides(tile), tile["known"].to_numpy(), here, keys, leaders, tile["leader"][0].as_py(), percent)
             if found.any():
-                yield from tile.drop_columns(["n_shingles", "keys"]).filter(pa.array(found)).to_batches()
+                yield from tile.drop_columns(["n_shingles", "keys", "own", "leaders"]).filter(pa.array(found)).to_batches()
 
     return keep
 
@@ -191,20 +206,42 @@ def _compare(size: int, percent: int):
     return compare
 
 
-def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Tiles that compare each member of a large group with the group's leader alone."""
+    large = members.groupBy("leader", "band").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
+    leads = F.col("doc_id") == F.col("leader")
+    last = F.ceil(F.col("n") / BLOCK)
+    mine = F.pmod(F.xxhash64("doc_id"), last)
+    placed = members.join(large, ["leader", "band"]).withColumn("low", F.explode(F.when(leads, F.sequence(F.lit(0), last - 1)).otherwise(F.array(mine))))
+    return placed.withColumns({"high": last, "block": F.when(leads, last).otherwise(F.col("low"))})
+
+
+def _with_all(members: DataFrame) -> DataFrame:
+    """Tiles that compare the members of a group in different ``known`` components. Members of a large group's
+    main component are not compared with each other, only with the others."""
+    parts = members.groupBy("leader", "band", "known").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("leader", "band").agg(F.max_by("known", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
+    small = F.col("n") <= BLOCK
+    groups = groups.select(
+        "leader", "band", F.when(~small, F.col("main")).alias("main"),
+        F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("n_main")) / BLOCK)).cast("long").alias("others"),
+        F.when(small, 1).otherwise(F.ceil(F.col("n_main") / BLOCK)).cast("long").alias("mains"),
+    )
+    in_main = F.coalesce(F.col("known") == F.col("main"), F.lit(False))
+    key = F.xxhash64("doc_id")
+    block = F.when(in_main, F.col("others") + F.pmod(key, "mains")).otherwise(F.pmod(key, "others"))
+    last = F.col("others") - 1 + F.when(in_main | F.col("main").isNull(), 0).otherwise(F.col("mains"))
+    placed = members.join(groups, ["leader", "band"]).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _links(docs: DataFrame, members: DataFrame, size: int, percent: int, place: Callable[[DataFrame], DataFrame] = _with_all) -> DataFrame:
     """Links (a, b) between texts of the same leader in different ``known`` components."""
     width = 4 * math.log(100 / percent) or 1.0
     band = lambda n: F.floor(F.log(n) / width)
     reach = F.col("n_shingles") * (100 / percent) + 0.001
-    members = members.withColumn("band", F.explode(F.array_distinct(F.array(band(F.col("n_shingles")), band(reach)))))
-    groups = members.groupBy("leader", "band").agg(F.count("*").alias("n"), F.min("known").alias("low"), F.max("known").alias("high")).filter("low < high")
-    tiles = (
-        members.join(groups.select("leader", "band", F.ceil(F.col("n") / BLOCK).alias("blocks")), ["leader", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("leader", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "known", "n_shingles", "keys")
-        .repartition(*TILE).sortWithinPartitions(*TILE)
-    )
+    members = members.withColumn("own", band(F.col("n_shingles"))).withColumn("band", F.explode(F.array_distinct(F.array(F.col("own"), band(reach)))))
+    tiles = place(members).select(*TILE, "block", "doc_id", "known", "n_shingles", "own", "leaders", "keys").repartition(*TILE).sortWithinPartitions(*TILE)
     tiles = staged(mapped(tiles, _filter(percent), "leader long, band long, low long, high long, block long, doc_id long, known long"), "tiles")
     wanted = stored_ids(tiles, "tile-members")
     texts = docs.join(wanted, "doc_id", "left_semi").join(tiles, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
@@ -213,6 +250,12 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
     return links
 
 
+def _known(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component that ``links`` put them in as ``known``."""
+    found = connected_components(links)
+    return members.join(found, F.col("doc_id") == F.col("id"), "left").withColumn("known", F.coalesce("component", "doc_id")).drop("id", "component")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -247,10 +290,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     members = staged(members, "shingle-groups")
     discard(firsts, shared)
-    links = _links(docs, members.select("*", F.array_min("leaders").alias("leader"), F.col("doc_id").alias("known")), size, percent)
-    found = connected_components(links)
-    known = members.join(found, F.col("doc_id") == F.col("id"), "left").withColumn("known", F.coalesce("component", "doc_id"))
-    links = links.unionByName(_links(docs, known.withColumn("leader", F.explode("leaders")), size, percent))
+    first = members.select("*", F.array_min("leaders").alias("leader")).withColumn("leaders", F.lit(None).cast("array<long>"))
+    links = _links(docs, first.withColumn("known", F.col("doc_id")), size, percent, _with_leader)
+    links = links.unionByName(_links(docs, _known(first, links), size, percent))
+    again = _known(members.withColumn("leaders", F.array_sort("leaders")), links).withColumn("leader", F.explode("leaders"))
+    links = links.unionByName(_links(docs, again, size, percent))
     discard(members)
     groups = connected_components(links)
     named = classes.join(groups, F.col("first") == F.col("id"), "left").select("mark_a", "mark_b", F.coalesce("component", "first").alias("component"))

@@ -43,8 +43,9 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80), (2, 50)])
-def test_near_duplicates_equal_all_pairs(docs, texts, size, percent):
+@pytest.mark.parametrize("size, percent, block", [(4, 85, 256), (5, 80, 3), (2, 50, 2)])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, percent, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     sets = {}
     for k, t in texts.items():
         w = _words(t.lower() if t and t.isascii() else t)
