@@ -219,8 +219,13 @@ def _with_leader(members: DataFrame) -> DataFrame:
 def _with_all(members: DataFrame) -> DataFrame:
     """Tiles that compare the members of a group in different ``known`` components. Members of a large group's
     main component are not compared with each other, only with the others."""
-    parts = members.groupBy("leader", "band", "known").agg(F.count("*").alias("n"))
-    groups = parts.groupBy("leader", "band").agg(F.max_by("known", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
+    first = F.col("leaders")[0]
+    parts = members.groupBy("leader", "band", "known").agg(F.count("*").alias("n"), F.min(first).alias("low"), F.max(first).alias("high"))
+    groups = parts.groupBy("leader", "band").agg(
+        F.max_by("known", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    # Members with the same first leader have been compared before.
+    groups = groups.filter("parts > 1 and (low is null or low < high)")
     small = F.col("n") <= BLOCK
     groups = groups.select(
         "leader", "band", F.when(~small, F.col("main")).alias("main"),
@@ -278,8 +283,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     profile = staged(keyed.drop("keys"), "shingle-profiles")
     classes = profile.filter("n_shingles > 0").groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("first"))
     compared = stored_ids(classes.select(F.col("first").alias("doc_id")), "compared-documents")
-    firsts = staged(keyed.join(compared, "doc_id", "left_semi").select("doc_id", "n_shingles", "keys"), "shingle-classes")
-    discard(keyed, compared)
+    # The others are few as a rule, so Spark can send their ids to the keys and leave those where they are.
+    others = stored_ids(profile.join(compared, "doc_id", "left_anti"), "other-documents")
+    firsts = staged(keyed.filter("doc_id is not null").join(others, "doc_id", "left_anti").select("doc_id", "n_shingles", "keys"), "shingle-classes")
+    discard(keyed, compared, others)
     keys = firsts.withColumn("key", F.explode("keys")).drop("keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).filter("leader < last")
     shared = staged(shared.drop("last"), "shared-shingles")
