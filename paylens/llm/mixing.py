@@ -156,9 +156,10 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: float = 1
     entries = F.sort_array(F.collect_list(F.struct("source", "size", "target", "place"))).alias("entries")
     sets = staged(members.join(sources, "source").groupBy("set", "words").agg(entries), "source-targets")
     links = sets.filter("size(set) > 1").select(F.explode("entries.place").alias("a"), F.array_min("entries.place").alias("b"))
-    overlapping = sets.join(connected_components(links), F.col("entries")[0]["place"] == F.col("id"))
-    solved = overlapping.select("component", "set", "words", F.col("entries.target").alias("goals")).groupBy("component").applyInPandas(_flow(copies), "set array<string>, used long")
-    used = F.coalesce("used", F.rint(F.col("entries")[0]["target"]).cast("long"))
+    place = F.col("entries")[0]["place"]
+    connected = sets.join(connected_components(links), place == F.col("id"), "left").withColumn("component", F.coalesce("component", place))
+    solved = connected.select("component", "set", "words", F.col("entries.target").alias("goals")).groupBy("component").applyInPandas(_flow(copies), "set array<string>, used long")
+    used = F.coalesce("used", F.lit(0))
     target = F.transform("entries", lambda s: F.struct(s["source"], F.struct(s["size"].alias("size"), s["target"].alias("target"))))
     plan = sets.join(solved, "set", "left").select(
         "set",

@@ -32,7 +32,8 @@ def _offsets(counts: DataFrame) -> DataFrame:
 def _shuffle(seed: int, shards: int, rows: int):
     def shuffle(records: pa.Table, offset: pa.Table) -> pa.Table:
         bucket, start = offset["bucket"][0].as_py(), offset["start"][0].as_py()
-        records = records.sort_by([("tie_a", "ascending"), ("tie_b", "ascending")]).drop_columns(["bucket", "tie_a", "tie_b"])
+        records = records.sort_by([("tie_a", "ascending"), ("tie_b", "ascending")])
+        records = pa.Table.from_struct_array(records["row"])
         order = np.arange(records.num_rows)
         np.random.default_rng([seed, bucket]).shuffle(order)
         place = start + np.arange(records.num_rows)
@@ -52,14 +53,14 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 1, ke
     both are interchangeable. An empty table writes no rows."""
     spark = docs.sparkSession
     workspace.ship_package(spark)
-    docs = docs.drop("shard", "slot", "bucket", "tie_a", "tie_b")
+    docs = docs.drop("shard", "slot")
     schema = StructType([*docs.schema, StructField("shard", IntegerType()), StructField("slot", LongType())])
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 64
     rows, volume = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-volume // BUCKET_BYTES))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).alias("bucket")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)).alias("bucket")
     counts = docs.select(bucket).groupBy("bucket").agg(F.count("*").alias("n"))
-    dealt = docs.select("*", bucket, F.xxhash64(F.lit(seed + 1), F.col(key)).alias("tie_a"), F.xxhash64(text).alias("tie_b"))
+    dealt = docs.select(F.struct("*").alias("row"), bucket, F.xxhash64(F.lit(seed + 1), F.col(key)).alias("tie_a"), F.xxhash64(text).alias("tie_b"))
     shuffled = dealt.groupBy("bucket").cogroup(_offsets(counts).groupBy("bucket")).applyInArrow(_shuffle(seed, shards, rows), schema)
     shuffled.write.partitionBy("shard").parquet(path)
     return spark.read.schema(schema).parquet(path)

@@ -161,6 +161,8 @@ def test_shards_hold_every_row_once(spark, docs, texts, tmp_path):
     again = sharding.write_shards(repeated.repartition(2), str(tmp_path / "b"), shards=7)
     assert {(r["doc_id"], r["shard"], r["slot"]) for r in again.collect()} == {(r["doc_id"], r["shard"], r["slot"]) for r in rows}
     assert sharding.write_shards(docs.limit(0), str(tmp_path / "c")).count() == 0
+    named = spark.range(40).selectExpr("cast(null as long) doc_id", "concat('t', id) text", "id bucket", "-id tie_a")
+    assert sorted((r["text"], r["bucket"], r["tie_a"]) for r in sharding.write_shards(named, str(tmp_path / "d")).collect()) == sorted((f"t{k}", k, -k) for k in range(40))
 
 
 def test_flow_serves_overlapping_sources(spark):

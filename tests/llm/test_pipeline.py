@@ -38,3 +38,11 @@ def test_leaks_in_rows_without_id_are_dropped(spark, tiny_dir):
     item = spark.read.parquet(f"{tiny_dir}/benchmark.parquet").first()["text"]
     docs = spark.createDataFrame([(None, f"so {item} on", "a"), (None, "nothing of the kind", "a"), (3, item, "a")], "doc_id long, text string, source string")
     assert [r["text"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, tiny_dir).collect()] == ["nothing of the kind"]
+
+
+def test_clashing_columns_are_kept(spark, tiny_dir):
+    rows = [(k, f"{'word ' * 9}{k}", "ab"[k % 2], 7, "x", k) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, `set` string, step long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, tiny_dir)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), tiny_dir).count() == 0
