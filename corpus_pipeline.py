@@ -2,7 +2,8 @@
 
 ``run(spark, data_dir)`` applies the stages to the documents table. Each stage is a function of the
 session, the documents left by the stage before it and the folder of input tables. Documents without an
-id are judged like others, and keep their null.
+id are judged like others, and keep their null. Further columns are kept, whatever their names. An empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -59,10 +60,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring sources to their target weights; a document that the mix uses twice has two rows."""
-    sized = mixing.word_counts(docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", known_id()))
-    taken = mixing.mix(sized.withColumn("sources", F.array("source"))).filter("copies_taken > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies_taken")))
-    return taken.withColumn("copy", copies).withColumn("doc_id", F.col("given_id")).select(docs.columns)
+    whole = F.struct(*docs.columns).alias("row")
+    sized = mixing.word_counts(docs.select(known_id(), "text", F.array("source").alias("sources"), whole)).drop("text")
+    taken = mixing.mix(sized).filter("copies_taken > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies_taken")))).select("row.*")
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -80,10 +81,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training shards from the documents table in ``data_dir``."""
+    """Training shards from the documents table in ``data_dir``, as the last stage wrote them."""
     docs, before = spark.read.parquet(f"{data_dir}/documents.parquet"), []
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
         discard(*before)
         before = [docs]
-    return docs
+    shards = STAGES[-1][1](spark, docs, data_dir)
+    discard(*before)
+    return shards
