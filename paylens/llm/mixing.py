@@ -10,7 +10,7 @@ sources that overlap, for each connected group of them on its own.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,12 +118,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def _flow(copies: int):
     """Words used of each set in one group of overlapping sources."""
 
-    def flow(sets: pd.DataFrame) -> pd.DataFrame:
-        rows = sorted((tuple(names), words, tuple(goals)) for names, words, goals in zip(sets["set"], sets["words"], sets["goals"]))
+    def flow(sets: pa.Table) -> pa.Table:
+        rows = sorted((tuple(r["set"]), r["words"], tuple(r["goals"])) for r in sets.to_pylist())
         goal = {s: round(g) for names, _, goals in rows for s, g in zip(names, goals)}
         index = {s: k for k, s in enumerate(goal)}
         shares = route([words for _, words, _ in rows], [[index[s] for s in names] for names, _, _ in rows], [*goal.values()], copies)
-        return pd.DataFrame({"set": [[*names] for names, _, _ in rows], "used": [sum(n for _, n in share) for share in shares]})
+        used = [sum(n for _, n in share) for share in shares]
+        return pa.table({"set": pa.array([[*names] for names, _, _ in rows], pa.list_(pa.string())), "used": pa.array(used, pa.int64())})
 
     return flow
 
@@ -158,7 +159,7 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: float = 1
     links = sets.filter("size(set) > 1").select(F.explode("entries.place").alias("a"), F.array_min("entries.place").alias("b"))
     place = F.col("entries")[0]["place"]
     connected = sets.join(connected_components(links), place == F.col("id"), "left").withColumn("component", F.coalesce("component", place))
-    solved = connected.select("component", "set", "words", F.col("entries.target").alias("goals")).groupBy("component").applyInPandas(_flow(copies), "set array<string>, used long")
+    solved = connected.select("component", "set", "words", F.col("entries.target").alias("goals")).groupBy("component").applyInArrow(_flow(copies), "set array<string>, used long")
     used = F.coalesce("used", F.lit(0))
     target = F.transform("entries", lambda s: F.struct(s["source"], F.struct(s["size"].alias("size"), s["target"].alias("target"))))
     plan = sets.join(solved, "set", "left").select(
