@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import digits_to_long
+from ..functions import digits_to_long, month_start
 
 # Customer column and date column profiled for each source.
 PROFILED = {
@@ -73,3 +73,29 @@ def duplicate_audit(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame
         (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_versions"), F.lit(0))).cast("bigint").alias("repeated_rows"),
         F.count_if(F.col("_versions") >= 2).alias("conflicting_keys"),
     )
+
+
+MONTHLY = ("credit_history", "monthly_payments", "device_telemetry")  # sources profiled month by month
+SUMMARY = "table_name string, month date, month_rows long, customers binary"
+SKETCH_BITS = 14  # a sketch takes 16 KB at most, with a standard error below 1 %
+
+
+def month_summaries(rows: DataFrame, date_column: str) -> DataFrame:
+    """Row count and a HyperLogLog sketch of the customers of each month."""
+    return rows.groupBy(month_start(date_column).alias("month")).agg(
+        F.count(F.lit(1)).alias("month_rows"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")
+    )
+
+
+def running_profile(summaries: DataFrame) -> DataFrame:
+    """Counts of each table's months, alone and together with all earlier months. ``summaries`` has one
+    row per table and month; a customer seen in several months counts once to date."""
+    so_far = Window.partitionBy("table_name").orderBy("month")
+    return summaries.select(
+        "table_name",
+        "month",
+        "month_rows",
+        F.sum("month_rows").over(so_far).alias("rows_to_date"),
+        F.hll_sketch_estimate("customers").cast("double").alias("month_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers").over(so_far)).cast("double").alias("customers_to_date"),
+    )

@@ -74,3 +74,22 @@ def collections_call_sheet(log: DataFrame, history: DataFrame, rows: int = 5) ->
         *flagged.columns[1:],
         *recent.columns[2:],
     )
+
+
+def risk_dashboard(log: DataFrame, credit: DataFrame) -> DataFrame:
+    """Customers and money at risk by prediction month, account status and risk tier, with subtotals where
+    status, tier or both are NULL. The newest prediction of each customer and month counts; its due amount
+    is what the customer's current instalments of that month expect, over all accounts."""
+    cols = ("current_account_status", "risk_segment", "par30_probability")
+    newest = log.groupBy("customer_id", "prediction_month").agg(F.max_by(F.struct(*cols), "created_at").alias("row"))
+    due = credit.groupBy("customer_id", F.col("month").alias("prediction_month")).agg(F.sum("expected_amount").alias("due"))
+    rows = newest.select("customer_id", "prediction_month", "row.*").join(due, ["customer_id", "prediction_month"], "left")
+    rows = rows.withColumn("due", F.coalesce("due", F.lit(0.0)))
+    month, status, segment = "prediction_month", "current_account_status", "risk_segment"
+    sets = [[F.col(c) for c in by] for by in ((month, status, segment), (month, status), (month, segment), (month,))]
+    return rows.groupingSets(sets, month, status, segment).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("par30_probability").alias("mean_probability"),
+        F.sum("due").alias("due_amount"),
+        F.sum(F.col("par30_probability") * F.col("due")).alias("amount_at_risk"),
+    )

@@ -7,7 +7,9 @@ and is removed before usage features are rolled up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start, round_half_even
@@ -106,3 +108,22 @@ def device_usage_profile(in_service: DataFrame) -> DataFrame:
         round_half_even("s").alias("std_dayswithdata"),
         round_half_even("e").alias("mean_energy"),
     )
+
+
+def repossession_survival(accounts: DataFrame, last_repo: DataFrame, last_month: dt.date) -> DataFrame:
+    """Share of PAYG accounts still in service by months since opening, per region (Kaplan-Meier estimate).
+
+    Accounts not repossessed by ``last_month`` are followed until then: they count as in service for as long
+    as they were seen, and not at all after that."""
+    payg = accounts.where(F.col("account_type") == "PAYG").dropDuplicates(["account_id"])
+    end = last_repo.select("account_id", month_start("repossession_date").alias("end")).where(F.col("end") <= F.lit(last_month))
+    months = F.months_between(F.coalesce("end", F.lit(last_month)), month_start("account_created_at")).cast("int")
+    seen = payg.join(end, "account_id", "left").select("company_region", months.alias("months_in_service"), F.col("end").isNotNull().alias("ended"))
+    counts = seen.where("months_in_service >= 0").groupBy("company_region", "months_in_service").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if("ended").alias("repossessed")
+    )
+    region = Window.partitionBy("company_region")  # one row per month of service
+    at_risk = F.sum("accounts").over(region.orderBy(F.desc("months_in_service")))
+    ends = counts.withColumn("at_risk", at_risk).where("repossessed > 0")
+    share = F.product(1 - F.col("repossessed") / F.col("at_risk")).over(region.orderBy("months_in_service"))
+    return ends.select("company_region", "months_in_service", "at_risk", "repossessed", share.alias("in_service_share"))

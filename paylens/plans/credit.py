@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RESTATEMENT_START
-from ..functions import nan_to_null
 from ..sources import credit as cr
-from ..workspace import data_key, path
+from ..sources.credit_store import merge_versions, replaced_since
+from ..workspace import data_key, exists, path
 from .common import raw
 
 
@@ -22,47 +22,15 @@ def load_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.read_current_credit(spark, cur_path)
 
 
-def upsert_newest(table: DataFrame, batch: DataFrame, key: str = "schedule_id", order: str = "sync_timestamp") -> DataFrame:
-    """Merge ``batch`` into ``table``: per key the version with the greatest
-    ``order`` wins, so a batch row replaces a stored one only when newer."""
-    return cr.newest_versions(table.unionByName(batch.select(*table.columns)), key, order)
-
-
-def replaced_versions(before: DataFrame, after: DataFrame, key: str = "schedule_id") -> DataFrame:
-    """Keys whose stored version changed: old and new paid amount, lateness
-    (NaN as NULL) and sync time."""
-    b = before.select(
-        key,
-        F.col("final_amount_paid").alias("old_paid"),
-        nan_to_null("days_late").alias("old_days_late"),
-        F.col("sync_timestamp").alias("old_sync"),
-    )
-    a = after.select(
-        key,
-        F.col("final_amount_paid").alias("new_paid"),
-        nan_to_null("days_late").alias("new_days_late"),
-        F.col("sync_timestamp").alias("new_sync"),
-    )
-    return b.join(a, key).where(F.col("new_sync") > F.col("old_sync")).select(
-        key, "old_paid", "new_paid", "old_days_late", "new_days_late", "old_sync", "new_sync"
-    )
-
-
 def merge_late_restatements(
     spark: SparkSession, data_dir: str, extraction_end: dt.datetime = RESTATEMENT_START
 ) -> DataFrame:
-    """Upsert versions synced after the main extraction into the current
-    credit table and report every instalment the merge replaced.
-
-    The table as of the extraction is written first; the merged table is
-    written beside it, so the report compares two stored states."""
-    root = path(spark, "tables", "restatements", data_key(data_dir, extraction_end))
-    rawc = raw(spark, data_dir, "credit_history")
-    cutoff = F.lit(extraction_end).cast("timestamp_ntz")
-    table = cr.newest_versions(rawc.where(F.col("sync_timestamp") < cutoff))
-    batch = rawc.where(F.col("sync_timestamp") >= cutoff)
-    table.write.mode("overwrite").parquet(f"{root}/before")
-    before = spark.read.parquet(f"{root}/before")
-    upsert_newest(before, batch).write.mode("overwrite").parquet(f"{root}/after")
-    after = spark.read.parquet(f"{root}/after")
-    return replaced_versions(before, after)
+    """Merge versions synced after the main extraction into the lasting credit table and report every
+    instalment that they replaced. A repeated run changes no file and reports the same."""
+    table = path(spark, "tables", "credit-store", data_key(data_dir, extraction_end))
+    versions = raw(spark, data_dir, "credit_history")
+    late = F.col("sync_timestamp") >= F.lit(extraction_end).cast("timestamp_ntz")
+    if not exists(spark, f"{table}/_SUCCESS"):
+        merge_versions(versions.where(~late), table)
+    merge_versions(versions.where(late), table)
+    return replaced_since(spark, table, extraction_end)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality as q
 from ..sources import ingest
+from ..workspace import data_key, exists, path
 from .common import raw
 
 
@@ -50,3 +53,23 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows and conflicting keys in each raw source."""
     parts = [q.duplicate_audit(n, raw(spark, data_dir, n), key) for n, key in q.AUDIT_KEYS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def running_source_profile(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Rows and distinct customers of each source by month and to date.
+
+    Only months after the last one stored are read (up to ``until``, if given). Each leaves a summary with a
+    sketch of its customers, and the totals to date come from the summaries."""
+    root = path(spark, "tables", "source-profiles", data_key(data_dir))
+    for name in q.MONTHLY:
+        column = q.PROFILED[name][1]
+        table, rows = f"{root}/table_name={name}", raw(spark, data_dir, name).where(F.col(column).isNotNull())
+        if exists(spark, f"{table}/_SUCCESS"):
+            last = spark.read.schema("month date").parquet(table).agg(F.max("month")).first()[0]
+            if last is not None:
+                rows = rows.where(F.col(column) >= F.add_months(F.lit(last), 1))
+        if until is not None:
+            rows = rows.where(F.col(column) < F.add_months(F.trunc(F.lit(until), "MM"), 1))
+        summary = q.month_summaries(rows, column)
+        summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
+    return q.running_profile(spark.read.schema(q.SUMMARY).parquet(root))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import stored as st
-from .common import history_for, raw
+from ..workspace import data_key, path
+from .common import credit_now, history_for, raw
 
 
 def latest_stored_segment(spark: SparkSession, data_dir: str, customer_ids: list[int] | None = None) -> DataFrame:
@@ -21,3 +22,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def collections_call_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers stored as Medium or High risk, with phone, action and last five instalments."""
     return st.collections_call_sheet(raw(spark, data_dir, "prediction_log"), history_for(spark, data_dir))
+
+
+def risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table that the risk dashboard reads, and return it."""
+    table = path(spark, "tables", "risk-dashboard", data_key(data_dir))
+    credit = credit_now(spark, data_dir, ("customer_id", "month", "expected_amount"))
+    rows = st.risk_dashboard(raw(spark, data_dir, "prediction_log"), credit)
+    rows.write.mode("overwrite").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)

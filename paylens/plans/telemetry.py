@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import EXTRACTED
 from ..operators import telemetry as tm
 from ..sources import ingest
 from .common import raw
@@ -45,3 +46,9 @@ def monthly_telemetry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device usage of each customer over its whole observed span."""
     return tm.device_usage_profile(telemetry_in_service(spark, data_dir))
+
+
+def repossession_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of accounts still in service by region and months since opening."""
+    accounts = raw(spark, data_dir, "loan_accounts")
+    return tm.repossession_survival(accounts, last_repossession(spark, data_dir), EXTRACTED.replace(day=1))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from paylens.plans import credit, evaluation, jobs, ledger, model, panel, quality, stored, telemetry
+from paylens.plans import credit, evaluation, feature_store, jobs, ledger, model, panel, quality, stored, telemetry
 from paylens.streaming import feeds
 
-MODULES = (panel, evaluation, quality, credit, ledger, telemetry, stored, model, jobs, feeds)
+MODULES = (panel, evaluation, quality, credit, ledger, telemetry, stored, model, jobs, feature_store, feeds)
 
 
 def job(name: str):

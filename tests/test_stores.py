@@ -1,5 +1,5 @@
 """Store writes: key checks, month-scoped replacement and idempotent reruns;
-the restatement merge replaces nothing when rerun."""
+the credit store rewrites only what a batch changes."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.config import RESTATEMENT_START
-from paylens.plans.credit import replaced_versions, upsert_newest
+from paylens.plans.credit import merge_late_restatements
 from paylens.sources import credit as cr
+from paylens.sources.credit_store import merge_versions, read_store, replaced_since
+from paylens.sources.schemas import CURRENT_CREDIT_COLUMNS
 from paylens.sources.sinks import DuplicateKeyError, write_feature_store, write_predictions
 from paylens.sources.tables import read_source
 
@@ -41,20 +43,39 @@ def test_duplicate_keys_are_refused(spark):
         write_feature_store(df, d)
 
 
-def test_restatement_merge_is_idempotent(spark, odd_dir):
+def _files(table):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(table) for f in names if f.startswith("part-")}
+
+
+def test_credit_store_merges_batches_and_leaves_other_folders_alone(spark, odd_dir):
     raw = read_source(spark, odd_dir, "credit_history")
-    cut = F.lit(RESTATEMENT_START).cast("timestamp_ntz")
-    table = cr.newest_versions(raw.where(F.col("sync_timestamp") < cut))
-    batch = raw.where(F.col("sync_timestamp") >= cut)
-    root = tempfile.mkdtemp(prefix="paylens-merge-")
-    table.write.parquet(f"{root}/t0")
-    t0 = spark.read.parquet(f"{root}/t0")
-    upsert_newest(t0, batch).write.parquet(f"{root}/t1")
-    t1 = spark.read.parquet(f"{root}/t1")
-    rep = replaced_versions(t0, t1)
-    assert rep.where(F.col("new_sync") <= F.col("old_sync")).count() == 0
-    assert rep.count() > 0
-    t2 = upsert_newest(t1, batch)
-    assert replaced_versions(t1, t2).count() == 0
-    pdf1, pdf2 = t1.toPandas(), t2.select(*t1.columns).toPandas()
-    assert rows(pdf1, list(pdf1.columns)) == rows(pdf2, list(pdf2.columns))
+    table = os.path.join(tempfile.mkdtemp(prefix="paylens-merge-"), "credit")
+
+    def synced(first, end):
+        at = F.col("sync_timestamp")
+        return raw.where((at >= F.lit(first).cast("timestamp_ntz")) & (at < F.lit(end).cast("timestamp_ntz")))
+
+    days = [dt.datetime(2000, 1, 1), RESTATEMENT_START, dt.datetime(2026, 3, 14), dt.datetime(2100, 1, 1)]
+    batches = [synced(a, b) for a, b in zip(days, days[1:])]
+    for batch in batches:
+        merge_versions(batch, table, ids_per_folder=500)
+    cols = list(CURRENT_CREDIT_COLUMNS)
+    want = cr.current_versions(raw, CURRENT_CREDIT_COLUMNS).select(*cols)
+    assert rows(read_store(spark, table).select(*cols).toPandas(), cols) == rows(want.toPandas(), cols)
+    before = _files(table)
+    assert [merge_versions(batch, table, ids_per_folder=500) for batch in batches] == [[], [], []]
+    assert _files(table) == before
+
+    one = raw.where("schedule_id is not null").limit(1).withColumn("sync_timestamp", F.lit(days[-1]).cast("timestamp_ntz"))
+    one = spark.createDataFrame(one.collect(), one.schema)
+    assert len(merge_versions(one, table, ids_per_folder=500)) == 1
+    after = _files(table)
+    assert len(before) > 20 and len(set(before.items()) & set(after.items())) >= len(before) - 2
+    changed = replaced_since(spark, table, days[-1]).collect()
+    assert [(r["schedule_id"], r["new_sync"]) for r in changed] == [(one.first()["schedule_id"], days[-1])]
+
+
+def test_restatement_report_repeats(spark, odd_dir):
+    first, again = (merge_late_restatements(spark, odd_dir).toPandas() for _ in range(2))
+    assert len(first) and (first["new_sync"] > first["old_sync"]).all()
+    assert rows(first, list(first.columns)) == rows(again, list(first.columns))
