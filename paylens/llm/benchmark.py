@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.common import mapped
+from paylens.llm.common import mapped, staged
 
 ITEMS = 20_000  # benchmark items searched for in one pass over the documents
-SHORTEST = 24  # normalised characters below which an item is too common a phrase to search for
+SHORT = 24  # normalised characters below which an item must be quoted exactly, as whole words
 PIECE = 12  # normalised characters that a piece has at least
 _OTHER = re.compile(r"[\W_]+")
 
@@ -29,7 +29,7 @@ def normalised(text: str | None) -> str:
 
 
 def edit_budget(length: int, share: float) -> int:
-    return min(int(length * share), length // PIECE - 1)
+    return max(0, min(int(length * share), length // PIECE - 1))
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -93,6 +93,10 @@ class Finder:
                     continue
                 seen.add((key, start))
                 item, masks, budget = self.items[key]
+                if len(item) < SHORT:
+                    if text[start - 1 : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        best[key] = 0, end + 1
+                    continue
                 low = max(0, start - budget)
                 edits, stop = nearest(item, masks, text[low : max(0, start + len(item) + budget)])
                 if edits <= budget and edits < best.get(key, (budget + 1,))[0]:
@@ -112,21 +116,28 @@ def _search(items: list[tuple[int, str]], share: float):
     return search
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
+def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [normalised(text.as_py()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(texts, pa.string())], ["item_id", "text"])
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, shortest: int = 1) -> DataFrame:
     """(doc_id, item_id, edits, match_end) for each document that holds a benchmark item.
 
     Texts are compared as ``normalised``; an item may differ in ``share`` of its characters, less if its
-    pieces would get shorter than PIECE. match_end counts normalised characters. Items shorter than
-    SHORTEST and null texts match nothing; of items equal in text the smallest id is reported. Items are
-    searched for in blocks of ITEMS, each with a pass over ``docs``, so any number of them fits."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.length("text") >= SHORTEST)
-    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null and text is not null")
-    benchmark = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    blocks = max(1, -(-benchmark.count() // ITEMS))
+    pieces would get shorter than PIECE. match_end counts normalised characters. Items under SHORT
+    characters match exact whole words only, and those under ``shortest``, null texts and texts without a letter or
+    digit match nothing. Of items that are equal as compared the smallest id is reported. Items are searched for in
+    blocks of about ITEMS, each with a pass over ``docs``, so any number of them fits."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text <> ''")
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null")
+    items = mapped(benchmark, _normalise, "item_id long, text string").filter(F.length("text") >= max(1, shortest))
+    items = staged(items.groupBy("text").agg(F.min("item_id").alias("item_id")), "benchmark-items")
+    blocks = max(1, -(-items.count() // ITEMS))
     out = None
     for block in range(blocks):
-        rows = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        items = {text: r["item_id"] for r in reversed(rows) if len(text := normalised(r["text"])) >= SHORTEST}
-        found = mapped(docs, _search([(key, text) for text, key in items.items()], share), "doc_id long, item_id long, edits long, match_end long")
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id").collect()
+        found = mapped(docs, _search([(r["item_id"], r["text"]) for r in rows], share), "doc_id long, item_id long, edits long, match_end long")
         out = found if out is None else out.unionByName(found)
     return out

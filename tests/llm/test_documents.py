@@ -112,6 +112,19 @@ def test_edit_distance_and_benchmark_search(spark, docs):
         assert benchmark.nearest(a, masks, b)[0] == best
 
 
+def test_short_benchmark_items_and_any_number_of_blocks(spark, monkeypatch):
+    long = "what is the capital of the smallest country"
+    texts = ["He asked: Blue whale, sir?", "bluewhale blue whales", f"so {long}", "Blue  WHALE", "\u9be8\u306f\u9b5a"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = [(5, "blue whale"), (3, "Blue-whale!"), (7, "BLUE WHALE"), (8, long), (9, long.upper() + "?"), (4, "\u9be8\u306f\u9b5a"), (6, "?!"), (None, long)]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    for block in (20_000, 1):
+        monkeypatch.setattr(benchmark, "ITEMS", block)
+        got = sorted((r["doc_id"], r["item_id"], r["edits"], r["match_end"]) for r in benchmark.find_benchmark_items(docs, items).collect())
+        assert got == [(0, 3, 0, 19), (2, 8, 0, 3 + len(long)), (3, 3, 0, 10), (4, 4, 0, 3)]
+    assert [r["doc_id"] for r in benchmark.find_benchmark_items(docs, items, shortest=24).collect()] == [2]
+
+
 def test_strict_personal_data_equals_plain_patterns():
     # Invented addresses and numbers; the card numbers are well-known test values.
     parts = ["a.b@c.example.org", "x@y", "@@", "a@b.co_x@y.com", "10.0.0.255", "1.2.3.4.5", "999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+12", "+((((", "12", ".", "é ", "+49 30 1234567 "]
