@@ -53,8 +53,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that quote a benchmark item."""
-    leaks = stored_ids(benchmark.find_benchmark_items(docs.select(known_id(), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet")), "leaking-documents")
+    """Drop documents that quote a benchmark item of 24 characters or more. Shorter ones, such as an answer of one
+    word, stand in many texts that have nothing to do with the benchmark."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    leaks = stored_ids(benchmark.find_benchmark_items(docs.select(known_id(), "text"), items, shortest=24), "leaking-documents")
     return without(docs, leaks)
 
 
