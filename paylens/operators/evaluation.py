@@ -8,7 +8,7 @@ step needs one task to see all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,8 +154,6 @@ def approx_roc_auc(scored: DataFrame, group: str = "dataset", n_bins: int = 2000
     per_bin = binned.groupBy(group, "_bin").agg(
         F.sum(F.col("label").cast("bigint")).alias("pos"), F.sum((1 - F.col("label")).cast("bigint")).alias("neg")
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     u = _auc_from_counts(per_bin.withColumn("cum_neg", F.sum("neg").over(w)), group)
     return _auc_rows(scored, u, group)
@@ -272,3 +270,20 @@ def outcome_drilldown(test: DataFrame) -> DataFrame:
 
 def tiers(scored: DataFrame, low_cut: float = 0.3, high_cut: float = 0.6) -> DataFrame:
     return with_tiers(scored, "score", low_cut, high_cut, high_cut)
+
+
+def replayed_predictions(stored: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each customer's newest prediction per month beside the feature row known before that month, and whether
+    an instalment due in it went 30 days late.
+
+    ``panel``: history rows with features and ``par30``. A row stands from the month after its own to the month of
+    the next row, so a prediction meets one row of its customer at most; without any, its features are NULL."""
+    names = {"par30_probability": "stored_probability", "risk_segment": "stored_segment"}
+    newest = stored.groupBy("customer_id", "prediction_month").agg(F.max_by(F.struct(*names), "created_at").alias("row"))
+    newest = newest.select("customer_id", "prediction_month", *(F.col(f"row.{c}").alias(n) for c, n in names.items()))
+    late = panel.groupBy("customer_id", F.col("month").alias("prediction_month")).agg(F.max("par30").cast("int").alias("went_late"))
+    following = F.lead("month").over(Window.partitionBy("customer_id").orderBy("seq"))
+    spans = panel.withColumn("until", following).drop("par30")
+    month = F.col("prediction_month")
+    known = (newest["customer_id"] == spans["customer_id"]) & (month > spans["month"]) & (spans["until"].isNull() | (month <= spans["until"]))
+    return newest.join(spans, known, "left").drop(spans["customer_id"]).join(late, ["customer_id", "prediction_month"], "left")

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from .. import __version__
 from ..config import DEFAULT_CUTOFF, FEATURES, Splits
+from ..functions import risk_segment
 from ..modeling import gbt
 from ..modeling.jobs import round_errors, shap_long, split_gains
 from ..modeling.trees import load_ensemble
 from ..operators import evaluation as ev
+from ..operators.history import feature_panel
 from ..workspace import data_key, exists, path, stage
+from .common import history_for, raw
 from .evaluation import labelled_splits
 from .panel import build_features
 
@@ -178,3 +181,59 @@ def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy(F.col("mean_abs_shap").desc(), "feature")
     )
+
+
+def replay_stored_predictions(
+    spark: SparkSession, data_dir: str, judged_until: dt.date = dt.date(2026, 1, 1), params: gbt.BoostingParams = gbt.BoostingParams()
+) -> DataFrame:
+    """Repeat every stored prediction with the saved model, from what was known before its month, and set both
+    beside what happened. Months after ``judged_until`` are too recent to judge. The ROC AUC of both scores on the
+    judged rows is stored under ``replay_report_path``."""
+    model, _ = saved_model(spark, data_dir, params)
+    panel = feature_panel(history_for(spark, data_dir), keep=("par30",)).select("customer_id", "seq", "month", "par30", *FEATURES)
+    rows = ev.replayed_predictions(raw(spark, data_dir, "prediction_log"), panel)
+    known = F.col("seq").isNotNull()
+    scored = gbt.positive_probability(model, rows, "new_probability")
+    scored = scored.withColumn("new_probability", F.when(known, F.col("new_probability")))
+    judged = F.when(F.col("prediction_month") <= F.lit(judged_until), F.col("went_late"))
+    out = stage(
+        scored.select(
+            "customer_id", "prediction_month", "stored_probability", "stored_segment", "new_probability",
+            risk_segment("new_probability").alias("new_segment"), judged.alias("went_late"),
+        ),
+        "replayed-predictions",
+    )
+    both = out.where("went_late is not null and new_probability is not null").withColumnRenamed("went_late", "label")
+    report = ev.roc_auc(both.unpivot(["label"], ["stored_probability", "new_probability"], "dataset", "score"))
+    report.write.mode("overwrite").parquet(replay_report_path(spark, data_dir))
+    return out
+
+
+def replay_report_path(spark: SparkSession, data_dir: str) -> str:
+    return path(spark, "tables", "replay-report", data_key(data_dir))
+
+
+SETTINGS = {"shallow": gbt.BoostingParams(), "deep": gbt.BoostingParams(rounds=500, depth=5)}
+
+
+def model_selection_job(spark: SparkSession, data_dir: str, settings: dict[str, gbt.BoostingParams] = SETTINGS) -> DataFrame:
+    """Fit each of ``settings`` on the training months, select the one that ranks the validation months best, and
+    save it under ``selected_model_path``. The test months are scored for the report only. The first setting wins
+    ties, and where the validation rows lack a class."""
+    label = "par30_next_month"
+    panel = stage(labelled_splits(spark, data_dir).select("customer_id", "seq", "dataset", label, *FEATURES), "selection-panel")
+    rest = panel.where("dataset in ('validation', 'test')")
+    models, out = {}, []
+    for name, params in settings.items():
+        models[name] = fit_classifier(panel.where("dataset = 'train'"), FEATURES, params).model
+        scored = gbt.positive_probability(models[name], rest).select("dataset", F.col(label).alias("label"), F.col("par30_probability").alias("score"))
+        auc = {r["dataset"]: r["auc"] for r in ev.roc_auc(stage(scored, "selection-scores")).collect()}
+        out.append((name, params.rounds, params.depth, auc.get("validation"), auc.get("test")))
+    best = max(out, key=lambda r: -1.0 if r[3] is None else r[3])[0]
+    models[best].write().overwrite().save(selected_model_path(spark, data_dir))
+    columns = "setting string, rounds int, depth int, validation_auc double, test_auc double, selected boolean"
+    return spark.createDataFrame([(*r, r[0] == best) for r in out], columns)
+
+
+def selected_model_path(spark: SparkSession, data_dir: str) -> str:
+    return path(spark, "models", "selected", data_key(data_dir, __version__))

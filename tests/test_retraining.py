@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from paylens.config import SCRIPT
 from paylens.modeling.gbt import BoostingParams, MissingClassError
+from paylens.operators import evaluation
 from paylens.plans import jobs, model, panel
 from paylens.plans.common import credit_now
+from paylens.sources.tables import read_source
 
 QUICK = BoostingParams(rounds=5)
 STARTS = (dt.date(2025, 6, 1), dt.date(2025, 9, 1))
@@ -44,3 +47,41 @@ def test_fresh_model_scores_to_csv(spark, tiny_dir):
     folder = jobs.export_root(spark, tiny_dir)
     assert spark.read.option("header", True).csv(f"{folder}/fresh_predictions").count() == got.count()
     assert float(spark.read.option("header", True).csv(f"{folder}/training_report").first()["validation_auc"]) > 0.5
+
+
+def test_best_setting_is_saved_and_replays_stored_predictions(spark, small_dir):
+    settings = {"shallow": QUICK, "deep": BoostingParams(rounds=8, depth=5)}
+    rows = model.model_selection_job(spark, small_dir, settings).collect()
+    assert [(r["setting"], r["rounds"], r["depth"]) for r in rows] == [("shallow", 5, 3), ("deep", 8, 5)]
+    (chosen,) = [r for r in rows if r["selected"]]
+    assert chosen["validation_auc"] == max(r["validation_auc"] for r in rows) > 0.6
+    assert len(PipelineModel.load(model.selected_model_path(spark, small_dir)).stages[-1].trees) == chosen["rounds"]
+
+    history: dict = {}
+    for r in panel.customer_history(spark, small_dir).orderBy("seq").collect():
+        history.setdefault(r["customer_id"], []).append(r)
+    newest: dict = {}
+    for r in read_source(spark, small_dir, "prediction_log").orderBy("created_at").collect():
+        newest[r["customer_id"], r["prediction_month"]] = (r["par30_probability"], r["risk_segment"])
+    got = model.replay_stored_predictions(spark, small_dir, params=QUICK).collect()
+    assert len(got) == len(newest)
+    for r in got:
+        mine = history.get(r["customer_id"], [])
+        due = [h["par30"] for h in mine if h["month"] == r["prediction_month"]]
+        known = any(h["month"] < r["prediction_month"] for h in mine)
+        assert newest[r["customer_id"], r["prediction_month"]] == (r["stored_probability"], r["stored_segment"])
+        assert r["went_late"] == (max(due) if due and r["prediction_month"] <= dt.date(2026, 1, 1) else None)
+        assert (r["new_probability"] is not None) == known == (r["new_segment"] is not None)
+    report = spark.read.parquet(model.replay_report_path(spark, small_dir)).collect()
+    judged = sum(r["went_late"] is not None and r["new_probability"] is not None for r in got)
+    assert sorted((r["dataset"], r["rows"]) for r in report) == [("new_probability", judged), ("stored_probability", judged)]
+
+
+def test_replay_uses_the_last_row_before_the_month(spark):
+    day = lambda m: dt.date(2025, m, 1)
+    rows = [(1, 1, day(1), 0), (1, 2, day(2), 1), (1, 3, day(2), 0), (1, 4, day(5), 1)]  # made up for the test
+    found = spark.createDataFrame(rows, "customer_id long, seq int, month date, par30 int")
+    stored = [(c, day(m), 0.5, "Medium", 1) for c, m in ((1, 1), (1, 2), (1, 3), (1, 5), (1, 9), (2, 3))]
+    stored = spark.createDataFrame(stored, "customer_id long, prediction_month date, par30_probability double, risk_segment string, created_at int")
+    got = {(r["customer_id"], r["prediction_month"].month): (r["seq"], r["went_late"]) for r in evaluation.replayed_predictions(stored, found).collect()}
+    assert got == {(1, 1): (None, 0), (1, 2): (1, 1), (1, 3): (3, None), (1, 5): (3, 1), (1, 9): (4, None), (2, 3): (None, None)}
