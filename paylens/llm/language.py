@@ -1,7 +1,7 @@
 """Language identification by prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts, two bytes deep. A byte costs what its longest known context
-says; a context that has never seen it pays an escape and asks the next shorter one. The language whose
+Each language has a tree of byte contexts, up to five bytes deep where the language has them often enough. A
+byte costs what its longest known context says; a context that has never seen it pays an escape and asks the next shorter one. The language whose
 frozen tree encodes a text in the fewest bits is predicted.
 """
 
@@ -19,94 +19,99 @@ from paylens.llm.common import mapped
 from paylens.llm.words import raw, small_parts
 
 DOCS_PER_LANGUAGE = 5000  # training documents of a language, about
-_FOLD = np.arange(256, dtype=np.int32)
+DEPTH = 5  # bytes of context at most
+SEEN = 100  # times that a language must have a context of three or more bytes for it to get a node
+_FOLD = np.arange(256, dtype=np.int64)
 _FOLD[65:91] += 32
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, its two predecessors and itself as one number, A-Z read as a-z; and each text's
-    first byte. Two line breaks stand before every text."""
+def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte, its DEPTH predecessors and itself as one number, A-Z read as a-z; and each text's
+    first byte. Line breaks stand before every text."""
     data, offsets = raw(texts)
     data = _FOLD[data]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     codes = data.copy()
-    codes[1:] += data[:-1] << 8
-    codes[2:] += data[:-2] << 16
-    first = offsets[:-1][np.diff(offsets) > 0]
-    codes[first] = data[first] + (10 << 16) + (10 << 8)
-    second = first + 1
-    second = second[(second < len(data)) & ~np.isin(second, offsets)]
-    codes[second] = data[second] + (data[second - 1] << 8) + (10 << 16)
+    for k in range(1, DEPTH + 1):
+        codes[k:] |= data[:-k] << 8 * k
+        early = np.flatnonzero(place < k)
+        codes[early] = codes[early] & ~(255 << 8 * k) | 10 << 8 * k
     return codes, offsets
 
 
+class Order(NamedTuple):
+    """What a language says about contexts of one length."""
+
+    grams: np.ndarray  # contexts with the byte after them, ascending
+    bits: np.ndarray
+    contexts: np.ndarray  # ascending
+    escape: np.ndarray  # bits to leave each context
+
+
 class Trees(NamedTuple):
     languages: list[str]
-    known: np.ndarray  # trigrams seen in any language
-    full: np.ndarray  # bits of each known trigram's last byte, by language
-    pair: np.ndarray  # bits of a byte after one byte of context
-    escape: np.ndarray  # bits to leave a context of two bytes
-
-
-def _bits(context: np.ndarray, n: np.ndarray, contexts: int, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bits of each (context, byte) seen ``n`` times and of each context's escape. A byte not seen costs the
-    escape and what the shorter context says; a context never seen costs nothing to leave."""
-    total = np.bincount(context, weights=n, minlength=contexts)
-    kinds = np.bincount(context[n > 0], minlength=contexts)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        escape = np.where(total > 0, np.log2((total + kinds) / np.maximum(kinds, 1)), 0)
-        seen = np.log2(total + kinds)[context] - np.log2(n)
-    return np.where(n > 0, seen, escape[context] + shorter), escape
-
-
-def grow_trees(counts: list[tuple[str, int, int]]) -> Trees:
-    """Frozen statistics from (language, trigram, count) rows."""
-    languages = sorted({r[0] for r in counts})
-    known = np.array(sorted({r[1] for r in counts}), dtype=np.int64)
-    n = np.zeros((len(languages), len(known)))
-    n[[languages.index(r[0]) for r in counts], np.searchsorted(known, [r[1] for r in counts])] = [r[2] for r in counts]
-    full, pair, escape = [], [], []
-    every = np.arange(1 << 16)
-    for row in n:
-        pairs = np.bincount(known & 0xFFFF, weights=row, minlength=1 << 16)
-        single = pairs.reshape(256, 256).sum(axis=0)
-        one, _ = _bits(np.zeros(256, dtype=np.int64), single, 1, np.full(256, 8.0))
-        two, _ = _bits(every >> 8, pairs, 256, one[every & 0xFF])
-        three, leave = _bits(known >> 8, row, 1 << 16, two[known & 0xFFFF])
-        full, pair, escape = [*full, three], [*pair, two], [*escape, leave]
-    return Trees(languages, known, *(np.array(x, dtype=np.float32) for x in (full, pair, escape)))
-
-
-def code_lengths(trees: Trees, place: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Bits that each language (column) needs for each text (row). ``place``: see ``places``."""
-    codes, offsets = trigrams(texts)
-    out = np.zeros((len(texts), len(trees.languages)))
-    filled = np.flatnonzero(np.diff(offsets))
-    at = place[codes]
-    new = np.flatnonzero(at < 0)
-    for k in range(len(trees.languages)):
-        bits = trees.full[k][at]
-        bits[new] = trees.escape[k][codes[new] >> 8] + trees.pair[k][codes[new] & 0xFFFF]
-        if len(filled):
-            out[filled, k] = np.add.reduceat(bits, offsets[filled], dtype=np.float64)
-    return out
+    orders: list[list[Order]]  # by language, then by length of context
+
+
+def _order(found: np.ndarray, n: np.ndarray) -> Order:
+    contexts, at, kinds = np.unique(found >> 8, return_inverse=True, return_counts=True)
+    total = np.bincount(at, weights=n, minlength=len(contexts)) + kinds
+    bits = np.log2(total)[at] - np.log2(n)
+    return Order(found, bits.astype(np.float32), contexts, np.log2(total / kinds).astype(np.float32))
 
 
-def places(trees: Trees) -> np.ndarray:
-    """Position of every possible trigram among the known ones, else -1."""
-    out = np.full(1 << 24, -1, dtype=np.int32)
-    out[trees.known] = np.arange(len(trees.known))
+def grow_trees(counts: pa.Table) -> Trees:
+    """Frozen statistics from rows (lang, size, gram, n): how often a language has a context with the byte
+    after it, ``size`` bytes in all."""
+    counts = counts.sort_by([("lang", "ascending"), ("size", "ascending"), ("gram", "ascending")])
+    names = np.array(counts["lang"].to_pylist(), dtype=object)
+    size, gram, n = (counts[c].to_numpy() for c in ("size", "gram", "n"))
+    languages = sorted(set(names))
+    parts = [[(names == name) & (size == k) for k in range(1, DEPTH + 2)] for name in languages]
+    return Trees(languages, [[_order(gram[own], n[own]) for own in row] for row in parts])
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+    if not len(keys):
+        return np.broadcast_to(other, len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
+
+
+def code_lengths(trees: Trees, texts: pa.Array) -> np.ndarray:
+    """Bits that each language (column) needs for each text (row).
+
+    A byte not seen after a context costs the escape and what the next shorter one says; a context without a
+    node costs nothing to leave. Every different gram is looked up once."""
+    codes, offsets = grams(texts)
+    out = np.zeros((len(texts), len(trees.languages)))
+    filled = np.flatnonzero(np.diff(offsets))
+    if not len(filled):
+        return out
+    different, place = np.unique(codes, return_inverse=True)
+    levels = [different]
+    shorter = []  # where each gram's last bytes are among those of the level below
+    for size in range(DEPTH, 0, -1):
+        below, at = np.unique(levels[-1] & ((1 << 8 * size) - 1), return_inverse=True)
+        levels, shorter = [*levels, below], [*shorter, at]
+    for k, orders in enumerate(trees.orders):
+        bits = np.full(len(levels[-1]), 8.0)
+        for order, level, at in zip(orders, reversed(levels), [slice(None), *reversed(shorter)]):
+            left = bits[at] + _look_up(order.contexts, order.escape, level >> 8, 0.0)
+            bits = _look_up(order.grams, order.bits, level, left)
+        out[filled, k] = np.add.reduceat(bits[place], offsets[filled])
     return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in small_parts(batch):
-            codes, offsets = trigrams(part.column("text"))
+            codes, offsets = grams(part.column("text"))
             names = part.column("lang").dictionary_encode()
             language = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(offsets))
-            found, n = np.unique(language << 24 | codes, return_counts=True)
+            found, n = np.unique(language << 48 | codes, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [names.dictionary.take(pa.array(found >> 24)), pa.array(found & 0xFFFFFF), pa.array(n)], ["lang", "code", "n"]
+                [names.dictionary.take(pa.array(found >> 48)), pa.array(found & ((1 << 48) - 1)), pa.array(n)], ["lang", "code", "n"]
             )
 
 
@@ -120,7 +125,11 @@ def train_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> T
         share = F.when(F.col("lang") == r["lang"], min(1.0, per_language / r["count"])).otherwise(share)
     docs = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     counts = mapped(docs.select("text", "lang"), _count, "lang string, code long, n long")
-    return grow_trees([tuple(r) for r in counts.groupBy("lang", "code").agg(F.sum("n")).collect()])
+    longest = counts.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    sizes = longest.select("lang", "code", "n", F.explode(F.sequence(F.lit(1), F.lit(DEPTH + 1))).alias("size"))
+    every = sizes.groupBy("lang", "size", F.expr("code & (shiftleft(1L, 8 * size) - 1)").alias("gram")).agg(F.sum("n").alias("n"))
+    nodes = every.groupBy("lang", "size", F.shiftright("gram", 8)).agg(F.sum("n").alias("seen"), F.collect_list(F.struct("gram", "n")).alias("after"))
+    return grow_trees(nodes.filter((F.col("size") <= 3) | (F.col("seen") >= SEEN)).select("lang", "size", F.inline("after")).toArrow())
 
 
 def identify_languages(docs: DataFrame, trees: Trees, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -129,11 +138,10 @@ def identify_languages(docs: DataFrame, trees: Trees, text: str = "text", key: s
     every text if ``trees`` knows no language. Ties go to the first language by name."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = places(trees)
         names = pa.array(trees.languages, pa.string())
         for batch in batches:
             for part in small_parts(batch):
-                bits = code_lengths(trees, place, part.column("text"))
+                bits = code_lengths(trees, part.column("text"))
                 best = bits.argmin(axis=1)
                 score = 1 / np.exp2(bits.min(axis=1)[:, None] - bits).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(

@@ -222,25 +222,26 @@ def test_language_trees_cost_what_a_plain_reading_costs(spark):
     trees = language.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert trees.languages == ["de", "en"]
     counts: dict = {}
-    text = b"\n\n" + rows[0][1].encode()
-    for i in range(2, len(text)):
-        for order in range(3):
+    text = b"\n" * 5 + rows[0][1].encode()
+    for i in range(5, len(text)):
+        for order in range(6):
             at = counts.setdefault(text[i - order : i], {})
             at[text[i]] = at.get(text[i], 0) + 1
 
     def bits(context, byte):
         at = counts.get(context)
         shorter = lambda: bits(context[1:], byte) if context else 8.0
-        if not at:
+        if not at or len(context) > 2 and sum(at.values()) * 20 < language.SEEN:
             return shorter()
         total = sum(at.values()) * 20 + len(at)
         return np.log2(total / (at[byte] * 20)) if byte in at else np.log2(total / len(at)) + shorter()
 
-    sample = "Undo the das"
-    read = b"\n\n" + sample.lower().encode()
-    want = sum(bits(read[i - 2 : i], read[i]) for i in range(2, len(read)))
-    got = language.code_lengths(trees, language.places(trees), pa.array([None, sample, ""]))
-    assert got[1, 0] == pytest.approx(want, rel=1e-5) and not got[[0, 2]].any()
+    samples = ["Undo the das", "d", "nicht der die das und", "\u00e9t\u00e9"]
+    got = language.code_lengths(trees, pa.array([None, *samples, ""]))
+    for sample, row in zip(samples, got[1:]):
+        read = b"\n" * 5 + sample.lower().encode()
+        assert row[0] == pytest.approx(sum(bits(read[i - 5 : i], read[i]) for i in range(5, len(read))), rel=1e-5)
+    assert not got[[0, -1]].any()
     odd = spark.createDataFrame([(1, None), (2, "12 34"), (3, "nicht das"), (4, "that of the")], "doc_id long, text string")
     assert {r[0]: r[1] for r in language.identify_languages(odd, trees).collect()} == {1: "und", 2: "und", 3: "de", 4: "en"}
 
