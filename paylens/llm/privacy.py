@@ -3,14 +3,15 @@
 Generators with high recall propose spans that may be an address, a number or both. Strict formats decide
 some of them, and failed checks rule out others; both teach gradient-boosted trees how such spans look and
 what stands around them, without the check digits and markers that the formats rest on. Undecided spans that
-score above a threshold are added to those of the strict formats. It is calibrated for precision on the
-decided spans of all documents kept from training.
+score above a threshold are added to those of the strict formats. It is calibrated for precision on all decided
+spans, each scored by trees that have not seen its document.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -24,7 +25,7 @@ from paylens.llm.common import mapped, staged
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCS = 50_000  # documents that the trees learn from, about
 PRECISION = 0.99
-DOUBT = 10  # wrong spans assumed beside those counted, so that few rows set no threshold
+CERTAINTY = 1.645  # standard deviations by which the counted precision must exceed it, so that few spans set no threshold
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -123,10 +124,10 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strict.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
             mine = []
             at = 0
-            for a, k, b in sorted(_candidates(text)) if found or "@" in text or _NUMBER.search(text) else ():
+            for a, k, b in sorted(_candidates(text)) if found or _AT.search(text) or _NUMBER.search(text) else ():
                 while at < len(found) and found[at][2] <= a:
                     at += 1
-                over = [s for s in found[at : at + 4] if s[0] < b and s[2] > a]
+                over = [s for s in takewhile(lambda s: s[0] < b, islice(found, at, None)) if s[2] > a]
                 mine.append({"start": a, "kind": k, "end": b, "strict": 2 if any(s[1] == k for s in over) else int(bool(over) or ruled_out(text, a, k, b)), "features": _features(text, a, k, b)})
             guesses.append(mine)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(strict, pa.list_(kind)), pa.array(guesses, pa.list_(guess))], ["doc_id", "strict", "guesses"])
@@ -145,6 +146,13 @@ def _scored(guesses: DataFrame, training: DataFrame) -> DataFrame:
     return scored.select(*guesses.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def surely(right: int, n: int) -> float:
+    """Share of right spans that ``right`` of ``n`` show at least (lower end of Wilson's interval)."""
+    z = CERTAINTY**2
+    share = right / n
+    return (share + z / (2 * n) - CERTAINTY * (share * (1 - share) / n + z / (4 * n * n)) ** 0.5) / (1 + z / n)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, strict, added) for each row of ``docs`` (doc_id, text).
 
@@ -164,8 +172,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     guesses = found.filter("size(guesses) > 0").select("doc_id", F.explode("guesses").alias("guess"))
     share = min(1.0, TRAINING_DOCS / max(1, found.count()))
     place: Column = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    scored = staged(_scored(guesses, guesses.filter(place < 0.8 * share)), "personal-data-scores")
-    judged = scored.filter((place >= 0.8 * share) & (F.col("guess.strict") > 0)).groupBy(F.col("guess.kind").alias("kind"), F.floor(F.col("probability") * 100).alias("bin"))
+    first, second = guesses.filter(place < 0.5 * share), guesses.filter((place >= 0.5 * share) & (place < share))
+    scored = _scored(guesses.filter(place >= 0.5 * share), first).unionByName(_scored(first, second))
+    scored = staged(scored, "personal-data-scores")
+    judged = scored.filter("guess.strict > 0").groupBy(F.col("guess.kind").alias("kind"), F.floor(F.col("probability") * 100).alias("bin"))
     bins = judged.agg(F.count("*").alias("n"), F.sum((F.col("guess.strict") == 2).cast("int")).alias("right")).collect()
     passes = F.lit(False)
     for kind in range(len(KINDS)):
@@ -173,7 +183,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         threshold = None
         for r in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["bin"]):
             n, right = n + r["n"], right + r["right"]
-            if right >= PRECISION * (n + DOUBT) and r["bin"] >= 50:
+            if surely(right, n) >= PRECISION and r["bin"] >= 50:
                 threshold = r["bin"] / 100
         if threshold is not None:
             passes = passes | ((F.col("guess.kind") == kind) & (F.col("probability") >= threshold))

@@ -148,19 +148,31 @@ def test_personal_data_of_odd_rows(docs, texts):
     assert privacy.find_personal_data(docs.limit(0)).count() == 0
 
 
-def test_trees_add_phones_without_a_plus_sign(spark):
+def test_addresses_spelled_out_are_proposed_and_few_spans_decide_nothing():
+    import pyarrow as pa
+
+    # Invented addresses.
+    texts = pa.array(["write to jo[at]host.example", "nothing here", None])
+    (out,) = privacy._propose(iter([pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), texts], ["doc_id", "text"])]))
+    assert [[(g["start"], g["kind"], g["end"]) for g in row] for row in out.column("guesses").to_pylist()] == [[(9, 0, 27)], [], []]
+    assert privacy.surely(200, 200) < privacy.PRECISION < privacy.surely(300, 300)
+    assert privacy.surely(980, 1000) < 0.98 < privacy.surely(9_900, 10_000)
+
+
+@pytest.mark.parametrize("count", [60, 600])
+def test_trees_add_phones_without_a_plus_sign(spark, count):
     # Invented numbers; every tenth text has a phone number without a plus sign, and all have failed check digits.
     rng = random.Random(4)
     phone = lambda: f"1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
     rows = []
-    for k in range(600):
+    for k in range(count):
         parts = [f"+{phone()}" for _ in range(15)] + [str(rng.randint(10**15, 10**16 - 1)) for _ in range(15)] + [phone()] * (k % 10 == 0)
         rng.shuffle(parts)
         rows.append((k, " and ".join(parts)))
     got = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = {r["doc_id"]: [rows[r["doc_id"]][1][s["start"] : s["end"]] for s in r["added"]] for r in got}
     want = {k: re.findall(r"(?<!\+)\b1 \([0-9]+\) 555-[0-9]{4}", t) for k, t in rows}
-    assert found == want and sum(map(len, want.values())) == 60
+    assert found == want and sum(map(len, want.values())) == count // 10
 
 
 def test_shards_hold_every_row_once(spark, docs, texts, tmp_path):
