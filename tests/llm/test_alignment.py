@@ -73,3 +73,11 @@ def test_documents_equal_whole_texts(spark, files, block, lookup):
 def test_empty_table(spark, files):
     found, pairs = alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert found.count() == pairs.count() == 0
+
+
+def test_words_met_once_are_forgotten(files):
+    model = alignment.Aligner(*(Path(f).read_bytes() for f in files))
+    model.look_up([" ".join(f"w{k}" for k in range(200_000)), "again again"])
+    codes, found = model.look_up(["again w7 new"])
+    assert len(model.known) == len(found.groups) == 3
+    assert [found.groups[c] for c in codes[0]] == alignment.Aligner(*(Path(f).read_bytes() for f in files)).look_up(["again w7 new"])[1].groups
