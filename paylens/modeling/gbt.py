@@ -1,4 +1,4 @@
-"""Class-weighted gradient-boosted trees with logistic loss on MLlib.
+"""Class-weighted gradient-boosted trees with logistic loss, kept as an MLlib model.
 
 MLlib trees cannot take missing values, so a missing feature is replaced by a
 sentinel far below any real value inside the saved pipeline: missing values
@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .boosting import as_classifier, grow_trees, thresholds
+
 # Stand-in for a missing feature value; below every real feature value.
 SENTINEL = -1.0e12
 
@@ -45,31 +46,15 @@ def _filled(features: tuple[str, ...]) -> list[str]:
     return [f"_in_{i}" for i in range(len(features))]
 
 
-def build_pipeline(features: tuple[str, ...], params: BoostingParams = BoostingParams()) -> Pipeline:
+def _inputs(features: tuple[str, ...]) -> list[SQLTransformer | VectorAssembler]:
+    """Stages that fill missing values and put the features in order."""
     fill = ", ".join(
         f"coalesce(CAST(`{f}` AS DOUBLE), CAST({SENTINEL!r} AS DOUBLE)) AS {g}" for f, g in zip(features, _filled(features))
     )
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
-            VectorAssembler(inputCols=_filled(features), outputCol="features"),
-            GBTClassifier(
-                labelCol="label",
-                weightCol="weight",
-                featuresCol="features",
-                lossType="logistic",
-                maxIter=params.rounds,
-                maxDepth=params.depth,
-                stepSize=params.learning_rate,
-                subsamplingRate=params.row_sample,
-                featureSubsetStrategy=str(params.feature_sample),
-                minInstancesPerNode=params.min_rows_per_node,
-                maxBins=params.max_bins,
-                seed=params.seed,
-                checkpointInterval=10,
-            ),
-        ]
-    )
+    return [
+        SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
+        VectorAssembler(inputCols=_filled(features), outputCol="features"),
+    ]
 
 
 def class_counts(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -85,12 +70,11 @@ def fit(
     params: BoostingParams = BoostingParams(),
 ) -> PipelineModel:
     """Fit the pipeline; positives weigh ``positive_weight``, negatives 1."""
-    rows = train.where(F.col(label).isNotNull()).select(
-        *features,
-        F.col(label).cast("double").alias("label"),
-        F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("weight"),
-    )
-    return build_pipeline(features, params).fit(rows)
+    stages = _inputs(features)
+    rows = stages[0].transform(train.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("label")))
+    edges = thresholds(rows, _filled(features), params.max_bins)
+    trees = grow_trees(rows, _filled(features), edges, float(positive_weight), params)
+    return PipelineModel([*stages, as_classifier(train.sparkSession, trees, edges, params.learning_rate)])
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, out: str = "par30_probability") -> DataFrame:

@@ -93,3 +93,18 @@ def test_one_class_training_fails_clearly(spark):
     df = spark.createDataFrame([tuple([1.0] * len(FEATURES)) + (0,)] * 5, ", ".join(f"{f} double" for f in FEATURES) + ", par30_next_month int")
     with pytest.raises(gbt.MissingClassError):
         train_and_save(df, df, FEATURES, os.path.join(tempfile.mkdtemp(), "m"), SHORT)
+
+
+def test_first_split_is_the_best_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("paylens.modeling.boosting.BLOCK", 100)
+    rows = [(float(k % 7), None if k % 10 == 0 else float(k % 3), int(k % 3 == 2 and k % 10 != 0)) for k in range(2100)]  # made up for the test
+    train = spark.createDataFrame(rows, "a double, b double, late int").repartition(5)
+    one = gbt.BoostingParams(rounds=1, depth=2, row_sample=1.0, feature_sample=1.0)
+    tree = gbt.fit(train, ("a", "b"), "late", 2.0, one).stages[-1].trees[0]
+    root = tree._call_java("rootNode")
+    assert (root.split().featureIndex(), root.split().threshold()) == (1, 1.5)
+    assert (root.leftChild().prediction(), root.rightChild().prediction()) == (-1.0, 1.0)
+    late = sum(r[2] for r in rows)
+    weight = len(rows) + late  # late rows count twice
+    assert root.prediction() == pytest.approx((3 * late - len(rows)) / weight)
+    assert root.gain() == pytest.approx(1 - root.prediction() ** 2)
