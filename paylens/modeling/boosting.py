@@ -26,6 +26,8 @@ from ..workspace import shared_root, ship_package
 
 BLOCK = 1 << 16  # rows that are handled at once in a task
 CHECKPOINT = 50  # rounds after which the rows' margins are saved
+REPEATED = 5  # trees that every pass adds again, at most: this takes less time than to save all margins after each
+PAIRED = 64  # up to so many bins, two features are counted in one go
 
 
 class Block(NamedTuple):
@@ -33,9 +35,7 @@ class Block(NamedTuple):
 
     bins: np.ndarray  # feature x row
     positive: np.ndarray
-    margin: np.ndarray  # sum of the trees so far
-    residual: np.ndarray  # what the next tree is fitted to, times the row's weight
-    sampled: np.ndarray  # rows that the next tree sees
+    margin: np.ndarray  # sum of the trees, up to the latest few
 
 
 class GrownTree(NamedTuple):
@@ -61,7 +61,7 @@ def _empty_tree(depth: int) -> GrownTree:
 def thresholds(rows: DataFrame, columns: list[str], max_bins: int) -> list[np.ndarray]:
     """Increasing thresholds of each column that cut its values into at most ``max_bins`` bins of about equal
     size. Columns of few values get a bin for each."""
-    grid = [k / 1000 for k in range(1001)]
+    grid = F.expr(f"array({', '.join(f'{k / 1000}D' for k in range(1001))})")  # parsed once, not made value by value
     found = rows.agg(*[F.percentile_approx(c, grid).alias(c) for c in columns]).first()
     out = []
     for c in columns:
@@ -94,44 +94,64 @@ def _binned(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _opened(row) -> Block:
     positive = np.frombuffer(row["positive"], dtype=bool)
-    zeros = np.zeros(len(positive))
-    return Block(np.frombuffer(row["bins"], dtype=np.uint8).reshape(-1, len(positive)), positive, zeros, zeros, positive)
+    return Block(np.frombuffer(row["bins"], dtype=np.uint8).reshape(-1, len(positive)), positive, np.zeros(len(positive)))
 
 
 def _nodes(tree: GrownTree, bins: np.ndarray, levels: int) -> np.ndarray:
     """The node that each row has reached after ``levels`` splits."""
-    node, row, flat = np.zeros(bins.shape[1], dtype=np.int64), np.arange(bins.shape[1]), bins.ravel()
-    child = np.where(tree.feature >= 0, 2 * np.arange(len(tree.feature)) + 1, np.arange(len(tree.feature)))
-    first, cut = np.maximum(tree.feature, 0) * bins.shape[1], np.where(tree.feature >= 0, tree.bin, 256)
-    for _ in range(levels):
-        node = child[node] + (flat[first[node] + row] > cut[node])
+    node = np.zeros(bins.shape[1], dtype=np.min_scalar_type(len(tree.feature)))
+    for k in range(2**levels - 1):
+        if tree.feature[k] >= 0:  # from k to 2k + 1 or 2k + 2
+            node += (node == k) * ((bins[tree.feature[k]] > tree.bin[k]) + node.dtype.type(k + 1))
     return node
 
 
-def _advanced(tree: GrownTree | None, step: float, positive_weight: float, share: float, seed: tuple[int, int], block: Block) -> Block:
-    """``block`` after adding ``step`` times ``tree``, with the residuals and the sample for the next one.
-    The first tree is fitted to the labels as 1 and -1, later ones to the falling slope of the logistic loss."""
-    sign = np.where(block.positive, 1.0, -1.0)
-    margin, residual = block.margin, sign
-    if tree is not None:
-        margin = margin + step * tree.value[_nodes(tree, block.bins, int(math.log2(len(tree.feature) + 1)) - 1)]
-        residual = 4 * sign / (1 + np.exp(np.minimum(2 * sign * margin, 700)))
-    chance = np.random.default_rng((*seed, zlib.crc32(block.bins))).random(len(sign), dtype=np.float32)
-    return block._replace(margin=margin, residual=residual * np.where(block.positive, positive_weight, 1.0), sampled=chance < share)
+def _advanced(trees: list[tuple[float, GrownTree]], block: Block) -> Block:
+    """``block`` after adding ``trees``, each times its step."""
+    margin = block.margin
+    for step, tree in trees:
+        margin = margin + (step * tree.value)[_nodes(tree, block.bins, int(math.log2(len(tree.feature) + 1)) - 1)]
+    return block._replace(margin=margin)
 
 
-def _sums(tree: GrownTree, level: int, n_bins: int, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-    """Negative rows, positive rows and residuals by feature, node of ``level`` and bin, over a task's sampled rows."""
+class Target(NamedTuple):
+    """What the next tree is fitted to: the labels as 1 and -1 for the first one, the falling slope of the logistic
+    loss for later ones. It sees a ``share`` of the rows."""
+
+    first: bool
+    positive_weight: float
+    share: float
+    seed: tuple[int, int]
+
+    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Residual of each row, times its weight, and whether the tree sees it."""
+        sign = 2.0 * block.positive - 1
+        residual = sign if self.first else 4 * sign / (1 + np.exp(np.minimum(2 * sign * block.margin, 700)))
+        chance = np.random.default_rng((*self.seed, zlib.crc32(block.bins))).random(len(sign), dtype=np.float32)
+        return residual * np.array([1.0, self.positive_weight])[block.positive.view(np.uint8)], chance < self.share
+
+
+def _sums(latest: list[tuple[float, GrownTree]], target: Target, tree: GrownTree, level: int, n_bins: int, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+    """Negative rows, positive rows and residuals by feature, node of ``level`` and bin, over a task's sampled rows.
+    ``latest``: trees that the blocks' margins lack."""
     total, width = 0, 2**level
     for b in blocks:
-        node = _nodes(tree, b.bins, level) - (width - 1)
-        node[~b.sampled | (node < 0)] = width  # unseen, or in a leaf further up
-        base, out = (2 * node + b.positive) * n_bins, np.empty((3, len(b.bins), width, n_bins))
-        for f, bins in enumerate(b.bins):
-            at = base + bins
-            counts = np.bincount(at, minlength=2 * (width + 1) * n_bins).reshape(-1, 2, n_bins)
-            residuals = np.bincount(at, weights=b.residual, minlength=2 * (width + 1) * n_bins).reshape(-1, 2, n_bins)
-            out[0, f], out[1, f], out[2, f] = counts[:width, 0], counts[:width, 1], residuals[:width].sum(axis=1)
+        residual, sampled = target.of(_advanced(latest, b))
+        node = _nodes(tree, b.bins, level).astype(np.int32) - (width - 1)
+        node[~sampled | (node < 0)] = width  # unseen, or in a leaf further up
+        base, out = 2 * node + b.positive, np.empty((3, len(b.bins), width, n_bins))
+        together = 2 if n_bins <= PAIRED else 1
+        for start in range(0, len(b.bins), together):
+            at, bins = base, b.bins[start : start + together]
+            for own in bins:
+                at = at * np.int32(n_bins) + own
+            shape = (width + 1, 2, *[n_bins] * len(bins))
+            counts = np.bincount(at, minlength=math.prod(shape)).reshape(shape)[:width]
+            residuals = np.bincount(at, weights=residual, minlength=math.prod(shape)).reshape(shape)[:width].sum(axis=1)
+            for k in range(len(bins)):
+                others = tuple(1 + j for j in range(len(bins)) if j != k)
+                out[0, start + k], out[1, start + k] = counts[:, 0].sum(axis=others), counts[:, 1].sum(axis=others)
+                out[2, start + k] = residuals.sum(axis=others)
         total = total + out
     if width and not isinstance(total, int):
         yield total
@@ -176,20 +196,27 @@ def grow_trees(rows: DataFrame, columns: list[str], edges: list[np.ndarray], pos
     state: RDD = blocks.rdd.map(_opened)
     state = state.coalesce(max(1, min(tasks, state.getNumPartitions())))
     n_bins, n_tried = max(len(e) for e in edges) + 1, math.ceil(params.feature_sample * len(columns))
+    state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees: list[GrownTree] = []
+    latest: list[tuple[float, GrownTree]] = []  # not yet in the margins of ``state``
     for k in range(params.rounds):
-        last, step = (trees[-1], params.learning_rate if k > 1 else 1.0) if trees else (None, 0.0)
-        before, state = state, state.map(partial(_advanced, last, step, positive_weight, params.row_sample, (params.seed, k)))
-        state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if k % CHECKPOINT == CHECKPOINT - 1:
-            state.checkpoint()
+        before = None
+        if len(latest) == REPEATED:
+            before, state = state, state.map(partial(_advanced, latest))
+            state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            if k % CHECKPOINT == 0:
+                state.checkpoint()
+            latest = []
+        target = Target(k == 0, positive_weight, params.row_sample, (params.seed, k))
         tree, rng = _empty_tree(params.depth), np.random.default_rng((params.seed, k))
         for level in range(params.depth):
-            sums = state.mapPartitions(partial(_sums, tree, level, n_bins)).reduce(np.add)
+            sums = state.mapPartitions(partial(_sums, latest, target, tree, level, n_bins)).reduce(np.add)
             if not _split(tree, level, sums, positive_weight, params.min_rows_per_node, n_tried, rng):
                 break
-        before.unpersist()
+        if before:
+            before.unpersist()
         trees.append(tree)
+        latest.append((params.learning_rate if k else 1.0, tree))
     state.unpersist()
     return trees
 

@@ -108,3 +108,12 @@ def test_first_split_is_the_best_over_all_tasks(spark, monkeypatch):
     weight = len(rows) + late  # late rows count twice
     assert root.prediction() == pytest.approx((3 * late - len(rows)) / weight)
     assert root.gain() == pytest.approx(1 - root.prediction() ** 2)
+
+
+def test_saving_margins_less_often_changes_no_tree(spark, monkeypatch):
+    rows = [(float(k % 7), float(k % 11), int(k % 3 == 0 or k % 11 > 7)) for k in range(1000)]  # made up for the test
+    train = spark.createDataFrame(rows, "a double, b double, late int").coalesce(2)
+    fit = lambda: gbt.fit(train, ("a", "b"), "late", 2.0, gbt.BoostingParams(rounds=8)).stages[-1]
+    few = fit()
+    monkeypatch.setattr("paylens.modeling.boosting.REPEATED", 1)
+    assert few.toDebugString.split("\n")[1:] == fit().toDebugString.split("\n")[1:]
