@@ -8,8 +8,10 @@ train it first when it does not exist yet.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,14 +99,20 @@ def walk_forward_validation(
 ) -> DataFrame:
     """Train on all months before each of ``starts`` and test on the ``months`` after it, with that model and with
     the first one, to see whether the ranking holds and whether retraining pays. The panel is stored by month, so
-    each fit reads only its own months."""
+    each fit reads only its own months. The models are fitted at the same time: each is a long row of short jobs,
+    which leave cores idle."""
     label = "par30_next_month"
     first_month = Splits().train[0]
     panel = stage(build_features(spark, data_dir).select("customer_id", "seq", label, *FEATURES, "month").repartition("month"), "panel-by-month", ("month",))
-    first, out = None, []
-    for start in starts:
-        fitted = fit_classifier(panel.where((F.col("month") >= F.lit(first_month)) & (F.col("month") < F.lit(start))), FEATURES, params)
-        first = first or fitted.model
+
+    def fit(start: dt.date) -> Fitted:
+        return fit_classifier(panel.where((F.col("month") >= F.lit(first_month)) & (F.col("month") < F.lit(start))), FEATURES, params)
+
+    with ThreadPoolExecutor(max(1, len(starts))) as pool:
+        models = list(pool.map(inheritable_thread_target(spark)(fit), starts))
+    out = []
+    for start, fitted in zip(starts, models):
+        first = models[0].model
         test = panel.where((F.col("month") >= F.lit(start)) & (F.col("month") < F.add_months(F.lit(start), months)))
         scored = gbt.positive_probability(first, gbt.positive_probability(fitted.model, test, "own"), "first")
         scored = stage(scored.select(F.col(label).alias("label"), "own", "first"), "window-scores")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -74,27 +76,28 @@ def ship_package(spark: SparkSession) -> None:
     or an installed wheel, and nothing is shipped."""
     import zipfile
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(pkg_dir)
-    out_dir = path(spark, "pyfiles", sc.applicationId)
-    if "://" in out_dir and not out_dir.startswith("file:"):
+    with _SHIPPING:  # jobs may start at the same time
+        sc = spark.sparkContext
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        parent = os.path.dirname(pkg_dir)
+        out_dir = path(spark, "pyfiles", sc.applicationId)
+        if "://" in out_dir and not out_dir.startswith("file:"):
+            _SHIPPED.add(sc.applicationId)
+            return
+        local_dir = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
+        os.makedirs(local_dir, exist_ok=True)
+        archive = os.path.join(local_dir, "paylens.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, dirs, files in os.walk(pkg_dir):
+                dirs[:] = [d for d in dirs if d != "__pycache__"]
+                for f in files:
+                    if f.endswith((".py", ".sql")):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
         _SHIPPED.add(sc.applicationId)
-        return
-    local_dir = out_dir[len("file:"):] if out_dir.startswith("file:") else out_dir
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, "paylens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, dirs, files in os.walk(pkg_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
 
 
 def stage(df, label: str = "stage", partition_by: tuple[str, ...] = ()):

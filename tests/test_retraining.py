@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -37,6 +38,17 @@ def test_windows_grow_and_ignore_later_rows(spark, small_dir, monkeypatch):
         model.walk_forward_validation(spark, small_dir, STARTS, params=QUICK)
 
 
+def test_windows_are_fitted_at_the_same_time(spark, small_dir, monkeypatch):
+    together, fit = threading.Barrier(len(STARTS), timeout=60), model.fit_classifier
+
+    def wait_and_fit(*args):
+        together.wait()  # fails if another fit has to end first
+        return fit(*args)
+
+    monkeypatch.setattr(model, "fit_classifier", wait_and_fit)
+    assert model.walk_forward_validation(spark, small_dir, STARTS, params=BoostingParams(rounds=1)).count() == len(STARTS)
+
+
 def test_fresh_model_scores_to_csv(spark, tiny_dir):
     got = jobs.train_and_score_job(spark, tiny_dir, params=QUICK)
     eligible = panel.features_as_of(spark, tiny_dir, preset=SCRIPT).select("customer_id", "account_id")
