@@ -3,7 +3,7 @@
 Each feature value is kept as one byte, the number of its bin, so that training rows in the hundreds of
 millions stay in the executors' storage (or on their disks). A tree grows level by level: every level is
 one pass in which the tasks add up, per open node, feature and bin, the rows and what the trees so far got
-wrong. Only these sums, whose size doesn't depend on the rows, reach the driver, which picks the splits.
+wrong. Of two nodes that share a parent, only the smaller one is counted. Only these sums, whose size doesn't depend on the rows, reach the driver, which picks the splits.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ..workspace import shared_root, ship_package
 BLOCK = 1 << 16  # rows that are handled at once in a task
 CHECKPOINT = 50  # rounds after which the rows' margins are saved
 REPEATED = 5  # trees that every pass adds again, at most: this takes less time than to save all margins after each
-PAIRED = 64  # up to so many bins, two features are counted in one go
+TOGETHER = 1 << 11  # features are counted in one go while their bins have no more combinations than this
 
 
 class Block(NamedTuple):
@@ -36,6 +36,7 @@ class Block(NamedTuple):
     bins: np.ndarray  # feature x row
     positive: np.ndarray
     margin: np.ndarray  # sum of the trees, up to the latest few
+    seed: int
 
 
 class GrownTree(NamedTuple):
@@ -94,24 +95,30 @@ def _binned(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _opened(row) -> Block:
     positive = np.frombuffer(row["positive"], dtype=bool)
-    return Block(np.frombuffer(row["bins"], dtype=np.uint8).reshape(-1, len(positive)), positive, np.zeros(len(positive)))
+    return Block(np.frombuffer(row["bins"], dtype=np.uint8).reshape(-1, len(positive)), positive, np.zeros(len(positive)), zlib.crc32(row["bins"]))
 
 
 def _nodes(tree: GrownTree, bins: np.ndarray, levels: int) -> np.ndarray:
     """The node that each row has reached after ``levels`` splits."""
     node = np.zeros(bins.shape[1], dtype=np.min_scalar_type(len(tree.feature)))
     for k in range(2**levels - 1):
-        if tree.feature[k] >= 0:  # from k to 2k + 1 or 2k + 2
-            node += (node == k) * ((bins[tree.feature[k]] > tree.bin[k]) + node.dtype.type(k + 1))
+        if tree.feature[k] >= 0:  # from k to 2k + 1 or 2k + 2, all in bytes, as conversions take longer
+            right = (bins[tree.feature[k]] > int(tree.bin[k])).view(np.uint8)
+            node += (node == k).view(np.uint8) * (right + node.dtype.type(k + 1))
     return node
 
 
-def _advanced(trees: list[tuple[float, GrownTree]], block: Block) -> Block:
-    """``block`` after adding ``trees``, each times its step."""
-    margin = block.margin
+def _margin(trees: list[tuple[float, GrownTree]], block: Block, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Margins of the block's ``rows`` after adding ``trees``, each times its step."""
+    margin = block.margin[rows]
     for step, tree in trees:
-        margin = margin + (step * tree.value)[_nodes(tree, block.bins, int(math.log2(len(tree.feature) + 1)) - 1)]
-    return block._replace(margin=margin)
+        levels = int(math.log2(len(tree.feature) + 1)) - 1
+        margin = margin + (step * tree.value)[_nodes(tree, block.bins, levels)[rows]]
+    return margin
+
+
+def _advanced(trees: list[tuple[float, GrownTree]], block: Block) -> Block:
+    return block._replace(margin=_margin(trees, block))
 
 
 class Target(NamedTuple):
@@ -123,38 +130,90 @@ class Target(NamedTuple):
     share: float
     seed: tuple[int, int]
 
-    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Residual of each row, times its weight, and whether the tree sees it."""
-        sign = 2.0 * block.positive - 1
-        residual = sign if self.first else 4 * sign / (1 + np.exp(np.minimum(2 * sign * block.margin, 700)))
-        chance = np.random.default_rng((*self.seed, zlib.crc32(block.bins))).random(len(sign), dtype=np.float32)
-        return residual * np.array([1.0, self.positive_weight])[block.positive.view(np.uint8)], chance < self.share
+    def sampled(self, block: Block) -> np.ndarray:
+        """Whether the tree sees each row."""
+        n = len(block.positive)
+        drawn = np.random.default_rng((*self.seed, block.seed)).bit_generator.random_raw((n + 1) // 2)
+        return drawn.view(np.uint32)[:n] < math.ceil(float(np.float32(self.share)) * 2**24) * 2**8
+
+    def residuals(self, margin: np.ndarray, n_negative: int) -> np.ndarray:
+        """Residuals times weights of rows with these margins, the first ``n_negative`` of which are negative."""
+        out = np.empty(len(margin))
+        for part, sign, weight in ((slice(n_negative), -1, 1.0), (slice(n_negative, None), 1, self.positive_weight)):
+            if self.first:
+                out[part] = sign * weight
+            else:
+                slope = np.multiply(margin[part], 2 * sign, out=out[part])
+                np.exp(np.minimum(slope, 700, out=slope), out=slope)
+                slope += 1
+                np.divide(4 * sign * weight, slope, out=slope)
+        return out
 
 
-def _sums(latest: list[tuple[float, GrownTree]], target: Target, tree: GrownTree, level: int, n_bins: int, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-    """Negative rows, positive rows and residuals by feature, node of ``level`` and bin, over a task's sampled rows.
-    ``latest``: trees that the blocks' margins lack."""
-    total, width = 0, 2**level
+def _groups(n_bins: list[int]) -> list[list[int]]:
+    """Features that are counted together, those of few bins first."""
+    out: list[list[int]] = []
+    for f in sorted(range(len(n_bins)), key=n_bins.__getitem__):
+        if out and math.prod(n_bins[g] for g in out[-1]) * n_bins[f] <= TOGETHER:
+            out[-1].append(f)
+        else:
+            out.append([f])
+    return out
+
+
+def _smaller(tree: GrownTree, level: int) -> np.ndarray:
+    """Of each two nodes of ``level`` that share a parent, the one with fewer rows: only these are counted."""
+    left = np.arange(2**level - 1, 2 ** (level + 1) - 1, 2)
+    return left + (tree.rows[left + 1] < tree.rows[left]) if level else left
+
+
+def _sums(latest: list[tuple[float, GrownTree]], target: Target, tree: GrownTree, level: int, n_bins: list[int], blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+    """Negative rows, positive rows and residuals by feature, counted node of ``level`` and bin, over a task's sampled
+    rows. ``latest``: trees that the blocks' margins lack."""
+    counted = _smaller(tree, level)
+    groups = _groups(n_bins)
+    shapes = [(len(counted), 2, *(n_bins[f] for f in group)) for group in groups]
+    totals = [np.zeros((2, math.prod(shape))) for shape in shapes]
+    small = np.min_scalar_type(max(map(math.prod, shapes)))  # holds a row's place in the sums
     for b in blocks:
-        residual, sampled = target.of(_advanced(latest, b))
-        node = _nodes(tree, b.bins, level).astype(np.int32) - (width - 1)
-        node[~sampled | (node < 0)] = width  # unseen, or in a leaf further up
-        base, out = 2 * node + b.positive, np.empty((3, len(b.bins), width, n_bins))
-        together = 2 if n_bins <= PAIRED else 1
-        for start in range(0, len(b.bins), together):
-            at, bins = base, b.bins[start : start + together]
-            for own in bins:
-                at = at * np.int32(n_bins) + own
-            shape = (width + 1, 2, *[n_bins] * len(bins))
-            counts = np.bincount(at, minlength=math.prod(shape)).reshape(shape)[:width]
-            residuals = np.bincount(at, weights=residual, minlength=math.prod(shape)).reshape(shape)[:width].sum(axis=1)
-            for k in range(len(bins)):
-                others = tuple(1 + j for j in range(len(bins)) if j != k)
-                out[0, start + k], out[1, start + k] = counts[:, 0].sum(axis=others), counts[:, 1].sum(axis=others)
-                out[2, start + k] = residuals.sum(axis=others)
-        total = total + out
-    if width and not isinstance(total, int):
-        yield total
+        node, seen = _nodes(tree, b.bins, level), target.sampled(b)
+        place = np.zeros(len(node), dtype=small)
+        if level:
+            reached = [node == k for k in counted.tolist()]
+            seen &= np.logical_or.reduce(reached)
+            for k, here in enumerate(reached):
+                place += here.view(np.uint8) * small.type(2 * k)
+        place += b.positive.view(np.uint8)
+        negative, positive = np.flatnonzero(seen & ~b.positive), np.flatnonzero(seen & b.positive)
+        rows = np.concatenate([negative, positive])
+        residuals = target.residuals(_margin([] if target.first else latest, b, rows), len(negative))
+        for group, total in zip(groups, totals):
+            at = place.copy()
+            for f in group:
+                at *= small.type(n_bins[f])
+                at += b.bins[f]
+            at = at[rows].astype(np.intp)
+            total[0] += np.bincount(at, minlength=total.shape[1])
+            total[1] += np.bincount(at, weights=residuals, minlength=total.shape[1])
+    out = np.zeros((3, len(n_bins), len(counted), max(n_bins)))
+    for group, shape, total in zip(groups, shapes, totals):
+        rows, residuals = total.reshape(2, *shape)
+        for k, f in enumerate(group):
+            others = tuple(2 + j for j in range(len(group)) if j != k)
+            by_class = rows.sum(axis=others)
+            out[:, f, :, : n_bins[f]] = by_class[:, 0], by_class[:, 1], residuals.sum(axis=(1, *others))
+    yield out
+
+
+def _with_siblings(tree: GrownTree, level: int, counted: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """Sums of all nodes of ``level``: those not ``counted`` have what their parent has and their sibling lacks."""
+    if parents is None:
+        return counted
+    out = np.repeat(parents, 2, axis=2)
+    nodes = _smaller(tree, level) - (2**level - 1)
+    out[:, :, nodes ^ 1] -= counted
+    out[:, :, nodes] = counted
+    return out
 
 
 def _split(tree: GrownTree, level: int, sums: np.ndarray, positive_weight: float, min_rows: int, n_tried: int, rng: np.random.Generator) -> bool:
@@ -195,7 +254,7 @@ def grow_trees(rows: DataFrame, columns: list[str], edges: list[np.ndarray], pos
     tasks = -(-rows.count() // BLOCK)  # a job for fewer rows takes longer to hand out than to run
     state: RDD = blocks.rdd.map(_opened)
     state = state.coalesce(max(1, min(tasks, state.getNumPartitions())))
-    n_bins, n_tried = max(len(e) for e in edges) + 1, math.ceil(params.feature_sample * len(columns))
+    n_bins, n_tried = [len(e) + 1 for e in edges], math.ceil(params.feature_sample * len(columns))
     state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees: list[GrownTree] = []
     latest: list[tuple[float, GrownTree]] = []  # not yet in the margins of ``state``
@@ -209,8 +268,10 @@ def grow_trees(rows: DataFrame, columns: list[str], edges: list[np.ndarray], pos
             latest = []
         target = Target(k == 0, positive_weight, params.row_sample, (params.seed, k))
         tree, rng = _empty_tree(params.depth), np.random.default_rng((params.seed, k))
+        sums = None
         for level in range(params.depth):
-            sums = state.mapPartitions(partial(_sums, latest, target, tree, level, n_bins)).reduce(np.add)
+            counted = state.mapPartitions(partial(_sums, latest, target, tree, level, n_bins)).reduce(np.add)
+            sums = _with_siblings(tree, level, counted, sums)
             if not _split(tree, level, sums, positive_weight, params.min_rows_per_node, n_tried, rng):
                 break
         if before:

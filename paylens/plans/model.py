@@ -127,10 +127,13 @@ def walk_forward_validation(
 
 def training_job(spark: SparkSession, data_dir: str, params: gbt.BoostingParams = gbt.BoostingParams()) -> DataFrame:
     """Train the class-weighted boosted-tree model on the training months,
-    report validation AUC and save the model with its feature order."""
+    report validation AUC and save the model with its feature order. The panel is stored, as both sets of months need it."""
+    label = "par30_next_month"
+    panel = labelled_splits(spark, data_dir).where("dataset in ('train', 'validation')")
+    panel = stage(panel.select("customer_id", "seq", "dataset", label, *FEATURES), "training-panel")
     return train_and_save(
-        _split(spark, data_dir, "train"),
-        _split(spark, data_dir, "validation"),
+        panel.where("dataset = 'train'"),
+        panel.where("dataset = 'validation'"),
         FEATURES,
         model_path(spark, data_dir, params=params),
         params,

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from paylens.config import FEATURES
-from paylens.modeling import gbt
+from paylens.modeling import boosting, gbt
 from paylens.modeling.jobs import round_errors, shap_long, split_gains
 from paylens.modeling.trees import load_ensemble
 from paylens.plans.evaluation import labelled_splits
@@ -117,3 +117,21 @@ def test_saving_margins_less_often_changes_no_tree(spark, monkeypatch):
     few = fit()
     monkeypatch.setattr("paylens.modeling.boosting.REPEATED", 1)
     assert few.toDebugString.split("\n")[1:] == fit().toDebugString.split("\n")[1:]
+
+
+def test_larger_nodes_get_what_their_siblings_leave():
+    rng = np.random.default_rng(1)  # rows made up for the test
+    bins, late = rng.integers(0, [[4], [3], [30]], (3, 1001)).astype(np.uint8), rng.random(1001) < 0.3
+    block, target = boosting.Block(bins, late, np.zeros(1001), 7), boosting.Target(False, 3.0, 0.8, (42, 1))
+    tree, sums = boosting._empty_tree(3), None
+    for level in range(3):
+        (counted,) = boosting._sums([], target, tree, level, [4, 3, 30], iter([block]))
+        assert counted.shape[2] == max(1, 2 ** (level - 1))
+        sums = boosting._with_siblings(tree, level, counted, sums)
+        assert boosting._split(tree, level, sums, 3.0, 5, 3, rng)
+        node, seen = boosting._nodes(tree, bins, level) - (2**level - 1), target.sampled(block)
+        for k in range(2**level):
+            mine = seen & (node == k)
+            for f in range(3):
+                rows = [np.bincount(bins[f][mine & side], minlength=30) for side in (~late, late)]
+                assert np.allclose(sums[:, f, k], [*rows, 6 * rows[1] - 2 * rows[0]])
