@@ -220,7 +220,7 @@ def research_model(spark: SparkSession, data_dir: str, params: gbt.BoostingParam
     """The research model for this input folder, trained first if absent."""
     p = model_path(spark, data_dir, params=params, kind="research")
     if not exists(spark, p):
-        tagged = ev.tag_splits(build_research_features(spark, data_dir))
+        tagged = stage(ev.tag_splits(build_research_features(spark, data_dir)), "research-panel")
         train_and_save(
             tagged.where(F.col("dataset") == "train"),
             tagged.where(F.col("dataset") == "validation"),
