@@ -16,8 +16,9 @@ from ..config import DEFAULT_CUTOFF, FEATURES, RESTATEMENT_START
 from ..operators.history import chosen_accounts, customer_history, eligible, feature_panel, latest_rows
 from ..sources.credit_store import merge_versions, read_store
 from ..workspace import data_key, exists, path, stage
-from .common import raw
+from .common import HISTORY_CREDIT, raw
 
+CREDIT = (*HISTORY_CREDIT, "sync_timestamp")  # what the store keeps of each instalment
 ROW = ("account_id", "month", *FEATURES)
 _STORED = ", ".join(["customer_id long, present boolean, account_id long, month date", *[f"{c} double" for c in FEATURES], "day date"])
 
@@ -50,18 +51,18 @@ class FeatureStore:
         rows.write.mode("overwrite").parquet(f"{self.days}/day={day}")
 
     def _owned_credit(self) -> DataFrame:
-        return read_store(self.spark, self.credit).where(F.col("customer_id").isNotNull())
+        return read_store(self.spark, self.credit, CREDIT).where(F.col("customer_id").isNotNull())
 
     def start(self, credit: DataFrame, payments: DataFrame, day: dt.date) -> None:
         """Fill the store with what was known at the end of ``day``."""
         if not self._done(day):
-            merge_versions(credit, self.credit)
+            merge_versions(credit, self.credit, columns=CREDIT)
             rows = latest_features(self.chosen, self._owned_credit(), payments, self.cutoff)
             self._write(rows.withColumn("present", F.lit(True)), day)
 
     def touched(self, credit: DataFrame, payments: DataFrame) -> DataFrame:
         """Customers who own an instalment of the batch or owned it before, or have a new payment row."""
-        rows = read_store(self.spark, self.credit).join(credit.select("schedule_id"), "schedule_id", "left_semi")
+        rows = read_store(self.spark, self.credit, CREDIT).join(credit.select("schedule_id"), "schedule_id", "left_semi")
         owners = rows.select(F.explode(F.array("customer_id", "replaced.customer_id")).alias("customer_id"))
         return owners.union(payments.select("customer_id")).where(F.col("customer_id").isNotNull()).distinct()
 
@@ -70,13 +71,13 @@ class FeatureStore:
         ``known_payments``: all payment rows synced by then."""
         if self._done(day):
             return
-        merge_versions(credit, self.credit)
+        merge_versions(credit, self.credit, columns=CREDIT)
         customers = stage(self.touched(credit, payments), "touched-customers")
 
         def of_these(rows: DataFrame) -> DataFrame:
             return rows.join(customers, "customer_id", "left_semi")
 
-        rows = latest_features(of_these(self.chosen), of_these(self._owned_credit()), of_these(known_payments), self.cutoff)
+        rows = latest_features(of_these(self.chosen), self._owned_credit(), of_these(known_payments), self.cutoff)
         old = of_these(self.read(before=day)).select("customer_id", F.struct(*ROW).alias("old"))
         both = old.join(rows.select("customer_id", F.struct(*ROW).alias("new")), "customer_id", "full")
         changed = both.where(F.col("old").isNull() | F.col("new").isNull() | reduce(Column.__or__, map(_differs, ROW)))

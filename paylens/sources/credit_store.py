@@ -21,16 +21,16 @@ IDS_PER_FOLDER = 1_000_000
 REPLACED = ("customer_id", "final_amount_paid", "days_late", "sync_timestamp")
 
 
-def _schema() -> T.StructType:
+def _schema(columns: tuple[str, ...] = CURRENT_CREDIT_COLUMNS) -> T.StructType:
     types = {f.name: f.dataType for f in CREDIT_HISTORY.fields} | {"month": T.DateType()}
-    schema = T.StructType([T.StructField(c, types[c]) for c in CURRENT_CREDIT_COLUMNS])
+    schema = T.StructType([T.StructField(c, types[c]) for c in columns])
     return schema.add("replaced", T.StructType([T.StructField(c, types[c]) for c in REPLACED])).add("id_range", T.LongType())
 
 
-def read_store(spark: SparkSession, table: str) -> DataFrame:
+def read_store(spark: SparkSession, table: str, columns: tuple[str, ...] = CURRENT_CREDIT_COLUMNS) -> DataFrame:
     """Current version of every instalment, owners missing or not, with ``replaced``: some columns of the
     version before it, NULL for an instalment that never changed."""
-    return spark.read.schema(_schema()).parquet(table)
+    return spark.read.schema(_schema(columns)).parquet(table)
 
 
 def _folders(rows: DataFrame) -> list[int]:
@@ -38,17 +38,20 @@ def _folders(rows: DataFrame) -> list[int]:
     return [r["id_range"] for r in rows.select("id_range").distinct().collect()]
 
 
-def merge_versions(versions: DataFrame, table: str, ids_per_folder: int = IDS_PER_FOLDER) -> list[int]:
+def merge_versions(
+    versions: DataFrame, table: str, ids_per_folder: int = IDS_PER_FOLDER, columns: tuple[str, ...] = CURRENT_CREDIT_COLUMNS
+) -> list[int]:
     """Bring ``versions`` (rows of the credit extract) into ``table`` and return the ranges rewritten.
 
     An instalment's newest version wins, so older and equal ones change nothing and no folder is written
-    for them. The first merge creates the table. ``ids_per_folder`` must stay the same for one table."""
+    for them. The first merge creates the table. ``ids_per_folder`` and ``columns``, those that the table keeps,
+    must stay the same for one table."""
     spark = versions.sparkSession
-    newest = current_versions(versions, CURRENT_CREDIT_COLUMNS).select(*CURRENT_CREDIT_COLUMNS)
+    newest = current_versions(versions, columns).select(*columns)
     newest = newest.withColumn("id_range", F.expr(f"schedule_id div {ids_per_folder}"))
     if exists(spark, f"{table}/_SUCCESS"):
         newest = stage(newest, "credit-batch")
-        stored = read_store(spark, table).where(F.col("id_range").isin(_folders(newest)))
+        stored = read_store(spark, table, columns).where(F.col("id_range").isin(_folders(newest)))
         before = stored.select("schedule_id", F.struct(*REPLACED).alias("replaced"))
         newer = F.col("replaced").isNull() | (F.col("sync_timestamp") > F.col("replaced.sync_timestamp"))
         changes = stage(newest.join(before, "schedule_id", "left").where(newer), "credit-changes")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from paylens.config import DEFAULT_CUTOFF
 from paylens.operators.history import chosen_accounts, eligible
 from paylens.operators.quality import MONTHLY, PROFILED
-from paylens.plans.feature_store import ROW, latest_features, refresh_feature_store
+from paylens.plans.common import HISTORY_CREDIT
+from paylens.plans.feature_store import ROW, FeatureStore, latest_features, refresh_feature_store
 from paylens.plans.quality import running_source_profile
 from paylens.sources.credit import current_credit
 from paylens.sources.tables import read_source
@@ -58,3 +59,10 @@ def test_profile_by_month_equals_exact_counts(spark, odd_dir):
             assert abs(row["month_customers"] - len(own)) <= 0.05 * len(own)
             assert abs(row["customers_to_date"] - len(seen)) <= 0.05 * len(seen)
     assert not got
+
+
+def test_store_keeps_only_the_credit_it_needs(spark, odd_dir, tmp_path):
+    chosen = eligible(chosen_accounts(read_source(spark, odd_dir, "loan_accounts"))).select("customer_id", "account_id")
+    store = FeatureStore(str(tmp_path), chosen, DEFAULT_CUTOFF)
+    store.start(read_source(spark, odd_dir, "credit_history"), read_source(spark, odd_dir, "monthly_payments"), dt.date(2026, 3, 11))
+    assert {*spark.read.parquet(store.credit).columns} == {*HISTORY_CREDIT, "sync_timestamp", "replaced", "id_range"}
