@@ -13,11 +13,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from ..workspace import shared_root, ship_package
 
 BLOCK = 1 << 16  # rows that are handled at once in a task
+HELD = 64  # blocks of a task, at most
 CHECKPOINT = 50  # rounds after which the rows' margins are saved
 REPEATED = 5  # trees that every pass adds again, at most: this takes less time than to save all margins after each
 TOGETHER = 1 << 11  # features are counted in one go while their bins have no more combinations than this
@@ -75,13 +77,18 @@ def thresholds(rows: DataFrame, columns: list[str], max_bins: int) -> list[np.nd
     return out
 
 
-def _binned(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (features, then the label) as blocks of bytes."""
+def _binned(edges: list[np.ndarray], n_from: int, n_to: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (features, then the label) as blocks of bytes. The blocks of each of ``n_from`` tasks are dealt in turn to
+    ``n_to`` later ones; the tasks begin at different places, so that all get equally many."""
+    task = TaskContext.get().partitionId()
+    place = count()
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         *values, label = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
         bins = np.stack([np.searchsorted(e, v) for e, v in zip(edges, values)]).astype(np.uint8)
-        return pa.RecordBatch.from_arrays([pa.array([bins.tobytes()]), pa.array([(label == 1).tobytes()])], ["bins", "positive"])
+        k = next(place)
+        row = {"task": (task * n_to // n_from + k) % n_to, "place": k * n_from + task, "bins": bins.tobytes(), "positive": (label == 1).tobytes()}
+        return pa.RecordBatch.from_pylist([row])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -93,6 +100,18 @@ def _binned(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Itera
         yield block(held)
 
 
+def blocks_of(rows: DataFrame, columns: list[str], edges: list[np.ndarray]) -> DataFrame:
+    """``rows`` as blocks in as many equal partitions as there are cores, or a multiple of that: with one partition more,
+    every pass would take twice as long. Few rows get fewer, as a task for less than a block takes longer to hand out
+    than to run."""
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism, 1)
+    n_blocks = max(1, -(-rows.count() // BLOCK))
+    n_to = min(n_blocks, cores * -(-n_blocks // (cores * HELD)))
+    binned = partial(_binned, edges, max(1, rows.rdd.getNumPartitions()), n_to)
+    blocks = rows.select(*columns, "label").mapInArrow(binned, "task long, place long, bins binary, positive binary")
+    return blocks.repartitionById(n_to, F.col("task").cast("int")).sortWithinPartitions("place").select("bins", "positive")
+
+
 def _opened(row) -> Block:
     positive = np.frombuffer(row["positive"], dtype=bool)
     return Block(np.frombuffer(row["bins"], dtype=np.uint8).reshape(-1, len(positive)), positive, np.zeros(len(positive)), zlib.crc32(row["bins"]))
@@ -250,10 +269,7 @@ def grow_trees(rows: DataFrame, columns: list[str], edges: list[np.ndarray], pos
     spark = rows.sparkSession
     shared_root(spark)
     ship_package(spark)
-    blocks = rows.select(*columns, "label").mapInArrow(partial(_binned, edges), "bins binary, positive binary")
-    tasks = -(-rows.count() // BLOCK)  # a job for fewer rows takes longer to hand out than to run
-    state: RDD = blocks.rdd.map(_opened)
-    state = state.coalesce(max(1, min(tasks, state.getNumPartitions())))
+    state: RDD = blocks_of(rows, columns, edges).rdd.map(_opened)
     n_bins, n_tried = [len(e) + 1 for e in edges], math.ceil(params.feature_sample * len(columns))
     state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees: list[GrownTree] = []

@@ -135,3 +135,12 @@ def test_larger_nodes_get_what_their_siblings_leave():
             for f in range(3):
                 rows = [np.bincount(bins[f][mine & side], minlength=30) for side in (~late, late)]
                 assert np.allclose(sums[:, f, k], [*rows, 6 * rows[1] - 2 * rows[0]])
+
+
+def test_every_core_gets_as_many_training_blocks(spark, monkeypatch):
+    monkeypatch.setattr("paylens.modeling.boosting.BLOCK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 400 * (cores + 1), 1, cores + 1).select((F.col("id") % 5).cast("double").alias("a"), F.lit(1.0).alias("label"))
+    found = boosting.blocks_of(rows, ["a"], [np.arange(4) + 0.5]).rdd.map(lambda r: len(r["positive"])).glom().collect()
+    assert len(found) == cores and sum(map(sum, found)) == 400 * (cores + 1)
+    assert max(map(len, found)) - min(map(len, found)) <= 1
