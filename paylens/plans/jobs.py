@@ -106,13 +106,14 @@ def deployed_scoring_job(
     of their own; customers with a single history row have no labelled one and are not in them."""
     model, _ = saved_model(spark, data_dir, params)
     panel, due = scoring_panel(spark, data_dir, cutoff, SERVICE)
-    scored = with_tiers(gbt.positive_probability(model, last_rows(panel, 2)), "par30_probability", SERVICE.low_cut, SERVICE.high_cut)
+    rows = last_rows(panel, 2).join(due, "customer_id", "left")
+    scored = with_tiers(gbt.positive_probability(model, rows), "par30_probability", SERVICE.low_cut, SERVICE.high_cut)
     scored = stage(scored, "deployed-scores")
     deployed = scored.where("recency = 2")
     stores = store_root(spark, data_dir)
     write_feature_store(deployed.select("customer_id", "account_id", "month", *FEATURES), f"{stores}/deployed_features")
     month = prediction_month(cutoff)
-    write_predictions(_predictions(deployed.join(due, "customer_id", "left"), month), f"{stores}/deployed_predictions")
+    write_predictions(_predictions(deployed, month), f"{stores}/deployed_predictions")
     of = lambda column, recency: F.max(F.when(F.col("recency") == recency, F.col(column)))
     names = {"month": "month", "probability": "par30_probability", "segment": "risk_segment"}
     return scored.groupBy("customer_id").agg(
